@@ -16,6 +16,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space in the Unicode sense, for Java regular expressions.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
@@ -23,7 +24,7 @@ _INNER_SPACE = r"(?U)\s+"
 CURLY_APOSTROPHE = "’"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form of each value; NULL stays NULL."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)

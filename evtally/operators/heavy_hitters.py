@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evtally.sources.storage import storage_root
+
 _SUMMARY = "value string, counter long, slack long, kind string"
 
 
@@ -63,6 +65,7 @@ def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
     ``column``: every value whose count exceeds N / k appears, and each
     estimate lies in ``[count, count + N / k)``."""
     capacity = k * k + 1
+    storage_root(df.sparkSession)
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summaries(column, capacity), _SUMMARY
     )

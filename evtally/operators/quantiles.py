@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evtally.sources.storage import storage_root
+
 # Groups whose state table has at most this many rows are broadcast to
 # the scan of each round; larger state tables are joined with a shuffle.
 BROADCAST_STATE_ROWS = 2_000_000
@@ -58,6 +60,7 @@ def kth_smallest(
     ``keys``, ``n`` and ``value`` (in the column's own type).  Groups
     without non-NULL values are left out.
     """
+    storage_root(df.sparkSession)
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     vtype = rows.schema["_v"].dataType

@@ -87,7 +87,7 @@ UTILITY_VEHICLE_COUNTS_SQL = over_typed(
     "SELECT utility, COUNT(*) AS vehicle_rows, COUNT(*) FILTER (WHERE k > 1) AS shared_rows FROM ("
     "  SELECT rid, len(names) AS k, unnest(names) AS utility FROM ("
     "    SELECT rid, list_distinct(list_filter(list_transform(string_split(electric_utility, '||'), "
-    "      p -> trim(p)), p -> p <> '')) AS names"
+    "      lambda p: trim(p)), lambda p: p <> '')) AS names"
     "    FROM (SELECT row_number() OVER () AS rid, electric_utility FROM typed "
     "          WHERE electric_utility IS NOT NULL)))"
     " GROUP BY utility"

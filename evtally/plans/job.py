@@ -112,10 +112,11 @@ def run_vehicle_report(
 VEHICLE_REPORT_SQL = over_typed(
     "SELECT 'cars_per_city' AS report, city, NULL AS make, NULL AS model, NULL AS postal_code, "
     "CAST(NULL AS SMALLINT) AS model_year, COUNT(*) AS count FROM typed GROUP BY city "
-    "UNION ALL SELECT * FROM (SELECT 'top_vehicles', NULL, make, model, NULL, CAST(NULL AS SMALLINT), "
-    "COUNT(*) AS c FROM typed GROUP BY make, model ORDER BY c DESC, make ASC NULLS LAST, model ASC NULLS LAST LIMIT 3) "
+    "UNION ALL SELECT * FROM (SELECT 'top_vehicles', NULL, make, model, NULL, CAST(NULL AS SMALLINT), c FROM "
+    "(SELECT make, model, COUNT(*) AS c FROM typed GROUP BY make, model) "
+    "ORDER BY c DESC, make ASC NULLS LAST, model ASC NULLS LAST LIMIT 3) "
     "UNION ALL SELECT 'top_vehicle_per_postal_code', NULL, make, model, postal_code, CAST(NULL AS SMALLINT), c FROM ("
     "SELECT postal_code, make, model, COUNT(*) AS c, ROW_NUMBER() OVER (PARTITION BY postal_code ORDER BY COUNT(*) DESC, "
-    "make ASC NULLS LAST, model ASC NULLS LAST) AS rn FROM typed GROUP BY ALL) WHERE rn = 1 "
+    "make ASC NULLS LAST, model ASC NULLS LAST) AS rn FROM typed GROUP BY postal_code, make, model) WHERE rn = 1 "
     "UNION ALL SELECT 'cars_per_model_year', NULL, NULL, NULL, NULL, model_year, COUNT(*) FROM typed GROUP BY model_year"
 )

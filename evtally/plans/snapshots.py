@@ -77,12 +77,12 @@ diff AS (
 st AS (
   SELECT bn.{ID}, CASE WHEN an.a_n IS NULL THEN 'new'
     WHEN bn.{ID} IN (SELECT {ID} FROM diff) THEN 'changed' ELSE 'unchanged' END AS status,
-    a_n, b_n FROM bn LEFT JOIN an USING ({ID}))
-SELECT st.{ID}, st.status,
-  CASE WHEN st.status = 'changed' AND a_n = 1 AND b_n = 1 THEN
-    (SELECT list_filter([{_NAMES}], x -> x IS NOT NULL) FROM a, b
-     WHERE a.{ID} = st.{ID} AND b.{ID} = st.{ID}) END AS changed_columns
-FROM st
+    a_n, b_n FROM bn LEFT JOIN an USING ({ID})),
+pairs AS (
+  SELECT a.{ID}, list_filter([{_NAMES}], lambda x: x IS NOT NULL) AS changed_columns
+  FROM a JOIN b ON a.{ID} = b.{ID}
+  WHERE a.{ID} IN (SELECT {ID} FROM st WHERE status = 'changed' AND a_n = 1 AND b_n = 1))
+SELECT st.{ID}, st.status, pairs.changed_columns FROM st LEFT JOIN pairs USING ({ID})
 """
 
 

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from evtally.functions.points import EARTH_RADIUS_KM, haversine_km
 from evtally.operators.quantiles import BROADCAST_STATE_ROWS, lower_median
 from evtally.plans.typed_sql import over_typed
+from evtally.sources.storage import storage_root
+
+
+def _x():
+    return F.col("vehicle_location.x")
+
+
+def _y():
+    return F.col("vehicle_location.y")
 
-X = F.col("vehicle_location.x")
-Y = F.col("vehicle_location.y")
 
 _HAVERSINE_SQL = (
     "2 * 6371.0 * asin(sqrt(pow(sin(radians({y2} - {y1}) / 2), 2) + cos(radians({y1})) * "
@@ -27,8 +34,8 @@ def grid_density(typed: DataFrame, cell: float = 0.1) -> DataFrame:
     """Cars and distinct vehicles per grid cell of ``cell`` degrees."""
     located = typed.where(F.col("vehicle_location").isNotNull())
     cells = located.select(
-        F.floor(X / F.lit(cell)).cast("bigint").alias("cell_x"),
-        F.floor(Y / F.lit(cell)).cast("bigint").alias("cell_y"),
+        F.floor(_x() / F.lit(cell)).cast("bigint").alias("cell_x"),
+        F.floor(_y() / F.lit(cell)).cast("bigint").alias("cell_y"),
         "dol_vehicle_id",
     )
     return cells.groupBy("cell_x", "cell_y").agg(
@@ -55,15 +62,15 @@ def vehicles_near_point(
     """
     dlat = math.degrees(radius_km / EARTH_RADIUS_KM) * 1.01 + 1e-9
     located = typed.where(F.col("vehicle_location").isNotNull())
-    near = located.where(Y.between(lat - dlat, lat + dlat))
+    near = located.where(_y().between(lat - dlat, lat + dlat))
     coslat = math.cos(math.radians(min(89.0, abs(lat) + dlat)))
     if abs(lat) + dlat < 89.0 and coslat > 0:
         dlon = dlat / coslat
         if dlon < 180:
-            near = near.where(X.between(lon - dlon, lon + dlon))
-    dist = haversine_km(F.lit(lon), F.lit(lat), X, Y)
+            near = near.where(_x().between(lon - dlon, lon + dlon))
+    dist = haversine_km(F.lit(lon), F.lit(lat), _x(), _y())
     out = near.select(
-        "dol_vehicle_id", "make", "model", X.alias("x"), Y.alias("y"), dist.alias("distance_km")
+        "dol_vehicle_id", "make", "model", _x().alias("x"), _y().alias("y"), dist.alias("distance_km")
     )
     return out.where(F.col("distance_km") <= F.lit(radius_km))
 
@@ -79,7 +86,7 @@ def postal_code_centroids(typed: DataFrame) -> DataFrame:
     """Mean location and car count of each postal code."""
     located = typed.where(F.col("postal_code").isNotNull() & F.col("vehicle_location").isNotNull())
     return located.groupBy("postal_code").agg(
-        F.count(F.lit(1)).alias("cars"), F.avg(X).alias("mean_x"), F.avg(Y).alias("mean_y")
+        F.count(F.lit(1)).alias("cars"), F.avg(_x()).alias("mean_x"), F.avg(_y()).alias("mean_y")
     )
 
 
@@ -94,7 +101,7 @@ def postal_code_medians(typed: DataFrame) -> DataFrame:
     """The lower-median x and y of each postal code's located rows, exact,
     without gathering a code's rows in one task."""
     located = typed.where(F.col("postal_code").isNotNull() & F.col("vehicle_location").isNotNull()).select(
-        "postal_code", X.alias("x"), Y.alias("y")
+        "postal_code", _x().alias("x"), _y().alias("y")
     )
     mx = lower_median(located, ["postal_code"], "x").select("postal_code", "n", F.col("x").alias("center_x"))
     my = lower_median(located, ["postal_code"], "y").select("postal_code", F.col("y").alias("center_y"))
@@ -108,11 +115,12 @@ def location_outliers(typed: DataFrame, max_km: float = 50.0) -> DataFrame:
     The centre table has one row per postal code; it is broadcast when its
     measured size is small and joined with a shuffle otherwise.
     """
+    storage_root(typed.sparkSession)
     centers = postal_code_medians(typed).checkpoint(eager=True)
     n_centers = centers.count()
     side = F.broadcast(centers) if n_centers <= BROADCAST_STATE_ROWS else centers
     located = typed.where(F.col("postal_code").isNotNull() & F.col("vehicle_location").isNotNull())
-    joined = located.select("dol_vehicle_id", "postal_code", X.alias("x"), Y.alias("y")).join(
+    joined = located.select("dol_vehicle_id", "postal_code", _x().alias("x"), _y().alias("y")).join(
         side.select("postal_code", "center_x", "center_y"), "postal_code"
     )
     dist = haversine_km(F.col("center_x"), F.col("center_y"), F.col("x"), F.col("y"))

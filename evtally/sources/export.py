@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from evtally.sources.storage import storage_root
+
 
 def export_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` to ``path``, replacing everything there.
@@ -20,6 +22,7 @@ def export_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
     every earlier partition, so a value absent from this run leaves no
     folder behind.
     """
+    storage_root(df.sparkSession)
     ready = df.checkpoint(eager=True)
     (
         ready.write.mode("overwrite")
@@ -35,6 +38,7 @@ def refresh_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     Dynamic overwrite mode replaces those partition folders and leaves all
     others, files included, as they are.
     """
+    storage_root(df.sparkSession)
     ready = df.checkpoint(eager=True)
     (
         ready.write.mode("overwrite")

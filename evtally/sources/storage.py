@@ -13,21 +13,24 @@ from pyspark.sql import SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``.
+    """The shared folder for this package's tables, stages and checkpoints.
 
-    Raises when the session has none: a machine-local default would break on
-    a cluster, so the setting must come from the cluster or the caller.
+    It is ``spark.checkpoint.dir`` (or the checkpoint folder already set on
+    the Spark context).  Only when the session names none does the package
+    pick one itself: a folder inside the SQL warehouse, which a cluster
+    keeps on shared storage.  The context's checkpoint folder is set to the
+    result when it had none, so ``DataFrame.checkpoint`` works.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = current
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor shares"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_evtally"
+    if not current:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
