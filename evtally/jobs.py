@@ -17,11 +17,13 @@ from evtally.operators.conform import to_typed
 from evtally.plans import activity, breakdowns, estimates, loading, models, quality, reports, snapshots, spatial
 from evtally.plans.job import export_year_counts as _export_year_counts
 from evtally.plans.job import incremental_year_counts, run_vehicle_report
+from evtally.plans.folder_load import load_folder
 from evtally.plans.sql import run_sql
 from evtally.schema import ACTIVITY_SCHEMA
 from evtally.sources.raw import read_raw, read_raw_parquet_with_position
 from evtally.sources.storage import fresh_folder, fresh_name
 from evtally.sources.tables import create_table, replace_contents
+from evtally.streaming import feeds
 
 
 def registrations_path(folder: str) -> str:
@@ -331,3 +333,46 @@ def upsert_snapshot_updates(spark, folder):
     replace_contents(snapshots.merge_by_id(spark.table(name), typed_updates(spark, folder)), name)
     return spark.table(name)
 
+
+
+# --- arriving files and streams ---------------------------------------------------
+
+SNAPSHOT_FILES = "registration{s,_updates}.parquet"
+
+
+def idempotent_file_load(spark, folder):
+    """Load the snapshot and the later snapshot from the data folder into a
+    new per-file-partitioned table, recording each file once loaded."""
+    base = fresh_folder(spark, "folder-load")
+    return load_folder(spark, folder, f"{base}/table", f"{base}/manifest", SNAPSHOT_FILES, "parquet")
+
+
+def activity_stream_ingest(spark, folder):
+    base = fresh_folder(spark, "activity-ingest")
+    return feeds.ingest_activity(
+        spark, folder, f"{base}/table", f"{base}/checkpoint", glob="registration_activity.parquet"
+    )
+
+
+def streaming_registration_load(spark, folder):
+    base = fresh_folder(spark, "registration-stream")
+    return feeds.load_registration_stream(
+        spark, folder, f"{base}/table", f"{base}/checkpoint", "parquet",
+        glob=SNAPSHOT_FILES, max_files_per_trigger=1,
+    )
+
+
+def streaming_city_counts(spark, folder):
+    name, location = _new_table(spark, "city_counts")
+    create_table(spark, name, reports.cars_per_city(typed_registrations(spark, folder)).schema, location)
+    return feeds.running_city_counts(
+        spark, folder, name, f"{location}-checkpoint", "parquet", glob="registrations.parquet"
+    )
+
+
+def activity_daily_counts(spark, folder):
+    base = fresh_folder(spark, "daily-activity")
+    return feeds.daily_activity_counts(
+        spark, folder, f"{base}/rows", f"{base}/counts", f"{base}/checkpoint",
+        glob="registration_activity.parquet",
+    )

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from evtally.functions.casts import empty_to_null, integer_or_fail
 from evtally.functions.points import lenient_numbers, make_point
 from evtally.operators.conform import to_typed
+from evtally.plans.typed_sql import typed_sql
 from evtally.schema import LOCATION_COLUMN, RAW_COLUMNS, TYPED_COLUMNS, TYPED_SCHEMA
 from evtally.sources.raw import read_raw
 from evtally.sources.storage import fresh_folder, remove_own_folder
@@ -127,3 +128,21 @@ def load_files_in_turn(
     for source in sources:
         append(to_typed(read_raw(spark, source, fmt), "lenient"), table)
     return spark.table(table).select(*TYPED_COLUMNS)
+
+
+# The bulk load's rows (DuckDB).
+BULK_LOADED_SQL = typed_sql("registrations")
+
+# The staged load's rows: the point's axes swapped (DuckDB).
+STAGED_LOADED_SQL = typed_sql("registrations", swap_axes=True)
+
+# Both snapshots loaded one after the other (DuckDB).
+BOTH_SNAPSHOTS_LOADED_SQL = f"{typed_sql('registrations')} UNION ALL {typed_sql('registration_updates')}"
+
+# The distinct typed rows (DuckDB).
+DISTINCT_LOADED_SQL = f"SELECT DISTINCT * FROM ({typed_sql('registrations')})"
+
+# Cars per model year over both snapshots (DuckDB).
+YEAR_COUNTS_BOTH_SNAPSHOTS_SQL = (
+    f"SELECT model_year, COUNT(*) AS electric_car_count FROM ({BOTH_SNAPSHOTS_LOADED_SQL}) GROUP BY model_year"
+)

@@ -100,3 +100,66 @@ def quarantine_load(spark, raw: DataFrame, table: str, location: str, quarantine
     append(bad, quarantine)
     append(good, table)
     return spark.table(quarantine).select(*QUARANTINE_COLUMNS)
+
+
+_INT_TEXT_SQL = r"'^\s*[+-]?[0-9]+(\.0*)?\s*$'"
+_SQL_TYPES = {"smallint": "SMALLINT", "bigint": "BIGINT", "int": "INTEGER"}
+
+
+def _invalid_integer_sql(c: str) -> str:
+    t = _SQL_TYPES[field_type(c).simpleString()]
+    value = f"TRY_CAST(regexp_extract({c}, '^\\s*([+-]?[0-9]+)', 1) AS {t})"
+    return (
+        f"(nullif({c}, '') IS NOT NULL AND (NOT regexp_matches({c}, {_INT_TEXT_SQL}) OR {value} IS NULL))"
+    )
+
+
+_LENIENT_X_SQL = r"TRY_CAST(regexp_extract(vehicle_location, 'POINT \(([-.0-9]+) ([-.0-9]+)\)', 1) AS DOUBLE)"
+_LENIENT_Y_SQL = r"TRY_CAST(regexp_extract(vehicle_location, 'POINT \(([-.0-9]+) ([-.0-9]+)\)', 2) AS DOUBLE)"
+_BAD_LOCATION_SQL = (
+    f"(nullif(vehicle_location, '') IS NOT NULL AND ({_LENIENT_X_SQL} IS NULL OR {_LENIENT_Y_SQL} IS NULL))"
+)
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for c in RAW_COLUMNS:
+        if c in INTEGER_COLUMNS:
+            invalid = _invalid_integer_sql(c)
+        elif c == LOCATION_COLUMN:
+            invalid = _BAD_LOCATION_SQL
+        else:
+            invalid = "FALSE"
+        parts.append(
+            f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+            f"COUNT(*) FILTER (WHERE {c} = '') AS empty_count, "
+            f"COUNT(*) FILTER (WHERE {c} <> '' AND regexp_matches({c}, '^\\s+$')) AS blank_count, "
+            f"COUNT(DISTINCT {c}) AS distinct_count, COUNT(*) FILTER (WHERE {invalid}) AS invalid_count, "
+            f"CAST(MAX(length({c})) AS INTEGER) AS max_length FROM registrations"
+        )
+    return " UNION ALL ".join(parts)
+
+
+# Per-column profile of the raw table (DuckDB).
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
+def _quarantine_sql() -> str:
+    bad_integer = " OR ".join(_invalid_integer_sql(c) for c in INTEGER_COLUMNS)
+    year = "TRY_CAST(regexp_extract(model_year, '^\\s*([+-]?[0-9]+)', 1) AS SMALLINT)"
+    year_ok = f"(regexp_matches(model_year, {_INT_TEXT_SQL}) AND {year} IS NOT NULL)"
+    bad_year = f"(COALESCE({year_ok}, FALSE) AND {year} NOT BETWEEN {YEAR_RANGE[0]} AND {YEAR_RANGE[1]})"
+    reasons = (
+        f"list_filter([CASE WHEN {bad_integer} THEN 'bad_integer' END, "
+        f"CASE WHEN {bad_year} THEN 'bad_year' END, "
+        f"CASE WHEN {_BAD_LOCATION_SQL} THEN 'bad_location' END, "
+        f"CASE WHEN nullif(dol_vehicle_id, '') IS NULL THEN 'missing_id' END], lambda x: x IS NOT NULL)"
+    )
+    return (
+        f"SELECT dol_vehicle_id, vehicle_location, model_year, reasons FROM ("
+        f"SELECT *, {reasons} AS reasons FROM registrations) WHERE len(reasons) > 0"
+    )
+
+
+# The quarantined rows with their reasons (DuckDB).
+QUARANTINED_ROWS_SQL = _quarantine_sql()

@@ -171,3 +171,29 @@ def location_parses(raw: DataFrame) -> DataFrame:
         sx.alias("strict_x"),
         sy.alias("strict_y"),
     )
+
+
+_STRICT_SQL_BODY = r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s+([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$'"
+_LENIENT_SQL = r"'POINT \(([-.0-9]+) ([-.0-9]+)\)'"
+
+
+def _lenient_sql(i: int) -> str:
+    a = f"TRY_CAST(regexp_extract(vehicle_location, {_LENIENT_SQL}, 1) AS DOUBLE)"
+    b = f"TRY_CAST(regexp_extract(vehicle_location, {_LENIENT_SQL}, 2) AS DOUBLE)"
+    return f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN {a if i == 1 else b} END"
+
+
+_STRICT_BODY = "trim(vehicle_location, 'POINT ()')"
+_STRICT_OK = (
+    f"CASE WHEN nullif(vehicle_location, '') IS NOT NULL "
+    f"THEN regexp_matches({_STRICT_BODY}, {_STRICT_SQL_BODY}) END"
+)
+
+LOCATION_PARSES_SQL = (
+    "SELECT TRY_CAST(CAST(nullif(dol_vehicle_id, '') AS DECIMAL(38, 6)) AS BIGINT) AS dol_vehicle_id, "
+    f"vehicle_location AS raw, {_lenient_sql(1)} AS lenient_x, {_lenient_sql(2)} AS lenient_y, "
+    f"{_STRICT_OK} AS strict_ok, "
+    f"CASE WHEN {_STRICT_OK} THEN TRY_CAST(regexp_extract({_STRICT_BODY}, {_STRICT_SQL_BODY}, 1) AS DOUBLE) END AS strict_x, "
+    f"CASE WHEN {_STRICT_OK} THEN TRY_CAST(regexp_extract({_STRICT_BODY}, {_STRICT_SQL_BODY}, 2) AS DOUBLE) END AS strict_y "
+    "FROM registrations"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evtally.plans.breakdowns import distinct_rows
-from evtally.plans.typed_sql import TYPED_REGISTRATIONS_SQL
+from evtally.plans.typed_sql import TYPED_REGISTRATIONS_SQL, typed_sql
 from evtally.schema import TYPED_COLUMNS
 
 ID = "dol_vehicle_id"
@@ -58,10 +58,9 @@ def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _typed_later_sql() -> str:
-    return TYPED_REGISTRATIONS_SQL.replace("FROM registrations", "FROM registration_updates")
+    return typed_sql("registration_updates")
 
 
-_COLS = ", ".join(TYPED_COLUMNS)
 _NAMES = ", ".join(
     f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in TYPED_COLUMNS
 )
@@ -104,4 +103,3 @@ SELECT * FROM a WHERE {ID} IS NULL OR {ID} NOT IN (SELECT {ID} FROM b WHERE {ID}
 UNION
 SELECT * FROM b
 """
-del _COLS

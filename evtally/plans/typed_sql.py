@@ -18,8 +18,11 @@ def _coord(i: int) -> str:
     return f"TRY_CAST(regexp_extract(vehicle_location, {_LENIENT}, {i}) AS DOUBLE)"
 
 
-# The 17 typed columns, as loaded by the bulk path, from the raw table.
-TYPED_REGISTRATIONS_SQL = f"""
+def typed_sql(table: str = "registrations", swap_axes: bool = False) -> str:
+    """The 17 typed columns of a raw table, as the bulk load (or, with
+    ``swap_axes``, the staged load) types them."""
+    first, second = (_coord(2), _coord(1)) if swap_axes else (_coord(1), _coord(2))
+    return f"""
 SELECT
   nullif(vin_prefix, '') AS vin_prefix,
   nullif(county, '') AS county,
@@ -36,13 +39,17 @@ SELECT
   {_int("legislative_district", "SMALLINT")},
   {_int("dol_vehicle_id", "BIGINT")},
   CASE WHEN {_coord(1)} IS NOT NULL AND {_coord(2)} IS NOT NULL
-       THEN struct_pack(x := {_coord(1)}, y := {_coord(2)}) END AS vehicle_location,
+       THEN struct_pack(x := {first}, y := {second}) END AS vehicle_location,
   nullif(electric_utility, '') AS electric_utility,
   {_int("census_tract_2020", "BIGINT")}
-FROM registrations
+FROM {table}
 """
 
 
+# The 17 typed columns, as loaded by the bulk path, from the raw table.
+TYPED_REGISTRATIONS_SQL = typed_sql()
+
+
 def over_typed(body: str) -> str:
     """A statement with the typed registrations available as ``typed``."""
     return f"WITH typed AS ({TYPED_REGISTRATIONS_SQL})\n{body}"

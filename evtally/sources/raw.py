@@ -29,7 +29,7 @@ CSV_OPTIONS = {
 }
 
 
-def _bind_by_name(df: DataFrame, source: str, extra: Sequence = ()) -> DataFrame:
+def bind_by_name(df: DataFrame, source: str, extra: Sequence = ()) -> DataFrame:
     """Select the 17 raw columns by name, accepting the export's header
     names or the package's column names."""
     present = {}
@@ -62,13 +62,13 @@ def read_raw_csv(
         opts["multiLine"] = "true"
     path_list = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.options(**opts).csv(path_list)
-    return _bind_by_name(df, ", ".join(path_list))
+    return bind_by_name(df, ", ".join(path_list))
 
 
 def read_raw_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw rows of one or more Parquet exports whose columns are text."""
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    return _bind_by_name(spark.read.parquet(*path_list), ", ".join(path_list))
+    return bind_by_name(spark.read.parquet(*path_list), ", ".join(path_list))
 
 
 def read_raw_parquet_with_position(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -79,7 +79,7 @@ def read_raw_parquet_with_position(spark: SparkSession, paths: str | Sequence[st
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     ]
-    return _bind_by_name(spark.read.parquet(*path_list), ", ".join(path_list), position)
+    return bind_by_name(spark.read.parquet(*path_list), ", ".join(path_list), position)
 
 
 def read_raw(spark: SparkSession, paths: str | Sequence[str], fmt: str | None = None) -> DataFrame:

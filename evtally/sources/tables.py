@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evtally.schema import ddl
@@ -106,8 +107,11 @@ def _partition_columns(spark: SparkSession, name: str) -> list[str]:
 def merge_by_key(spark: SparkSession, name: str, replacement: DataFrame, touched: DataFrame, keys: list[str]) -> str:
     """Replace, in one atomic switch, all stored rows whose ``keys`` appear
     in ``touched`` by ``replacement`` (which may hold fewer rows for them,
-    deleting those keys).  Other rows stay.  Rerunning with the same input
-    gives the same table."""
+    deleting those keys).  Keys match NULL-safely, so a NULL key is a key
+    like any other.  Other rows stay.  Rerunning with the same input gives
+    the same table."""
     stored = spark.table(name)
-    kept = stored.join(touched.select(*keys).distinct(), keys, "left_anti")
+    touched_keys = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys]
+    kept = stored.join(touched_keys, cond, "left_anti")
     return replace_contents(kept.unionByName(replacement.select(*stored.columns)), name)

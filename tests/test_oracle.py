@@ -9,8 +9,9 @@ from __future__ import annotations
 import pytest
 
 from evtally import jobs
-from evtally.plans import activity, breakdowns, reports, snapshots, spatial
+from evtally.plans import activity, breakdowns, loading, quality, reports, snapshots, spatial
 from evtally.plans.job import VEHICLE_REPORT_SQL
+from evtally.streaming import feeds
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -50,6 +51,20 @@ CASES = {
     "snapshot_diff": (jobs.snapshot_diff, snapshots.SNAPSHOT_DIFF_SQL),
     "upsert": (jobs.upsert_snapshot_updates, snapshots.UPSERT_SNAPSHOT_SQL),
     "vehicle_report": (jobs.vehicle_report, VEHICLE_REPORT_SQL),
+    "parse_location": (jobs.parse_vehicle_location, reports.LOCATION_PARSES_SQL),
+    "column_profile": (jobs.column_quality_profile, quality.COLUMN_PROFILE_SQL),
+    "quarantine": (jobs.validate_and_quarantine, quality.QUARANTINED_ROWS_SQL),
+    "load_bulk": (jobs.load_csv_bulk, loading.BULK_LOADED_SQL),
+    "load_staged": (jobs.load_csv_via_parquet, loading.STAGED_LOADED_SQL),
+    "load_two_files": (jobs.load_additional_file, loading.BOTH_SNAPSHOTS_LOADED_SQL),
+    "dedupe": (jobs.dedupe_registrations, loading.DISTINCT_LOADED_SQL),
+    "export_year_counts": (jobs.export_year_counts, reports.CARS_PER_MODEL_YEAR_SQL),
+    "incremental_export": (jobs.incremental_year_counts_export, loading.YEAR_COUNTS_BOTH_SNAPSHOTS_SQL),
+    "folder_load": (jobs.idempotent_file_load, loading.BOTH_SNAPSHOTS_LOADED_SQL),
+    "stream_load": (jobs.streaming_registration_load, loading.BOTH_SNAPSHOTS_LOADED_SQL),
+    "stream_city_counts": (jobs.streaming_city_counts, reports.CARS_PER_CITY_SQL),
+    "stream_ingest": (jobs.activity_stream_ingest, feeds.INGESTED_ACTIVITY_SQL),
+    "stream_daily_counts": (jobs.activity_daily_counts, feeds.DAILY_ACTIVITY_COUNTS_SQL),
 }
 
 
