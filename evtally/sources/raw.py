@@ -26,6 +26,8 @@ CSV_OPTIONS = {
     # split across tasks; it is off unless a caller asks for it.
     "multiLine": "false",
     "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -106,6 +108,9 @@ def write_raw_csv(raw: DataFrame, path: str, source_header: bool = True) -> None
         .option("header", "true")
         .option("escape", '"')
         .option("emptyValue", "")
+        # Spark's writer trims blanks by default; exports keep them.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
