@@ -165,6 +165,9 @@ def running_city_counts(
         .start()
     )
     run_until_caught_up(query)
+    # The micro-batches moved the table to new versions from the stream's
+    # own session; drop this session's cached view of it.
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -181,10 +184,10 @@ def daily_activity_counts(
     """Transactions and distinct vehicles per UTC day and type, by event
     time, counting a transaction only if it arrived within ``max_delay``.
 
-    The stream drops rows that arrive too late and deduplicates ids within
-    an event-time watermark of ``max_delay``, so its state stays bounded:
-    once a day is older than the watermark no row can change it.  Each
-    micro-batch appends its rows under ``rows_path`` (one partition per
+    The stream itself keeps no state: a row counts or not by its own two
+    timestamps, so a day's counts are final once ``max_delay`` has passed
+    after it, whatever order files arrive in.  Redeliveries are absorbed by
+    counting distinct ids.  Each micro-batch appends its rows under ``rows_path`` (one partition per
     month and batch, overwritten if the batch is replayed) and recounts only
     the months it touched into ``counts_path`` (one partition per month).
     Returns the counts.
@@ -194,11 +197,7 @@ def daily_activity_counts(
     on_time = stream.where(
         F.unix_micros("received_ts") - F.unix_micros("transaction_ts") <= F.lit(delay_us)
     )
-    seconds = int(max_delay.total_seconds())
-    deduped = on_time.withWatermark("transaction_ts", f"{seconds} seconds").dropDuplicatesWithinWatermark(
-        ["activity_id"]
-    )
-    rows = deduped.select(
+    rows = on_time.select(
         "activity_id", "dol_vehicle_id", "transaction_type", F.to_date("transaction_ts").alias("day")
     )
 
