@@ -22,12 +22,16 @@ def empty_to_null(col: Column) -> Column:
     return F.when(col != F.lit(""), col)
 
 
-def integer_value(col: Column, target: T.DataType) -> Column:
+def integer_value(col: Column, target: T.DataType | str) -> Column:
     """The integer in ``col`` as ``target``, or NULL when it is missing,
-    not integer text, or out of the target's range."""
+    not integer text, or out of the target's range.
+
+    Plain integer text takes Spark's direct cast; only text that fails it
+    (a zero fraction such as ``14.0``) goes through the regular expression.
+    """
     text = empty_to_null(col)
     digits = F.regexp_extract(text, _INTEGER_PART, 1)
-    return F.when(text.rlike(INTEGER_TEXT), digits.try_cast(target))
+    return F.coalesce(text.try_cast(target), F.when(text.rlike(INTEGER_TEXT), digits.try_cast(target)))
 
 
 def is_invalid_integer(col: Column, target: T.DataType = T.LongType()) -> Column:
@@ -36,18 +40,20 @@ def is_invalid_integer(col: Column, target: T.DataType = T.LongType()) -> Column
     return F.coalesce(text.isNotNull() & integer_value(col, target).isNull(), F.lit(False))
 
 
-def integer_or_fail(col: Column, target: T.DataType, name: str) -> Column:
+def fail_unless_converted(text: Column, value: Column, name: str, what: str) -> Column:
+    """``value``, or an error naming the column and the text when ``text``
+    is non-empty but ``value`` is NULL.
+
+    Pass columns computed in an earlier projection, so the conversion is
+    evaluated once per row rather than once per reference.
+    """
+    message = F.concat(F.lit(f"column {name}: not {what}: '"), text, F.lit("'"))
+    bad = (text != F.lit("")) & value.isNull()
+    return F.when(bad, F.raise_error(message)).otherwise(value)
+
+
+def integer_or_fail(col: Column, target: T.DataType | str, name: str) -> Column:
     """Like :func:`integer_value`, but a non-empty invalid value raises an
     error that names the column and the value, failing the whole job."""
-    text = empty_to_null(col)
-    value = integer_value(col, target)
-    message = F.concat(
-        F.lit(f"column {name}: not a {target.simpleString()} integer: '"),
-        text,
-        F.lit("'"),
-    )
-    return (
-        F.when(text.isNull(), F.lit(None).cast(target))
-        .when(value.isNotNull(), value)
-        .otherwise(F.raise_error(message).cast(target))
-    )
+    type_name = target if isinstance(target, str) else target.simpleString()
+    return fail_unless_converted(col, integer_value(col, target), name, f"a {type_name} integer")

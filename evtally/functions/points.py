@@ -38,9 +38,15 @@ def make_point(x: Column, y: Column) -> Column:
 
 def lenient_numbers(text: Column) -> tuple[Column, Column]:
     """The two numbers of the first lenient ``POINT (a b)`` match, as doubles.
-    Both are NULL unless both are valid numbers."""
-    a = F.regexp_extract(text, LENIENT_POINT, 1).try_cast("double")
-    b = F.regexp_extract(text, LENIENT_POINT, 2).try_cast("double")
+    Both are NULL unless both are valid numbers.
+
+    The regular expression runs once per row: the whole match is taken and
+    split at its single inner blank.
+    """
+    match = F.regexp_extract(text, LENIENT_POINT, 0)
+    body = F.substring(match, 8, F.length(match) - 8)
+    a = F.split_part(body, F.lit(" "), F.lit(1)).try_cast("double")
+    b = F.split_part(body, F.lit(" "), F.lit(2)).try_cast("double")
     both = a.isNotNull() & b.isNotNull()
     return F.when(both, a), F.when(both, b)
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evtally.functions.casts import empty_to_null, integer_or_fail, integer_value
-from evtally.functions.points import parse_point, parse_point_or_fail
+from evtally.functions.casts import empty_to_null, fail_unless_converted, integer_value
+from evtally.functions.points import parse_point, strict_ok
 from evtally.schema import LOCATION_COLUMN, RAW_COLUMNS, TYPED_SCHEMA
 
 
@@ -34,20 +34,38 @@ def to_typed(
       job.  ``swap_axes`` stores the second number as ``x``.
     - ``keep`` names extra input columns passed through after the 17.
     """
-    cols = []
+    # First projection: each converted value once, next to its text.
+    converted = [F.col(c) for c in RAW_COLUMNS]
     for field in TYPED_SCHEMA.fields:
         src = F.col(field.name)
+        if field.name == LOCATION_COLUMN:
+            converted.append(parse_point(src, grammar, swap_axes).alias("_v_" + field.name))
+            if grammar == "strict" and fail_on_invalid:
+                converted.append(strict_ok(src).alias("_ok_" + field.name))
+        elif not isinstance(field.dataType, T.StringType):
+            converted.append(integer_value(src, field.dataType).alias("_v_" + field.name))
+    extra = [F.col(c) for c in keep]
+    stage = raw.select(*converted, *extra)
+
+    # Second projection: the typed columns, failing on invalid text.
+    cols = []
+    for field in TYPED_SCHEMA.fields:
+        src, value = F.col(field.name), F.col("_v_" + field.name)
         if field.name == LOCATION_COLUMN:
             if grammar == "strict" and fail_on_invalid:
-                expr = parse_point_or_fail(src, swap_axes, F.col("dol_vehicle_id"))
+                message = F.concat(
+                    F.lit("vehicle_location: malformed point '"), src,
+                    F.lit("' in row "), F.coalesce(F.col("dol_vehicle_id"), F.lit("?")),
+                )
+                ok = F.coalesce(F.col("_ok_" + field.name), F.lit(True))
+                expr = F.when(~ok, F.raise_error(message)).otherwise(value)
             else:
-                expr = parse_point(src, grammar, swap_axes)
+                expr = value
         elif isinstance(field.dataType, T.StringType):
             expr = empty_to_null(src)
         elif fail_on_invalid:
-            expr = integer_or_fail(src, field.dataType, field.name)
+            expr = fail_unless_converted(src, value, field.name, f"a {field.dataType.simpleString()} integer")
         else:
-            expr = integer_value(src, field.dataType)
-        cols.append(expr.alias(field.name))
-    extra = [F.col(c) for c in keep]
-    return raw.select(*[F.col(c) for c in RAW_COLUMNS], *extra).select(*cols, *extra)
+            expr = value
+        cols.append(expr.cast(field.dataType).alias(field.name))
+    return stage.select(*cols, *[F.col(c) for c in keep])

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evtally.sources.storage import storage_root
+from evtally.sources.storage import materialize
 
 _SUMMARY = "value string, counter long, slack long, kind string"
 
@@ -65,13 +65,12 @@ def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
     ``column``: every value whose count exceeds N / k appears, and each
     estimate lies in ``[count, count + N / k)``."""
     capacity = k * k + 1
-    storage_root(df.sparkSession)
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summaries(column, capacity), _SUMMARY
     )
     # Summaries are small (at most capacity + 1 rows per task); keeping them
     # lets the total slack be read once as a number.
-    summaries = summaries.checkpoint(eager=True)
+    summaries = materialize(summaries, "heavy-hitter-summaries")
     total_slack = summaries.where(F.col("kind") == "slack").agg(F.sum("slack")).first()[0] or 0
     counters = summaries.where(F.col("kind") == "counter").groupBy("value").agg(
         F.sum("counter").cast("bigint").alias("_c")

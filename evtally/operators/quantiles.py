@@ -3,20 +3,21 @@
 Spark's exact ``percentile``/``median`` aggregates buffer every value of a
 group in one task, so a group holding a third of all rows would land on one
 executor.  ``kth_smallest`` finds the exact k-th smallest value of every
-group by narrowing value ranges instead:
-
-1. one aggregate gives each group's count, minimum and maximum;
-2. each round splits every unresolved group's current range into
-   ``buckets`` equal slices and counts rows per (group, slice) with a
-   partially aggregated group-by, then keeps the slice that holds the
-   wanted rank (its exact min and max become the new range);
-3. a group is resolved when its range holds one distinct value, or once
-   few enough rows remain (``finish_rows``); those last rows are ranked
-   with a window over at most ``finish_rows`` rows per group.
-
-Only per-group state (a few numbers per group) moves between rounds; it is
-checkpointed so each round's plan stays short.  Raw rows are never
-gathered per group, and every round is a scan plus a partial aggregate.
+group without that:
+
+1. one partially aggregated group-by gives each group's count, minimum
+   and maximum (a small table, written to shared storage);
+2. groups with at most ``finish_rows`` values are ranked directly with a
+   window, which never holds more than ``finish_rows`` rows of a group;
+3. larger groups are narrowed in rounds: each round splits every open
+   group's current range into ``buckets`` equal slices, counts rows per
+   (group, slice) with a partially aggregated group-by, and keeps the slice
+   holding the wanted rank (its exact min and max become the new range).
+   A group is resolved when its range holds a single value, or finished
+   with the window once few enough rows remain.
+
+Only per-group state moves between rounds; raw rows are never gathered per
+group, and every round is a scan plus a partial aggregate.
 """
 
 from __future__ import annotations
@@ -26,21 +27,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evtally.sources.storage import storage_root
+from evtally.sources.storage import materialize
 
-# Groups whose state table has at most this many rows are broadcast to
-# the scan of each round; larger state tables are joined with a shuffle.
+# State tables with at most this many groups are broadcast to the scan of
+# each round (their row count is measured first); larger ones are joined
+# with a shuffle.
 BROADCAST_STATE_ROWS = 2_000_000
 
 
-def _join_state(rows: DataFrame, state: DataFrame, keys: Sequence[str], state_rows: int) -> DataFrame:
+def _join_state(rows: DataFrame, state: DataFrame, keys: Sequence[str], state_rows: int, how="inner") -> DataFrame:
     renamed = state.select(
         *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
         *[c for c in state.columns if c not in keys],
     )
     side = F.broadcast(renamed) if state_rows <= BROADCAST_STATE_ROWS else renamed
     cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    return rows.join(side, cond, "inner").drop(*[f"_key{i}" for i in range(len(keys))])
+    joined = rows.join(side, cond, how)
+    return joined.drop(*[f"_key{i}" for i in range(len(keys))]) if how != "left_anti" else joined
+
+
+def _rank_by_window(rows: DataFrame, keys: Sequence[str], rank: Column, value: str) -> DataFrame:
+    """k-th smallest per group by a window; for groups of bounded size."""
+    by_group = Window.partitionBy(*keys)
+    with_n = rows.withColumn("n", F.count(F.lit(1)).over(by_group))
+    ranked = with_n.withColumn("_pos", F.row_number().over(by_group.orderBy("_v")))
+    picked = ranked.where(F.col("_pos") == rank.cast("bigint"))
+    return picked.select(*keys, "n", F.col("_v").alias(value))
 
 
 def kth_smallest(
@@ -60,37 +72,41 @@ def kth_smallest(
     ``keys``, ``n`` and ``value`` (in the column's own type).  Groups
     without non-NULL values are left out.
     """
-    storage_root(df.sparkSession)
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     vtype = rows.schema["_v"].dataType
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    stats = materialize(
+        rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")),
+        "quantile-state",
     )
-    state = stats.select(
-        *keys,
-        "n",
-        F.col("_lo"),
-        F.col("_hi"),
-        rank.cast("bigint").alias("_r"),
-        F.col("n").alias("_c"),
-    ).checkpoint(eager=True)
-
-    resolved: list[DataFrame] = []
+    large = stats.where(F.col("n") > finish_rows)
+    large_groups = large.count()
+    if large_groups == 0:
+        return _rank_by_window(rows, keys, rank, value).select(*keys, "n", F.col(value).cast(vtype).alias(value))
+
+    light_rows = _join_state(rows, large.select(*keys), keys, large_groups, "left_anti").select(*keys, "_v")
+    resolved = [_rank_by_window(light_rows, keys, rank, value)]
+    state = materialize(
+        large.select(*keys, "n", "_lo", "_hi", rank.cast("bigint").alias("_r"), F.col("n").alias("_c")),
+        "quantile-state",
+    )
+    state_rows = large_groups
     for _ in range(max_rounds):
-        done = state.where(F.col("_lo") == F.col("_hi"))
-        resolved.append(done.select(*keys, "n", F.col("_lo").alias(value)))
+        resolved.append(state.where(F.col("_lo") == F.col("_hi")).select(*keys, "n", F.col("_lo").alias(value)))
         open_state = state.where(F.col("_lo") != F.col("_hi"))
         small = open_state.where(F.col("_c") <= finish_rows)
-        large = open_state.where(F.col("_c") > finish_rows).checkpoint(eager=True)
-        small_rows = small.count()
-        if small_rows:
-            small = small.checkpoint(eager=True)
-            resolved.append(_finish_by_window(rows, small, keys, value, small_rows))
-        large_rows = large.count()
-        if large_rows == 0:
+        if small.count():
+            inside = _join_state(rows, small, keys, state_rows).where(
+                (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+            )
+            w = Window.partitionBy(*keys).orderBy("_v")
+            picked = inside.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == F.col("_r"))
+            resolved.append(picked.select(*keys, "n", F.col("_v").alias(value)))
+        still_open = open_state.where(F.col("_c") > finish_rows)
+        state_rows = still_open.count()
+        if state_rows == 0:
             break
-        state = _narrow(rows, large, keys, buckets, large_rows).checkpoint(eager=True)
+        state = materialize(_narrow(rows, still_open, keys, buckets, state_rows), "quantile-state")
     else:
         raise RuntimeError("kth_smallest did not converge")
 
@@ -100,16 +116,6 @@ def kth_smallest(
     return out.select(*keys, "n", F.col(value).cast(vtype).alias(value))
 
 
-def _finish_by_window(rows, state, keys, value, state_rows):
-    inside = _join_state(rows, state, keys, state_rows).where(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = inside.withColumn("_pos", F.row_number().over(w))
-    picked = ranked.where(F.col("_pos") == F.col("_r"))
-    return picked.select(*keys, "n", F.col("_v").alias(value))
-
-
 def _narrow(rows, state, keys, buckets, state_rows):
     inside = _join_state(rows, state, keys, state_rows).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
@@ -120,6 +126,7 @@ def _narrow(rows, state, keys, buckets, state_rows):
     per_slice = inside.groupBy(*keys, "n", "_r", slice_.alias("_s")).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
+    # At most ``buckets`` rows per group.
     w = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_slice.withColumn("_cum", F.sum("_cnt").over(w))
     hit = cum.where((F.col("_cum") - F.col("_cnt") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))

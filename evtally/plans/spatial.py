@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from evtally.functions.points import EARTH_RADIUS_KM, haversine_km
 from evtally.operators.quantiles import BROADCAST_STATE_ROWS, lower_median
 from evtally.plans.typed_sql import over_typed
-from evtally.sources.storage import storage_root
+from evtally.sources.storage import materialize
 
 
 def _x():
@@ -115,8 +115,7 @@ def location_outliers(typed: DataFrame, max_km: float = 50.0) -> DataFrame:
     The centre table has one row per postal code; it is broadcast when its
     measured size is small and joined with a shuffle otherwise.
     """
-    storage_root(typed.sparkSession)
-    centers = postal_code_medians(typed).checkpoint(eager=True)
+    centers = materialize(postal_code_medians(typed), "postal-code-centers")
     n_centers = centers.count()
     side = F.broadcast(centers) if n_centers <= BROADCAST_STATE_ROWS else centers
     located = typed.where(F.col("postal_code").isNotNull() & F.col("vehicle_location").isNotNull())

@@ -10,20 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evtally.sources.storage import storage_root
+from evtally.sources.storage import materialize
 
 
 def export_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` to ``path``, replacing everything there.
 
-    The result is materialized in the checkpoint folder first, so a failure
+    The result is materialized in shared storage first, so a failure
     while computing it (a bad value in the source, a lost executor) happens
     before the earlier export is touched.  Static overwrite mode removes
     every earlier partition, so a value absent from this run leaves no
     folder behind.
     """
-    storage_root(df.sparkSession)
-    ready = df.checkpoint(eager=True)
+    ready = materialize(df, "export-stage")
     (
         ready.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -38,8 +37,7 @@ def refresh_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     Dynamic overwrite mode replaces those partition folders and leaves all
     others, files included, as they are.
     """
-    storage_root(df.sparkSession)
-    ready = df.checkpoint(eager=True)
+    ready = materialize(df, "export-stage")
     (
         ready.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

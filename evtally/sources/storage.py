@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -81,3 +81,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the storage root and
+    read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of
+    executors, and computes ``df`` exactly once.  Meant for small
+    intermediate tables (per-group state, summaries, report results).
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
