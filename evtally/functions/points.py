@@ -22,6 +22,8 @@ from evtally.functions.casts import empty_to_null
 from evtally.schema import POINT_TYPE
 
 LENIENT_POINT = r"POINT \(([-.0-9]+) ([-.0-9]+)\)"
+# The same grammar, capturing both numbers together.
+LENIENT_PAIR = r"POINT \(([-.0-9]+ [-.0-9]+)\)"
 
 # Characters the strict grammar strips from both ends.
 STRICT_STRIP = "POINT ()"
@@ -36,17 +38,24 @@ def make_point(x: Column, y: Column) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
 
 
-def lenient_numbers(text: Column) -> tuple[Column, Column]:
-    """The two numbers of the first lenient ``POINT (a b)`` match, as doubles.
-    Both are NULL unless both are valid numbers.
+def lenient_coordinates(text: Column) -> tuple[Column, Column]:
+    """The two numbers of the first lenient ``POINT (a b)`` match as
+    doubles, each NULL when missing or invalid (independently).
 
-    The regular expression runs once per row: the whole match is taken and
-    split at its single inner blank.
+    The regular expression captures ``a b`` once; the numbers are the two
+    blank-separated parts, so the expression tree stays small even where
+    Catalyst copies it into pushed-down filters.
     """
-    match = F.regexp_extract(text, LENIENT_POINT, 0)
-    body = F.substring(match, 8, F.length(match) - 8)
-    a = F.split_part(body, F.lit(" "), F.lit(1)).try_cast("double")
-    b = F.split_part(body, F.lit(" "), F.lit(2)).try_cast("double")
+    pair = F.regexp_extract(text, LENIENT_PAIR, 1)
+    a = F.split_part(pair, F.lit(" "), F.lit(1)).try_cast("double")
+    b = F.split_part(pair, F.lit(" "), F.lit(2)).try_cast("double")
+    return a, b
+
+
+def lenient_numbers(text: Column) -> tuple[Column, Column]:
+    """Like :func:`lenient_coordinates`, but both are NULL unless both are
+    valid numbers."""
+    a, b = lenient_coordinates(text)
     both = a.isNotNull() & b.isNotNull()
     return F.when(both, a), F.when(both, b)
 
@@ -77,7 +86,7 @@ def parse_point(text: Column, grammar: str = "lenient", swap_axes: bool = False)
     ``x``.  The strict grammar yields NULL for unaccepted text here; use
     :func:`parse_point_or_fail` to reject it."""
     if grammar == "lenient":
-        a, b = lenient_numbers(text)
+        a, b = lenient_coordinates(text)
     elif grammar == "strict":
         a, b = strict_numbers(text)
     else:

@@ -99,13 +99,24 @@ POSTAL_CODE_CENTROIDS_SQL = over_typed(
 
 def postal_code_medians(typed: DataFrame) -> DataFrame:
     """The lower-median x and y of each postal code's located rows, exact,
-    without gathering a code's rows in one task."""
-    located = typed.where(F.col("postal_code").isNotNull() & F.col("vehicle_location").isNotNull()).select(
-        "postal_code", _x().alias("x"), _y().alias("y")
+    without gathering a code's rows in one task.  Both coordinates are
+    stacked as (postal code, axis, value) so one pass finds both medians."""
+    located = typed.where(F.col("postal_code").isNotNull() & F.col("vehicle_location").isNotNull())
+    stacked = located.select(
+        "postal_code",
+        F.explode(
+            F.array(
+                F.struct(F.lit("x").alias("axis"), _x().alias("v")),
+                F.struct(F.lit("y").alias("axis"), _y().alias("v")),
+            )
+        ).alias("p"),
+    ).select("postal_code", "p.axis", "p.v")
+    medians = lower_median(stacked, ["postal_code", "axis"], "v")
+    return medians.groupBy("postal_code").agg(
+        F.max("n").alias("n"),
+        F.max(F.when(F.col("axis") == "x", F.col("v"))).alias("center_x"),
+        F.max(F.when(F.col("axis") == "y", F.col("v"))).alias("center_y"),
     )
-    mx = lower_median(located, ["postal_code"], "x").select("postal_code", "n", F.col("x").alias("center_x"))
-    my = lower_median(located, ["postal_code"], "y").select("postal_code", F.col("y").alias("center_y"))
-    return mx.join(my, "postal_code")
 
 
 def location_outliers(typed: DataFrame, max_km: float = 50.0) -> DataFrame:
