@@ -103,8 +103,14 @@ def top_vehicle_per_county(spark, folder):
     return reports.top_vehicle_per_county(typed_registrations(spark, folder))
 
 
-def vehicles_in_city(spark, folder):
-    return reports.vehicles_in_city(typed_registrations(spark, folder), "Cedarholm")
+def vehicles_in_city(spark, folder, city: str = "Cedarholm"):
+    """Registrations of one city.  Equality with a non-empty name does not
+    depend on the empty-to-NULL rule, so the filter is applied to the raw
+    text, where Parquet can skip row groups without the city."""
+    raw = raw_registrations(spark, folder)
+    if city != "":
+        raw = raw.where(F.col("city") == F.lit(city))
+    return reports.vehicles_in_city(to_typed(raw, "lenient"), city)
 
 
 def parse_vehicle_location(spark, folder):

@@ -149,8 +149,8 @@ TOP_VEHICLE_PER_COUNTY_SQL = over_typed(
 def vehicles_in_city(typed: DataFrame, city: str = "Cedarholm") -> DataFrame:
     """All registrations of one city, compared exactly (NULL never matches).
 
-    On a stored Parquet table the equality reaches the scan as a pushed
-    filter, so row groups without the city are skipped."""
+    On a stored typed table the equality reaches the Parquet scan as a
+    pushed filter, so row groups without the city are skipped."""
     return typed.where(F.col("city") == F.lit(city)).select(*TYPED_COLUMNS)
 
 
