@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evtally.sources.tables import register_view
+
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
@@ -21,7 +23,7 @@ def run_sql(spark: SparkSession, sql_text: str, tables: dict[str, DataFrame]) ->
     """Run ``sql_text`` with each DataFrame of ``tables`` visible under its
     key as a temporary view."""
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+        register_view(df, name)
     previous = {k: spark.conf.get(k, None) for k in _SETTINGS}
     try:
         for k, v in _SETTINGS.items():

@@ -67,6 +67,16 @@ def read_raw_csv(
     return bind_by_name(df, ", ".join(path_list))
 
 
+def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """A CSV export with column types inferred from the data (an extra pass
+    over the file).  Inference turns postal codes such as ``01234`` into
+    numbers and loses the zero, so loads never use it; it is kept for
+    exploring unfamiliar files."""
+    path_list = [paths] if isinstance(paths, str) else list(paths)
+    opts = dict(CSV_OPTIONS, inferSchema="true")
+    return spark.read.options(**opts).csv(path_list)
+
+
 def read_raw_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw rows of one or more Parquet exports whose columns are text."""
     path_list = [paths] if isinstance(paths, str) else list(paths)

@@ -42,6 +42,20 @@ def create_table(
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` visible to SQL as the temporary view ``name``."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet, optionally one folder per partition value."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def table_schema(spark: SparkSession, name: str) -> T.StructType:
     return spark.table(name).schema
 
