@@ -22,6 +22,7 @@ def to_typed(
     swap_axes: bool = False,
     fail_on_invalid: bool = True,
     keep: tuple[str, ...] = (),
+    check: str = "column",
 ) -> DataFrame:
     """Typed registrations from the 17 raw text columns.
 
@@ -33,6 +34,10 @@ def to_typed(
       strict grammar with ``fail_on_invalid`` a rejected location fails the
       job.  ``swap_axes`` stores the second number as ``x``.
     - ``keep`` names extra input columns passed through after the 17.
+    - ``check`` says where a failing value raises: 'column' raises only
+      when the failing column is used (reports keep column pruning), 'row'
+      checks every column of every row in one place (loads, which write
+      every column anyway; this is also the cheaper code).
     """
     # First projection: each converted value once, next to its text.
     converted = [F.col(c) for c in RAW_COLUMNS]
@@ -47,6 +52,9 @@ def to_typed(
     extra = [F.col(c) for c in keep]
     stage = raw.select(*converted, *extra)
 
+    if fail_on_invalid and check == "row":
+        return _checked_rows(stage, grammar, keep)
+
     # Second projection: the typed columns, failing on invalid text.
     cols = []
     for field in TYPED_SCHEMA.fields:
@@ -69,3 +77,33 @@ def to_typed(
             expr = value
         cols.append(expr.cast(field.dataType).alias(field.name))
     return stage.select(*cols, *[F.col(c) for c in keep])
+
+
+def _checked_rows(stage: DataFrame, grammar: str, keep: tuple[str, ...]) -> DataFrame:
+    """Typed rows with one row-level check that raises on the first invalid
+    value, naming the column, the value and the row's vehicle id."""
+    failures = []
+    for field in TYPED_SCHEMA.fields:
+        src, value = F.col(field.name), F.col("_v_" + field.name)
+        if field.name == LOCATION_COLUMN:
+            if grammar != "strict":
+                continue
+            bad = ~F.coalesce(F.col("_ok_" + field.name), F.lit(True))
+            label = "vehicle_location: malformed point"
+        elif isinstance(field.dataType, T.StringType):
+            continue
+        else:
+            bad = (src != F.lit("")) & value.isNull()
+            label = f"column {field.name}: not a {field.dataType.simpleString()} integer"
+        failures.append(F.when(bad, F.concat(F.lit(label + ": '"), src, F.lit("'"))))
+    problem = F.coalesce(*failures)
+    message = F.concat(problem, F.lit(" in row "), F.coalesce(F.col("dol_vehicle_id"), F.lit("?")))
+    checked = stage.where(F.when(problem.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    cols = []
+    for field in TYPED_SCHEMA.fields:
+        if isinstance(field.dataType, T.StringType):
+            expr = empty_to_null(F.col(field.name))
+        else:
+            expr = F.col("_v_" + field.name)
+        cols.append(expr.cast(field.dataType).alias(field.name))
+    return checked.select(*cols, *[F.col(c) for c in keep])

@@ -55,7 +55,7 @@ def load_folder(
     pending = [f for f in files if f not in committed_files(spark, manifest)]
     if pending:
         tagged = _tag_source(spark, pending, fmt)
-        typed = to_typed(tagged, "lenient", keep=("source_id",))
+        typed = to_typed(tagged, "lenient", keep=("source_id",), check="row")
         (
             typed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -51,7 +51,7 @@ def incremental_year_counts(
     """
     typed_table = load_bulk(spark, first_source, table, location, fmt)
     export_year_counts(spark, typed_table, export_path)
-    new_rows = to_typed(read_raw(spark, new_source, fmt), "lenient")
+    new_rows = to_typed(read_raw(spark, new_source, fmt), "lenient", check="row")
     append(new_rows, table)
     return refresh_year_counts(spark, export_path, new_rows)
 

@@ -22,9 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from evtally.functions.casts import empty_to_null, integer_or_fail
 from evtally.functions.points import lenient_numbers, make_point
 from evtally.operators.conform import to_typed
 from evtally.plans.typed_sql import typed_sql
@@ -55,7 +53,7 @@ def load_bulk(
 ) -> DataFrame:
     """The bulk load path; returns the stored table."""
     create_table(spark, table, TYPED_SCHEMA, location)
-    append(to_typed(read_raw(spark, source, fmt), "lenient"), table)
+    append(to_typed(read_raw(spark, source, fmt), "lenient", check="row"), table)
     return spark.table(table)
 
 
@@ -68,7 +66,7 @@ def load_text(
 ) -> DataFrame:
     """The text load path: strict locations, all or nothing."""
     create_table(spark, table, TYPED_SCHEMA, location)
-    typed = to_typed(read_raw(spark, source, fmt), "strict", swap_axes=True)
+    typed = to_typed(read_raw(spark, source, fmt), "strict", swap_axes=True, check="row")
     append(typed, table)
     return spark.table(table)
 
@@ -83,16 +81,9 @@ def stage_rows(raw: DataFrame) -> DataFrame:
 
 def typed_from_stage(stage: DataFrame) -> DataFrame:
     """Typed rows from the stage; the point is built as (lat, lon)."""
-    cols = []
-    for field in TYPED_SCHEMA.fields:
-        if field.name == LOCATION_COLUMN:
-            expr = make_point(F.col("lat"), F.col("lon"))
-        elif isinstance(field.dataType, T.StringType):
-            expr = empty_to_null(F.col(field.name))
-        else:
-            expr = integer_or_fail(F.col(field.name), field.dataType, field.name)
-        cols.append(expr.alias(field.name))
-    return stage.select(*cols)
+    as_raw = stage.withColumn(LOCATION_COLUMN, F.lit(None).cast("string"))
+    typed = to_typed(as_raw, "lenient", keep=("lat", "lon"), check="row")
+    return typed.withColumn(LOCATION_COLUMN, make_point(F.col("lat"), F.col("lon"))).select(*TYPED_COLUMNS)
 
 
 def load_staged(
@@ -126,7 +117,7 @@ def load_files_in_turn(
     Nothing is deduplicated: the table holds every row of every file."""
     create_table(spark, table, TYPED_SCHEMA, location)
     for source in sources:
-        append(to_typed(read_raw(spark, source, fmt), "lenient"), table)
+        append(to_typed(read_raw(spark, source, fmt), "lenient", check="row"), table)
     return spark.table(table).select(*TYPED_COLUMNS)
 
 

@@ -78,7 +78,7 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = raw.select(*RAW_COLUMNS, _reasons(raw).alias("reasons"))
     good = tagged.where(F.size("reasons") == 0).drop("reasons")
     bad = tagged.where(F.size("reasons") > 0)
-    return to_typed(good, "lenient"), bad
+    return to_typed(good, "lenient", check="row"), bad
 
 
 QUARANTINE_COLUMNS = ["dol_vehicle_id", "vehicle_location", "model_year", "reasons"]

@@ -19,42 +19,43 @@ from evtally.schema import TYPED_COLUMNS
 ID = "dol_vehicle_id"
 
 
-def _unmatched_ids(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Ids having a distinct row in ``left`` with no equal row in ``right``."""
-    cond = [left[c].eqNullSafe(right[c]) for c in TYPED_COLUMNS]
-    return left.join(right, cond, "left_anti").select(ID).distinct()
-
-
 def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Per vehicle id of the later snapshot: 'new' (absent before),
     'unchanged' (same set of distinct rows) or 'changed'.  For changed ids
     with exactly one row on each side, the names of the differing columns
-    in table order."""
-    a, b = distinct_rows(earlier), distinct_rows(later)
-    a_counts = a.groupBy(ID).agg(F.count(F.lit(1)).alias("a_n"))
-    b_counts = b.groupBy(ID).agg(F.count(F.lit(1)).alias("b_n"))
-    differs = (
-        _unmatched_ids(b, a).unionByName(_unmatched_ids(a, b)).distinct().withColumn("_diff", F.lit(True))
+    in table order.
+
+    One full outer join of the two sets of distinct rows on all 17 columns
+    (NULL equal to NULL) pairs every row with its equal; one aggregate per
+    id then counts each side's rows and the unpaired ones.  Both steps
+    spread by whole rows or aggregate partially, so an id with very many
+    versions does not land on one task.
+    """
+    a = distinct_rows(earlier).select(*[F.col(c).alias(f"a_{c}") for c in TYPED_COLUMNS], F.lit(True).alias("_a"))
+    b = distinct_rows(later).select(*[F.col(c).alias(f"b_{c}") for c in TYPED_COLUMNS], F.lit(True).alias("_b"))
+    cond = [F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")) for c in TYPED_COLUMNS]
+    paired = a.join(b, cond, "full_outer")
+    only_a = F.col("_a").isNotNull() & F.col("_b").isNull()
+    only_b = F.col("_b").isNotNull() & F.col("_a").isNull()
+    a_row = F.struct(*[F.col(f"a_{c}").alias(c) for c in TYPED_COLUMNS])
+    b_row = F.struct(*[F.col(f"b_{c}").alias(c) for c in TYPED_COLUMNS])
+    per_id = paired.groupBy(F.coalesce(F.col(f"a_{ID}"), F.col(f"b_{ID}")).alias(ID)).agg(
+        F.count("_a").alias("a_n"),
+        F.count("_b").alias("b_n"),
+        F.count(F.when(only_a | only_b, 1)).alias("unpaired"),
+        F.first(F.when(only_a, a_row), ignorenulls=True).alias("_ra"),
+        F.first(F.when(only_b, b_row), ignorenulls=True).alias("_rb"),
     )
-    status_rows = b_counts.join(a_counts, ID, "left").join(differs, ID, "left")
+    listed = per_id.where(F.col("b_n") > 0)
     status = (
-        F.when(F.col("a_n").isNull(), F.lit("new"))
-        .when(F.col("_diff").isNull(), F.lit("unchanged"))
+        F.when(F.col("a_n") == 0, F.lit("new"))
+        .when(F.col("unpaired") == 0, F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    statuses = status_rows.select(ID, status.alias("status"), "a_n", "b_n")
-
-    singles = statuses.where((F.col("status") == "changed") & (F.col("a_n") == 1) & (F.col("b_n") == 1))
-    pair = (
-        singles.select(ID)
-        .join(a.select(*[F.col(c).alias(f"a_{c}") for c in TYPED_COLUMNS]), F.col(ID) == F.col(f"a_{ID}"))
-        .join(b.select(*[F.col(c).alias(f"b_{c}") for c in TYPED_COLUMNS]), F.col(ID) == F.col(f"b_{ID}"))
-    )
-    names = F.array(
-        *[F.when(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")), F.lit(c)) for c in TYPED_COLUMNS]
-    )
-    changed_columns = pair.select(ID, F.filter(names, lambda n: n.isNotNull()).alias("changed_columns"))
-    return statuses.join(changed_columns, ID, "left").select(ID, "status", "changed_columns")
+    names = F.array(*[F.when(~F.col(f"_ra.{c}").eqNullSafe(F.col(f"_rb.{c}")), F.lit(c)) for c in TYPED_COLUMNS])
+    single = (F.col("a_n") == 1) & (F.col("b_n") == 1) & (F.col("unpaired") > 0)
+    changed_columns = F.when(single, F.filter(names, lambda n: n.isNotNull()))
+    return listed.select(ID, status.alias("status"), changed_columns.alias("changed_columns"))
 
 
 def _typed_later_sql() -> str:

@@ -119,7 +119,7 @@ def load_registration_stream(
         spark, source, fmt, glob=glob, max_files_per_trigger=max_files_per_trigger
     )
     query = (
-        to_typed(raw, "lenient")
+        to_typed(raw, "lenient", check="row")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
