@@ -21,7 +21,7 @@ from evtally.plans.folder_load import load_folder
 from evtally.plans.sql import run_sql
 from evtally.schema import ACTIVITY_SCHEMA
 from evtally.sources.raw import read_raw, read_raw_parquet_with_position
-from evtally.sources.storage import fresh_folder, fresh_name
+from evtally.sources.storage import fresh_folder, fresh_name, materialize
 from evtally.sources.tables import create_table, replace_contents
 from evtally.streaming import feeds
 
@@ -215,12 +215,18 @@ def impute_electric_range(spark, folder):
 
 # --- the transaction feed -------------------------------------------------------
 
+def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed with one row per transaction, written once to shared
+    storage for jobs that read it several times."""
+    return materialize(activity.distinct_transactions(feed(spark, folder)), "transactions")
+
+
 def odometer_rollbacks(spark, folder):
-    return activity.odometer_rollbacks(feed(spark, folder))
+    return activity.odometer_rollbacks(stored_transactions(spark, folder), deduplicated=True)
 
 
 def ownership_durations(spark, folder):
-    return activity.ownership_durations(feed(spark, folder))
+    return activity.ownership_durations(stored_transactions(spark, folder), deduplicated=True)
 
 
 def late_arrivals_report(spark, folder):
@@ -238,19 +244,18 @@ def transfer_price_by_make(spark, folder):
 def apply_activity_current_state(spark, folder):
     """Apply the whole feed to a new stored current-state table."""
     name, location = _new_table(spark, "current_state")
-    transactions = activity.distinct_transactions(feed(spark, folder))
-    state = activity.current_state(transactions)
-    create_table(spark, name, state.schema, location)
-    activity.refresh_current_state(spark, name, transactions, transactions.select("dol_vehicle_id"))
+    transactions = stored_transactions(spark, folder)
+    create_table(spark, name, activity.current_state(transactions, deduplicated=True).schema, location)
+    activity.refresh_current_state(spark, name, transactions)
     return spark.table(name)
 
 
 def registration_history_scd2(spark, folder):
     """Build the address history table from the whole feed by merge."""
     name, location = _new_table(spark, "address_history")
-    transactions = activity.distinct_transactions(feed(spark, folder))
-    create_table(spark, name, activity.address_history(transactions).schema, location)
-    activity.refresh_address_history(spark, name, transactions, transactions.select("dol_vehicle_id"))
+    transactions = stored_transactions(spark, folder)
+    create_table(spark, name, activity.address_history(transactions, deduplicated=True).schema, location)
+    activity.refresh_address_history(spark, name, transactions)
     return spark.table(name)
 
 

@@ -33,31 +33,41 @@ def neighbor(
     direction: str = "previous",
     name: str = "neighbor",
     heavy_rows: int = HEAVY_ROWS,
+    heavy: list | None = None,
 ) -> DataFrame:
     """``df`` plus a struct column ``name`` holding ``cols`` of the row
     just before (``direction='previous'``) or after (``'next'``) in
     ``order`` among rows of the same ``keys``; NULL when there is none.
 
     ``order`` should make rows of one key unique (add a tie-breaking id),
-    or the neighbour among equal rows is arbitrary.
+    or the neighbour among equal rows is arbitrary.  ``heavy`` passes the
+    result of :func:`heavy_keys` when the caller already has it (for a
+    subset of the same rows, say), saving the counting pass.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > heavy_rows).select(*keys).collect()
+    if heavy is None:
+        heavy = heavy_keys(df, keys, heavy_rows)
     if not heavy:
         return _by_window(df, keys, order_cols, cols, direction, name)
     spark = df.sparkSession
-    heavy_keys = spark.createDataFrame(heavy, df.select(*keys).schema)
-    light = df.join(F.broadcast(heavy_keys), keys, "left_anti")
-    hot = df.join(F.broadcast(heavy_keys), keys, "left_semi")
+    heavy_df = spark.createDataFrame(heavy, df.select(*keys).schema)
+    light = df.join(F.broadcast(heavy_df), keys, "left_anti")
+    hot = df.join(F.broadcast(heavy_df), keys, "left_semi")
     return _by_window(light, keys, order_cols, cols, direction, name).unionByName(
         _by_range(hot, keys, order_cols, cols, direction, name)
     )
 
 
+def heavy_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> list:
+    """Key tuples with more than ``heavy_rows`` rows.  There are at most
+    ``rows / heavy_rows`` of them, so the list is small by construction."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > heavy_rows).select(*keys).collect()
+
+
 def _by_window(df, keys, order_cols, cols, direction, name):
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     packed = F.struct(*[F.col(c) for c in cols])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evtally.operators.quantiles import lower_median
-from evtally.operators.sequence import neighbor
+from evtally.operators.sequence import heavy_keys, neighbor
 from evtally.functions.text import trim_space
 from evtally.schema import ACTIVITY_COLUMNS, DEREGISTER, NEW, TRANSFER
 
@@ -40,9 +40,15 @@ def distinct_transactions(feed: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_row.{c}").alias(c) for c in ACTIVITY_COLUMNS])
 
 
-def odometer_rollbacks(feed: DataFrame) -> DataFrame:
+def _once(feed: DataFrame, deduplicated: bool) -> DataFrame:
+    """The feed with one row per transaction; ``deduplicated`` says the
+    caller already passes such a table (e.g. the stored ingest table)."""
+    return feed if deduplicated else distinct_transactions(feed)
+
+
+def odometer_rollbacks(feed: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Transactions whose odometer is below the vehicle's previous reading."""
-    readings = distinct_transactions(feed).where(F.col("odometer").isNotNull())
+    readings = _once(feed, deduplicated).where(F.col("odometer").isNotNull())
     with_prev = neighbor(
         readings, ["dol_vehicle_id"], EVENT_ORDER, ["activity_id", "odometer"], "previous", "prev"
     )
@@ -68,10 +74,10 @@ ODOMETER_ROLLBACKS_SQL = _over_feed(
 )
 
 
-def ownership_durations(feed: DataFrame) -> DataFrame:
+def ownership_durations(feed: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Days between consecutive ownership starts (new registration or
     transfer) of each vehicle."""
-    owners = distinct_transactions(feed).where(F.col("transaction_type").isin(NEW, TRANSFER))
+    owners = _once(feed, deduplicated).where(F.col("transaction_type").isin(NEW, TRANSFER))
     with_next = neighbor(
         owners, ["dol_vehicle_id"], EVENT_ORDER, ["activity_id", "transaction_ts"], "next", "nxt"
     )
@@ -148,12 +154,12 @@ MONTHLY_REGISTRATIONS_CUMULATIVE_SQL = _over_feed(
 )
 
 
-def current_state(feed: DataFrame) -> DataFrame:
+def current_state(feed: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Each vehicle's last transaction (greatest event time, then id) and
     its transaction count; vehicles whose last transaction deregistered them
     are left out.  ``max_by`` is a partial aggregate, so no vehicle's rows
     are ever gathered in one place."""
-    rows = distinct_transactions(feed)
+    rows = _once(feed, deduplicated)
     keep = ["activity_id", "transaction_type", "transaction_ts", *ADDRESS, "location"]
     last = rows.groupBy("dol_vehicle_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_last"),
@@ -171,20 +177,23 @@ CURRENT_STATE_SQL = _over_feed(
 )
 
 
-def address_history(feed: DataFrame) -> DataFrame:
+def address_history(feed: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per address version of each vehicle: a version starts at the
     first transaction and wherever the address (postal code, city, county,
     state; NULL equal to NULL) differs from the previous transaction's.
     ``valid_to`` is the next version's start; the last version is current
     unless the vehicle's last transaction deregistered it."""
-    rows = distinct_transactions(feed)
-    with_prev = neighbor(rows, ["dol_vehicle_id"], EVENT_ORDER, ADDRESS, "previous", "prev")
+    rows = _once(feed, deduplicated)
+    # Version starts are a subset of the rows: one count finds the heavy
+    # vehicles for both neighbour steps.
+    heavy = heavy_keys(rows, ["dol_vehicle_id"])
+    with_prev = neighbor(rows, ["dol_vehicle_id"], EVENT_ORDER, ADDRESS, "previous", "prev", heavy=heavy)
     changed = F.col("prev").isNull()
     for c in ADDRESS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev.{c}"))
     starts = with_prev.where(changed).select("dol_vehicle_id", "activity_id", "transaction_ts", *ADDRESS)
     with_next = neighbor(
-        starts, ["dol_vehicle_id"], EVENT_ORDER, ["transaction_ts"], "next", "nxt"
+        starts, ["dol_vehicle_id"], EVENT_ORDER, ["transaction_ts"], "next", "nxt", heavy=heavy
     )
     last_type = rows.groupBy("dol_vehicle_id").agg(
         F.max_by("transaction_type", F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_last_type")
@@ -251,23 +260,31 @@ TRANSFER_PRICE_BY_MAKE_SQL = _typed_and_feed(
 )
 
 
-def refresh_current_state(spark, table: str, transactions: DataFrame, touched: DataFrame) -> None:
+def _relevant(transactions: DataFrame, touched: DataFrame | None):
+    """The touched vehicle ids and their transactions (all when ``touched``
+    is None)."""
+    if touched is None:
+        return transactions.select("dol_vehicle_id").distinct(), transactions
+    ids = touched.select("dol_vehicle_id").distinct()
+    return ids, transactions.join(ids, "dol_vehicle_id", "left_semi")
+
+
+def refresh_current_state(spark, table: str, transactions: DataFrame, touched: DataFrame | None = None) -> None:
     """Upsert the stored current-state ``table`` for the vehicles in
-    ``touched``: their rows are recomputed from ``transactions`` (all
-    distinct transactions of those vehicles) and replace the stored ones;
-    vehicles now deregistered are deleted.  One atomic switch."""
+    ``touched`` (all vehicles when None): their rows are recomputed from
+    ``transactions`` (the distinct transactions) and replace the stored
+    ones; vehicles now deregistered are deleted.  One atomic switch."""
     from evtally.sources.tables import merge_by_key
 
-    ids = touched.select("dol_vehicle_id").distinct()
-    relevant = transactions.join(ids, "dol_vehicle_id", "left_semi")
-    merge_by_key(spark, table, current_state(relevant), ids, ["dol_vehicle_id"])
+    ids, relevant = _relevant(transactions, touched)
+    merge_by_key(spark, table, current_state(relevant, deduplicated=True), ids, ["dol_vehicle_id"])
 
 
-def refresh_address_history(spark, table: str, transactions: DataFrame, touched: DataFrame) -> None:
-    """Merge recomputed address versions of the vehicles in ``touched`` into
-    the stored history ``table`` (replacing their earlier versions)."""
+def refresh_address_history(spark, table: str, transactions: DataFrame, touched: DataFrame | None = None) -> None:
+    """Merge recomputed address versions of the vehicles in ``touched``
+    (all when None) into the stored history ``table``, replacing their
+    earlier versions."""
     from evtally.sources.tables import merge_by_key
 
-    ids = touched.select("dol_vehicle_id").distinct()
-    relevant = transactions.join(ids, "dol_vehicle_id", "left_semi")
-    merge_by_key(spark, table, address_history(relevant), ids, ["dol_vehicle_id"])
+    ids, relevant = _relevant(transactions, touched)
+    merge_by_key(spark, table, address_history(relevant, deduplicated=True), ids, ["dol_vehicle_id"])
