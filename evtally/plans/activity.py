@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from evtally.functions.casts import utc_date
 from evtally.operators.quantiles import lower_median
 from evtally.operators.sequence import heavy_keys, neighbor
 from evtally.functions.text import trim_space
@@ -133,7 +134,7 @@ def monthly_registrations_cumulative(feed: DataFrame) -> DataFrame:
     the running net total per county.  The running sum is a window over the
     monthly counts, a few dozen rows per county."""
     rows = distinct_transactions(feed).where(F.col("transaction_type").isin(NEW, DEREGISTER))
-    month = F.trunc(F.to_date(F.col("transaction_ts")), "month")
+    month = F.trunc(utc_date(F.col("transaction_ts")), "month")
     monthly = rows.groupBy("county", month.alias("month")).agg(
         F.count(F.when(F.col("transaction_type") == NEW, 1)).alias("new"),
         F.count(F.when(F.col("transaction_type") == DEREGISTER, 1)).alias("deregistered"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from evtally.functions.casts import utc_date
 from evtally.operators.conform import to_typed
 from evtally.schema import ACTIVITY_SCHEMA, RAW_SCHEMA, SOURCE_HEADER
 from evtally.sources.tables import merge_by_key
@@ -198,7 +199,7 @@ def daily_activity_counts(
         F.unix_micros("received_ts") - F.unix_micros("transaction_ts") <= F.lit(delay_us)
     )
     rows = on_time.select(
-        "activity_id", "dol_vehicle_id", "transaction_type", F.to_date("transaction_ts").alias("day")
+        "activity_id", "dol_vehicle_id", "transaction_type", utc_date(F.col("transaction_ts")).alias("day")
     )
 
     def recount(batch: DataFrame, batch_id: int) -> None:
