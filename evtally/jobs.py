@@ -159,6 +159,14 @@ def postal_code_city_conflicts(spark, folder):
     return breakdowns.postal_code_city_conflicts(typed_registrations(spark, folder))
 
 
+def utility_service_areas(spark, folder):
+    return breakdowns.utility_service_areas(typed_registrations(spark, folder))
+
+
+def net_registrations_by_postal_code_quarter(spark, folder):
+    return activity.net_registrations_by_postal_code_quarter(feed(spark, folder))
+
+
 def vin_prefix_make_conflicts(spark, folder):
     return breakdowns.vin_prefix_make_conflicts(typed_registrations(spark, folder))
 

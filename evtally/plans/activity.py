@@ -289,3 +289,25 @@ def refresh_address_history(spark, table: str, transactions: DataFrame, touched:
 
     ids, relevant = _relevant(transactions, touched)
     merge_by_key(spark, table, address_history(relevant, deduplicated=True), ids, ["dol_vehicle_id"])
+
+
+def net_registrations_by_postal_code_quarter(feed: DataFrame) -> DataFrame:
+    """New registrations, deregistrations and their difference per postal
+    code and UTC quarter (first day of the quarter), from the feed with
+    redeliveries counted once: where the fleet grows or shrinks."""
+    rows = distinct_transactions(feed).where(F.col("transaction_type").isin(NEW, DEREGISTER))
+    quarter = F.trunc(utc_date(F.col("transaction_ts")), "quarter")
+    counts = rows.groupBy("postal_code", quarter.alias("quarter")).agg(
+        F.count(F.when(F.col("transaction_type") == NEW, 1)).alias("new"),
+        F.count(F.when(F.col("transaction_type") == DEREGISTER, 1)).alias("deregistered"),
+    )
+    return counts.withColumn("net", F.col("new") - F.col("deregistered"))
+
+
+NET_REGISTRATIONS_BY_POSTAL_CODE_QUARTER_SQL = _over_feed(
+    "SELECT postal_code, CAST(date_trunc('quarter', CAST(transaction_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS quarter, "
+    "COUNT(*) FILTER (WHERE transaction_type = 'NEW') AS new, "
+    "COUNT(*) FILTER (WHERE transaction_type = 'DEREGISTER') AS deregistered, "
+    "COUNT(*) FILTER (WHERE transaction_type = 'NEW') - COUNT(*) FILTER (WHERE transaction_type = 'DEREGISTER') AS net "
+    "FROM feed WHERE transaction_type IN ('NEW', 'DEREGISTER') GROUP BY ALL"
+)

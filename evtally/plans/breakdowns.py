@@ -280,3 +280,26 @@ VIN_PREFIX_MAKE_CONFLICTS_SQL = over_typed(
     "SELECT substring(vin_prefix, 1, 3) AS wmi, trim(make) AS make_key FROM typed "
     "WHERE make IS NOT NULL) GROUP BY wmi HAVING COUNT(DISTINCT make_key) >= 2"
 )
+
+
+def utility_service_areas(typed: DataFrame) -> DataFrame:
+    """Cars per electric utility and county: where each utility serves.
+    Lists of utilities split as in :func:`utility_vehicle_counts`; rows are
+    first counted per (list text, county), so only those counts explode."""
+    per_list = (
+        typed.where(F.col("electric_utility").isNotNull())
+        .groupBy("electric_utility", "county")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    exploded = per_list.select(
+        "county", "n", F.explode(split_list(F.col("electric_utility"), UTILITY_SEPARATOR)).alias("utility")
+    )
+    return exploded.groupBy("utility", "county").agg(F.sum("n").cast("bigint").alias("cars"))
+
+
+UTILITY_SERVICE_AREAS_SQL = over_typed(
+    "SELECT utility, county, COUNT(*) AS cars FROM ("
+    "  SELECT county, unnest(list_distinct(list_filter(list_transform(string_split(electric_utility, '||'), "
+    "    lambda p: trim(p)), lambda p: p <> ''))) AS utility"
+    "  FROM typed WHERE electric_utility IS NOT NULL) GROUP BY utility, county"
+)
