@@ -52,13 +52,6 @@ def fail_unless_converted(text: Column, value: Column, name: str, what: str) ->
     return F.when(bad, F.raise_error(message)).otherwise(value)
 
 
-def integer_or_fail(col: Column, target: T.DataType | str, name: str) -> Column:
-    """Like :func:`integer_value`, but a non-empty invalid value raises an
-    error that names the column and the value, failing the whole job."""
-    type_name = target if isinstance(target, str) else target.simpleString()
-    return fail_unless_converted(col, integer_value(col, target), name, f"a {type_name} integer")
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session's time
     zone (days since the epoch, from epoch seconds)."""

@@ -19,7 +19,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from evtally.functions.casts import empty_to_null
-from evtally.schema import POINT_TYPE
 
 LENIENT_POINT = r"POINT \(([-.0-9]+) ([-.0-9]+)\)"
 # The same grammar, capturing both numbers together.
@@ -83,8 +82,8 @@ def strict_numbers(text: Column) -> tuple[Column, Column]:
 
 def parse_point(text: Column, grammar: str = "lenient", swap_axes: bool = False) -> Column:
     """Point from location text.  ``swap_axes`` stores the second number as
-    ``x``.  The strict grammar yields NULL for unaccepted text here; use
-    :func:`parse_point_or_fail` to reject it."""
+    ``x``.  The strict grammar yields NULL for unaccepted text here; loads
+    reject it (see ``evtally.operators.conform.to_typed``)."""
     if grammar == "lenient":
         a, b = lenient_coordinates(text)
     elif grammar == "strict":
@@ -94,20 +93,6 @@ def parse_point(text: Column, grammar: str = "lenient", swap_axes: bool = False)
     return make_point(b, a) if swap_axes else make_point(a, b)
 
 
-def parse_point_or_fail(text: Column, swap_axes: bool, row_label: Column) -> Column:
-    """Strict point; non-empty text the grammar rejects raises an error that
-    names the row and the value."""
-    point = parse_point(text, "strict", swap_axes)
-    message = F.concat(
-        F.lit("vehicle_location: malformed point '"),
-        text,
-        F.lit("' in row "),
-        F.coalesce(row_label.cast("string"), F.lit("?")),
-    )
-    accepted = F.coalesce(strict_ok(text), F.lit(True))
-    return F.when(accepted, point).otherwise(F.raise_error(message).cast(POINT_TYPE))
-
-
 def haversine_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Great-circle distance in km between two points given in degrees."""
     phi1, phi2 = F.radians(lat1), F.radians(lat2)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evtally.schema import LOCATION_COLUMN, RAW_COLUMNS, RAW_SCHEMA, SOURCE_HEADER
+from evtally.schema import LOCATION_COLUMN, RAW_COLUMNS, SOURCE_HEADER
 
 CSV_OPTIONS = {
     "header": "true",
@@ -124,5 +124,3 @@ def write_raw_csv(raw: DataFrame, path: str, source_header: bool = True) -> None
         .csv(path)
     )
 
-
-RAW_STREAM_SCHEMA = RAW_SCHEMA

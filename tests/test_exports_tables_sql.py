@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evtally import jobs
-from evtally.plans import loading, snapshots
+from evtally.plans import snapshots
 from evtally.plans.job import YEAR_COUNTS_SCHEMA, export_year_counts, refresh_year_counts
 from evtally.plans.sql import run_sql
 from evtally.schema import RAW_SCHEMA, TYPED_SCHEMA
