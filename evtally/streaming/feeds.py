@@ -13,6 +13,7 @@ a processing-time trigger instead.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,14 +65,26 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _with_state_store(spark: SparkSession):
-    """Use the RocksDB state store (state on local disk, checkpointed to
-    shared storage) unless the session already chose a provider."""
+@contextmanager
+def _state_store(spark: SparkSession):
+    """Start queries with the RocksDB state store (state on local disk,
+    snapshots in the checkpoint on shared storage) unless the session
+    already chose a provider.  The choice is recorded in each query's
+    checkpoint, so the session setting is restored once the query started."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    if current in (None, default):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+    if current not in (None, default):
+        yield
+        return
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, current)
 
 
 def ingest_activity(
@@ -90,16 +103,16 @@ def ingest_activity(
     makes each micro-batch's output appear exactly once.  Returns the sink
     table as readers see it.
     """
-    _with_state_store(spark)
     stream = read_file_stream(spark, source, ACTIVITY_SCHEMA, "parquet", glob, max_files_per_trigger)
     deduped = stream.dropDuplicates(["activity_id"])
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink)
-    )
+    with _state_store(spark):
+        query = (
+            deduped.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(sink)
+        )
     run_until_caught_up(query)
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(sink)
 
@@ -149,7 +162,6 @@ def running_city_counts(
     the cities it changed (update mode) and merges them into ``table`` by
     city, so replaying a batch after a failure writes the same values.
     """
-    _with_state_store(spark)
     raw = raw_registration_stream(
         spark, source, fmt, glob=glob, max_files_per_trigger=max_files_per_trigger
     )
@@ -158,13 +170,14 @@ def running_city_counts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(batch.sparkSession, table, batch, batch, ["city"])
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_store(spark):
+        query = (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(merge)
+            .trigger(availableNow=True)
+            .start()
+        )
     run_until_caught_up(query)
     # The micro-batches moved the table to new versions from the stream's
     # own session; drop this session's cached view of it.
