@@ -72,10 +72,10 @@ def test_load_paths_agree_on_clean_input(spark, scratch_dir):
     assert rows_of_spark(swapped) == rows_of_spark(text)
 
 
-def test_original_two_row_load(spark, scratch_dir):
-    # The original loader's own test: two rows, locations written as
-    # POINT(lat lon) without a space, a district written 14.0 next to an
-    # empty one; the text path loads both and the city filter finds one.
+def test_two_row_export_with_unspaced_points(spark, scratch_dir):
+    # Two made-up rows with locations written as POINT(lat lon) without a
+    # space and a district written 14.0 next to an empty one: the text path
+    # loads both and the city filter finds one.
     rows = [
         raw_row(legislative_district="14.0", vehicle_location="POINT(46.58514 -120.56916)"),
         raw_row(
