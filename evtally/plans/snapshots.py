@@ -92,9 +92,13 @@ def merge_by_id(stored: DataFrame, updates: DataFrame) -> DataFrame:
     keep their distinct stored rows; rows with a NULL id stay from both.
     Applying the same updates again gives the same table."""
     a, b = distinct_rows(stored), distinct_rows(updates)
-    b_ids = b.where(F.col(ID).isNotNull()).select(ID).distinct()
-    kept = a.join(b_ids, ID, "left_anti")
-    return kept.unionByName(b).distinct()
+    has_id = F.col(ID).isNotNull()
+    b_ids = b.where(has_id).select(ID).distinct()
+    kept = a.where(has_id).join(b_ids, ID, "left_anti")
+    # Only rows without an id can occur on both sides; only they need a
+    # second deduplication, not the whole table.
+    no_id = a.where(~has_id).unionByName(b.where(~has_id)).distinct()
+    return kept.unionByName(b.where(has_id)).unionByName(no_id)
 
 
 UPSERT_SNAPSHOT_SQL = f"""
