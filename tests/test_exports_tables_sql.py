@@ -110,3 +110,11 @@ def test_vehicle_report_reports(spark, sf0001):
     total = jobs.typed_registrations(spark, sf0001).count()
     sums = {r["report"]: r["s"] for r in df.groupBy("report").agg(F.sum("count").alias("s")).collect()}
     assert sums["cars_per_city"] == sums["cars_per_model_year"] == total
+
+
+def test_upsert_keeps_rows_without_id_from_both_sides_once(spark):
+    stored = _typed(spark, [raw_row(dol_vehicle_id=""), raw_row(dol_vehicle_id="", city="A"), raw_row(dol_vehicle_id="7")])
+    updates = _typed(spark, [raw_row(dol_vehicle_id=""), raw_row(dol_vehicle_id="", city="B")])
+    merged = snapshots.merge_by_id(stored, updates)
+    got = sorted(((r["dol_vehicle_id"], r["city"]) for r in merged.collect()), key=repr)
+    assert got == sorted([(None, "Yakima"), (None, "A"), (None, "B"), (7, "Yakima")], key=repr)
