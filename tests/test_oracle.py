@@ -65,6 +65,7 @@ CASES = {
     "stream_city_counts": (jobs.streaming_city_counts, reports.CARS_PER_CITY_SQL),
     "stream_ingest": (jobs.activity_stream_ingest, feeds.INGESTED_ACTIVITY_SQL),
     "stream_daily_counts": (jobs.activity_daily_counts, feeds.DAILY_ACTIVITY_COUNTS_SQL),
+    "adhoc_example": (jobs.adhoc_sql, reports.CARS_PER_POSTAL_VEHICLE_SQL),
     "utility_areas": (jobs.utility_service_areas, breakdowns.UTILITY_SERVICE_AREAS_SQL),
     "net_by_quarter": (jobs.net_registrations_by_postal_code_quarter, activity.NET_REGISTRATIONS_BY_POSTAL_CODE_QUARTER_SQL),
 }
