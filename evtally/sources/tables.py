@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evtally.schema import ddl
+from evtally.sources.storage import read_text_file, write_text_file
 
 
 def create_table(
@@ -31,8 +32,11 @@ def create_table(
     """Create table ``name`` at ``location`` unless it exists.
 
     An existing table keeps its rows; files already at ``location`` become
-    the table's rows.
+    the table's rows.  If the table's contents were replaced before (see
+    :func:`replace_contents`), the newest version recorded at ``location``
+    is used, so a new session finds it without a shared metastore.
     """
+    location = current_version(spark, location)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{parts} "
@@ -108,12 +112,24 @@ def replace_contents(df: DataFrame, name: str) -> str:
         writer = writer.partitionBy(*partitions)
     writer.parquet(new_location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
+    write_text_file(spark, f"{base}/{POINTER_FILE}", new_location)
     if partitions:
         spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     return new_location
 
 
+# File in a table's base folder naming its newest version folder.  Parquet
+# readers skip names starting with an underscore.
+POINTER_FILE = "_current_version"
+
+
+def current_version(spark: SparkSession, location: str) -> str:
+    """The newest version folder of the table based at ``location``."""
+    base = location.rstrip("/").split(".v-", 1)[0]
+    return read_text_file(spark, f"{base}/{POINTER_FILE}") or location
+
+
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 

@@ -118,3 +118,14 @@ def test_upsert_keeps_rows_without_id_from_both_sides_once(spark):
     merged = snapshots.merge_by_id(stored, updates)
     got = sorted(((r["dol_vehicle_id"], r["city"]) for r in merged.collect()), key=repr)
     assert got == sorted([(None, "Yakima"), (None, "A"), (None, "B"), (7, "Yakima")], key=repr)
+
+
+def test_new_session_finds_the_newest_version(spark, scratch_dir):
+    location = os.path.join(scratch_dir, "versioned")
+    create_table(spark, "versioned_t", TYPED_SCHEMA, location)
+    _typed(spark, [raw_row(dol_vehicle_id="1")]).write.insertInto("versioned_t")
+    replace_contents(_typed(spark, [raw_row(dol_vehicle_id="2"), raw_row(dol_vehicle_id="3")]), "versioned_t")
+    # A session without the catalog entry (dropping an external table keeps its files).
+    spark.sql("DROP TABLE versioned_t")
+    create_table(spark, "versioned_t", TYPED_SCHEMA, location)
+    assert sorted(r["dol_vehicle_id"] for r in spark.table("versioned_t").collect()) == [2, 3]
