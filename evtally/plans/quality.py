@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from evtally.functions.casts import empty_to_null, integer_value, is_invalid_integer
 from evtally.functions.points import lenient_numbers
 from evtally.operators.conform import to_typed
+from evtally.plans.typed_sql import lenient_coordinate_sql
 from evtally.schema import INTEGER_COLUMNS, LOCATION_COLUMN, RAW_COLUMNS, field_type
 
 YEAR_RANGE = (1990, 2030)
@@ -114,8 +115,8 @@ def _invalid_integer_sql(c: str) -> str:
     )
 
 
-_LENIENT_X_SQL = r"TRY_CAST(regexp_extract(vehicle_location, 'POINT \(([-.0-9]+) ([-.0-9]+)\)', 1) AS DOUBLE)"
-_LENIENT_Y_SQL = r"TRY_CAST(regexp_extract(vehicle_location, 'POINT \(([-.0-9]+) ([-.0-9]+)\)', 2) AS DOUBLE)"
+_LENIENT_X_SQL = lenient_coordinate_sql(1)
+_LENIENT_Y_SQL = lenient_coordinate_sql(2)
 _BAD_LOCATION_SQL = (
     f"(nullif(vehicle_location, '') IS NOT NULL AND ({_LENIENT_X_SQL} IS NULL OR {_LENIENT_Y_SQL} IS NULL))"
 )

@@ -21,7 +21,7 @@ from evtally.operators.ranking import (
     top_k,
     top_per_group,
 )
-from evtally.plans.typed_sql import over_typed
+from evtally.plans.typed_sql import lenient_coordinate_sql, over_typed
 from evtally.schema import TYPED_COLUMNS
 
 VEHICLE = ["make", "model"]
@@ -174,12 +174,10 @@ def location_parses(raw: DataFrame) -> DataFrame:
 
 
 _STRICT_SQL_BODY = r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s+([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$'"
-_LENIENT_SQL = r"'POINT \(([-.0-9]+) ([-.0-9]+)\)'"
 
 
 def _lenient_sql(i: int) -> str:
-    a = f"TRY_CAST(regexp_extract(vehicle_location, {_LENIENT_SQL}, 1) AS DOUBLE)"
-    b = f"TRY_CAST(regexp_extract(vehicle_location, {_LENIENT_SQL}, 2) AS DOUBLE)"
+    a, b = lenient_coordinate_sql(1), lenient_coordinate_sql(2)
     return f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN {a if i == 1 else b} END"
 
 

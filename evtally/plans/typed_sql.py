@@ -7,21 +7,24 @@ rules in SQL: empty text is NULL, integer text may carry a zero fraction,
 and the location is the first lenient ``POINT (a b)`` with x = a, y = b.
 """
 
-_LENIENT = r"'POINT \(([-.0-9]+) ([-.0-9]+)\)'"
+# The lenient point grammar as a DuckDB pattern literal.
+LENIENT_POINT_SQL = r"'POINT \(([-.0-9]+) ([-.0-9]+)\)'"
 
 
 def _int(col: str, sql_type: str) -> str:
     return f"CAST(CAST(nullif({col}, '') AS DECIMAL(38, 6)) AS {sql_type}) AS {col}"
 
 
-def _coord(i: int) -> str:
-    return f"TRY_CAST(regexp_extract(vehicle_location, {_LENIENT}, {i}) AS DOUBLE)"
+def lenient_coordinate_sql(i: int) -> str:
+    """The i-th number (1 or 2) of the lenient point, NULL when invalid."""
+    return f"TRY_CAST(regexp_extract(vehicle_location, {LENIENT_POINT_SQL}, {i}) AS DOUBLE)"
+
 
 
 def typed_sql(table: str = "registrations", swap_axes: bool = False) -> str:
     """The 17 typed columns of a raw table, as the bulk load (or, with
     ``swap_axes``, the staged load) types them."""
-    first, second = (_coord(2), _coord(1)) if swap_axes else (_coord(1), _coord(2))
+    first, second = (lenient_coordinate_sql(2), lenient_coordinate_sql(1)) if swap_axes else (lenient_coordinate_sql(1), lenient_coordinate_sql(2))
     return f"""
 SELECT
   nullif(vin_prefix, '') AS vin_prefix,
@@ -38,7 +41,7 @@ SELECT
   {_int("base_msrp", "BIGINT")},
   {_int("legislative_district", "SMALLINT")},
   {_int("dol_vehicle_id", "BIGINT")},
-  CASE WHEN {_coord(1)} IS NOT NULL AND {_coord(2)} IS NOT NULL
+  CASE WHEN {lenient_coordinate_sql(1)} IS NOT NULL AND {lenient_coordinate_sql(2)} IS NOT NULL
        THEN struct_pack(x := {first}, y := {second}) END AS vehicle_location,
   nullif(electric_utility, '') AS electric_utility,
   {_int("census_tract_2020", "BIGINT")}
