@@ -335,9 +335,13 @@ def column_quality_profile(spark, folder):
     return quality.column_profile(raw_registrations(spark, folder))
 
 
+def _id_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def dedupe_registrations(spark, folder):
     name, location = _new_table(spark, "registrations")
-    loading.load_bulk(spark, registrations_path(folder), name, location, "parquet")
+    loading.load_bulk(spark, registrations_path(folder), name, location, "parquet", _id_buckets(spark))
     replace_contents(breakdowns.distinct_rows(spark.table(name)), name)
     return spark.table(name)
 
@@ -348,7 +352,7 @@ def snapshot_diff(spark, folder):
 
 def upsert_snapshot_updates(spark, folder):
     name, location = _new_table(spark, "registrations")
-    loading.load_bulk(spark, registrations_path(folder), name, location, "parquet")
+    loading.load_bulk(spark, registrations_path(folder), name, location, "parquet", _id_buckets(spark))
     replace_contents(snapshots.merge_by_id(spark.table(name), typed_updates(spark, folder)), name)
     return spark.table(name)
 

@@ -32,10 +32,14 @@ from evtally.sources.storage import fresh_folder, remove_own_folder
 from evtally.sources.tables import append, create_table, describe_table
 
 
-def create_typed_table(spark: SparkSession, table: str, location: str) -> DataFrame:
+def create_typed_table(
+    spark: SparkSession, table: str, location: str, id_buckets: int | None = None
+) -> DataFrame:
     """Create the typed registration table unless it exists; return its
-    column names and types."""
-    create_table(spark, table, TYPED_SCHEMA, location)
+    column names and types.  ``id_buckets`` buckets it by vehicle id, which
+    lets merges by id and deduplication skip shuffling the stored rows."""
+    buckets = ("dol_vehicle_id", id_buckets) if id_buckets else None
+    create_table(spark, table, TYPED_SCHEMA, location, buckets=buckets)
     return describe_table(spark, table)
 
 
@@ -50,9 +54,11 @@ def load_bulk(
     table: str,
     location: str,
     fmt: str | None = None,
+    id_buckets: int | None = None,
 ) -> DataFrame:
-    """The bulk load path; returns the stored table."""
-    create_table(spark, table, TYPED_SCHEMA, location)
+    """The bulk load path; returns the stored table.  ``id_buckets`` is used
+    when the table is created (see :func:`create_typed_table`)."""
+    create_typed_table(spark, table, location, id_buckets)
     append(to_typed(read_raw(spark, source, fmt), "lenient", check="row"), table)
     return spark.table(table)
 

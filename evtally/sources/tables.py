@@ -28,9 +28,14 @@ def create_table(
     schema: T.StructType,
     location: str,
     partition_by: list[str] | None = None,
+    buckets: tuple[str, int] | None = None,
 ) -> None:
     """Create table ``name`` at ``location`` unless it exists.
 
+    ``buckets`` = (column, count) stores rows hash-bucketed by that column,
+    so later joins and groupings on it (merges by vehicle id, row
+    deduplication) read the table without shuffling it.
+
     An existing table keeps its rows; files already at ``location`` become
     the table's rows.  If the table's contents were replaced before (see
     :func:`replace_contents`), the newest version recorded at ``location``
@@ -38,6 +43,8 @@ def create_table(
     """
     location = current_version(spark, location)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if buckets:
+        parts += f" CLUSTERED BY ({buckets[0]}) INTO {int(buckets[1])} BUCKETS"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{parts} "
         f"LOCATION '{location}'"
@@ -107,10 +114,20 @@ def replace_contents(df: DataFrame, name: str) -> str:
     new_location = f"{base}.v-{uuid.uuid4().hex[:12]}"
     columns = table_schema(spark, name).fieldNames()
     partitions = _partition_columns(spark, name)
+    bucket_spec = _bucket_spec(spark, name)
     writer = df.select(*columns).write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
-    writer.parquet(new_location)
+    if bucket_spec:
+        # Bucketed files are only written through a catalog table: write one
+        # at the new location, then drop its entry (the files stay).
+        staging = f"{name}_v{uuid.uuid4().hex[:12]}"
+        writer.format("parquet").option("path", new_location).bucketBy(
+            bucket_spec[1], *bucket_spec[0]
+        ).saveAsTable(staging)
+        spark.sql(f"DROP TABLE {staging}")
+    else:
+        writer.parquet(new_location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
     write_text_file(spark, f"{base}/{POINTER_FILE}", new_location)
     if partitions:
@@ -130,6 +147,19 @@ def current_version(spark: SparkSession, location: str) -> str:
     return read_text_file(spark, f"{base}/{POINTER_FILE}") or location
 
 
+def _bucket_spec(spark: SparkSession, name: str) -> tuple[list[str], int] | None:
+    """(bucket columns, bucket count) of a bucketed table, else None."""
+    info = {
+        r["col_name"]: r["data_type"]
+        for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        if r["col_name"] in ("Num Buckets", "Bucket Columns")
+    }
+    if "Num Buckets" not in info:
+        return None
+    cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+    return cols, int(info["Num Buckets"])
+
+
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 

@@ -129,3 +129,17 @@ def test_new_session_finds_the_newest_version(spark, scratch_dir):
     spark.sql("DROP TABLE versioned_t")
     create_table(spark, "versioned_t", TYPED_SCHEMA, location)
     assert sorted(r["dol_vehicle_id"] for r in spark.table("versioned_t").collect()) == [2, 3]
+
+
+def test_bucketed_table_stays_bucketed_after_replacement(spark, scratch_dir):
+    from evtally.plans import loading
+    from evtally.plans.breakdowns import distinct_rows
+
+    rows = [raw_row(dol_vehicle_id=str(i % 7)) for i in range(40)]
+    loading.create_typed_table(spark, "bucketed_t", os.path.join(scratch_dir, "b"), id_buckets=4)
+    _typed(spark, rows).write.insertInto("bucketed_t")
+    replace_contents(distinct_rows(spark.table("bucketed_t")), "bucketed_t")
+    table = spark.table("bucketed_t")
+    assert sorted(r["dol_vehicle_id"] for r in table.collect()) == list(range(7))
+    plan = distinct_rows(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
