@@ -99,3 +99,16 @@ def test_daily_counts_ignore_late_rows(spark, sf001, scratch_dir):
         F.countDistinct("activity_id"), F.countDistinct("dol_vehicle_id")
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_activity_ingest_with_bounded_state(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    feed = jobs.feed(spark, sf001)
+    src = os.path.join(scratch_dir, "in")
+    _split(feed, src, 3, "feed")
+    out = feeds.ingest_activity(
+        spark, src, os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "cp"),
+        max_files_per_trigger=1, dedupe_horizon=dt.timedelta(days=3650),
+    )
+    assert out.count() == out.select("activity_id").distinct().count() == feed.select("activity_id").distinct().count()
