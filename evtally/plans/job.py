@@ -71,13 +71,15 @@ def refresh_year_counts(spark: SparkSession, export_path: str, new_rows: DataFra
     return read_export(spark, export_path, YEAR_COUNTS_SCHEMA)
 
 
-def _long(df: DataFrame, report: str) -> DataFrame:
+def _long(df: DataFrame, report: str, count_col: str) -> DataFrame:
+    """One report in the long layout: its name, its key columns where the
+    layout has them (NULL elsewhere) and its count."""
     cols = []
     for c in REPORT_COLUMNS:
         if c == "report":
             cols.append(F.lit(report).alias("report"))
         elif c == "count":
-            cols.append(F.col([x for x in df.columns if x.endswith("count")][0]).cast("bigint").alias("count"))
+            cols.append(F.col(count_col).cast("bigint").alias("count"))
         elif c in df.columns:
             cols.append(F.col(c))
         else:
@@ -98,10 +100,10 @@ def run_vehicle_report(
     typed = load_bulk(spark, source, table, location, fmt)
     export_year_counts(spark, typed, export_path)
     parts = [
-        _long(reports.cars_per_city(typed), "cars_per_city"),
-        _long(reports.top_vehicles(typed, 3), "top_vehicles"),
-        _long(reports.top_vehicle_per_postal_code(typed), "top_vehicle_per_postal_code"),
-        _long(reports.cars_per_model_year(typed), "cars_per_model_year"),
+        _long(reports.cars_per_city(typed), "cars_per_city", "electric_car_count"),
+        _long(reports.top_vehicles(typed, 3), "top_vehicles", "vehicle_count"),
+        _long(reports.top_vehicle_per_postal_code(typed), "top_vehicle_per_postal_code", "vehicle_count"),
+        _long(reports.cars_per_model_year(typed), "cars_per_model_year", "electric_car_count"),
     ]
     out = parts[0]
     for p in parts[1:]:
