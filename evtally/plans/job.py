@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evtally.operators.conform import to_typed
+from evtally.operators.ranking import count_by
 from evtally.plans import reports
 from evtally.plans.loading import load_bulk
 from evtally.plans.typed_sql import over_typed
@@ -100,7 +101,8 @@ def run_vehicle_report(
     typed = load_bulk(spark, source, table, location, fmt)
     export_year_counts(spark, typed, export_path)
     parts = [
-        _long(reports.cars_per_city(typed), "cars_per_city", "electric_car_count"),
+        # Unordered here: the long frame has no order, so no global sort.
+        _long(count_by(typed, ["city"], "electric_car_count"), "cars_per_city", "electric_car_count"),
         _long(reports.top_vehicles(typed, 3), "top_vehicles", "vehicle_count"),
         _long(reports.top_vehicle_per_postal_code(typed), "top_vehicle_per_postal_code", "vehicle_count"),
         _long(reports.cars_per_model_year(typed), "cars_per_model_year", "electric_car_count"),
