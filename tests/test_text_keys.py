@@ -15,7 +15,8 @@ def test_spelling_variants_share_one_key(spark):
     variants = [
         "Pointe d'Orme", "POINTE D’ORME", " pointe  d'orme ", "Pointe d’Orme\t",
     ]
-    accents = ["Crévecoeur", "Crévecoeur", "CRÉVECOEUR "]
+    # Composed, decomposed (e + combining acute) and upper case.
+    accents = ["Cr\u00e9vecoeur", "Cre\u0301vecoeur", "CR\u00c9VECOEUR "]
     df = spark.createDataFrame([(v,) for v in variants + accents + ["", "   ", None]], "city string")
     keys = [r[0] for r in df.select(city_key(F.col("city"))).collect()]
     assert set(keys[:4]) == {"pointe d'orme"}
