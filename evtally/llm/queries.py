@@ -11,9 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evtally.llm.language import fit_language_model, identify_language
+from evtally.llm.main_text import extract_main_text
 from evtally.llm.mixing import mix_sources
+from evtally.llm.packing import default_vocabulary, pack_documents
 from evtally.llm.quality import judge_quality
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
+from evtally.llm.url_rules import UrlRule, judge_url, site_rule, url_host, url_path
+
+#: Sites with a verdict of their own, then globs for sites that are nowhere wanted.
+SITE_RULES = [
+    *site_rule("org/", "allow"),
+    *site_rule("example.org/es/", "block"),
+    *site_rule("example.org/en/1", "block"),
+    *site_rule("com/fr/", "allow"),
+    *site_rule("com/de/", "block"),
+]
+UNWANTED_SITES = [UrlRule(f"*{word}*/**", "block") for word in ("casino", "adult-", "porn", "free-bets", "spam-farm")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +66,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics of every document and whether it is kept."""
     return judge_quality(_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which site rule."""
+    pages = _table(spark, folder, "pages").select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    judged = pages.withColumn("judged", judge_url(F.col("host"), F.col("path"), [*SITE_RULES, *UNWANTED_SITES]))
+    return judged.select("page_id", "host", "path", "judged.rule", "judged.verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document placed in training sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), default_vocabulary())
