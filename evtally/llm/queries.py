@@ -15,6 +15,7 @@ from evtally.llm.main_text import extract_main_text
 from evtally.llm.mixing import mix_sources
 from evtally.llm.packing import default_vocabulary, pack_documents
 from evtally.llm.quality import judge_quality
+from evtally.llm.similar import similar_groups
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
 from evtally.llm.url_rules import UrlRule, judge_url, site_rule, url_host, url_path
 
@@ -84,3 +85,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document placed in training sequences of 2,048 tokens."""
     return pack_documents(_table(spark, folder, "documents"), default_vocabulary())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document: four-word shingles with
+    a Jaccard similarity of 85%."""
+    return similar_groups(_table(spark, folder, "documents"))
