@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from evtally.llm.language import fit_language_model, identify_language
 from evtally.llm.main_text import extract_main_text
 from evtally.llm.mixing import mix_sources
+from evtally.llm.neighbours import nearest_neighbours
 from evtally.llm.packing import default_vocabulary, pack_documents
 from evtally.llm.quality import judge_quality
 from evtally.llm.similar import similar_groups
@@ -91,3 +92,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document: four-word shingles with
     a Jaccard similarity of 85%."""
     return similar_groups(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings for every fiftieth one."""
+    embeddings = _table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
