@@ -16,6 +16,7 @@ from evtally.llm.mixing import mix_sources
 from evtally.llm.neighbours import nearest_neighbours
 from evtally.llm.packing import default_vocabulary, pack_documents
 from evtally.llm.quality import judge_quality
+from evtally.llm.secrets import fit_secret_tagger, secret_spans
 from evtally.llm.similar import similar_groups
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
 from evtally.llm.url_rules import UrlRule, judge_url, site_rule, url_host, url_path
@@ -98,3 +99,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest of all embeddings for every fiftieth one."""
     embeddings = _table(spark, folder, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def _listed(spans):
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: a count for each pattern, a digest of the
+    patterns' spans, and all spans."""
+    docs = _table(spark, folder, "documents")
+    tagger = fit_secret_tagger(docs)
+    found = docs.select("doc_id", secret_spans(F.col("text"), tagger).alias("found")).select("doc_id", "found.base", "found.spans")
+
+    def number(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans")
+    )
