@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evtally.llm.batches import small_batches
 from evtally.llm.grams import gram_buckets, letter_codes
 
 UNDETERMINED = "und"
@@ -80,6 +81,7 @@ def fit_language_model(
     driver.  ``margin`` times the smallest cosine of a sampled text of like
     length is the least one accepted later.
     """
+    small_batches(docs.sparkSession)
     labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(key).alias("key"), F.col(language).cast("string").alias("language"), F.col(text).alias("text")
     )

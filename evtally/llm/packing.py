@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evtally.llm.batches import small_batches
+
 #: Words whose ids a worker remembers at a time.
 REMEMBERED = 400_000
 
@@ -126,6 +128,7 @@ def pack_documents(
 
     ``vocabulary`` is the path of the tokenizer's file on every executor.
     """
+    small_batches(docs.sparkSession)
     end = np.array([separator], "<u4").tobytes()
     key_type = docs.schema[key].dataType.simpleString()
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evtally.llm.batches import small_batches
 from evtally.llm.language import fit_language_model, identify_language
 from evtally.llm.main_text import extract_main_text
 from evtally.llm.mixing import mix_sources
@@ -33,6 +34,7 @@ UNWANTED_SITES = [UrlRule(f"*{word}*/**", "block") for word in ("casino", "adult
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evtally.llm.batches import small_batches
+
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -155,6 +157,7 @@ def _expected(score: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndar
 def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id", max_documents: int = 20000, max_chains: int = 3000, rounds: int = 12) -> SecretTagger:
     """Learn the tags from a sample of about ``max_documents`` texts, chosen by
     a hash of ``key``; at most ``max_chains`` chains of each kind reach the driver."""
+    small_batches(docs.sparkSession)
     share = min(1.0, max_documents / max(1, docs.count()))
     place = F.pmod(F.xxhash64(F.lit("secret sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
 

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evtally.llm.batches import small_batches
 from evtally.llm.components import connected_components
 from evtally.llm.shingles import mixed, shingle_set
 from evtally.sources.storage import materialize
@@ -152,6 +153,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     links of at least ``percent`` per cent similarity reach (itself, if none).
     Keys must be unique; repeated rows are linked with each other.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     common = common_shingles(texts, size)

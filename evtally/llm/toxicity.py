@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evtally.llm.batches import small_batches
 from evtally.llm.grams import gram_buckets, letter_codes
 from evtally.sources.storage import materialize
 
@@ -93,6 +94,7 @@ def fit_toxicity_model(
     Spark; the driver gets the ``max_features`` clearest n-grams at most and
     which of them each sampled text has.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(
         F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.col(text).alias("text")
     )
