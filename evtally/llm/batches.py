@@ -15,6 +15,6 @@ def small_batches(spark: SparkSession) -> None:
     """
     for name, most in (("maxRecordsPerBatch", ROWS), ("maxBytesPerBatch", BYTES)):
         key = f"spark.sql.execution.arrow.{name}"
-        now = str(spark.conf.get(key, "0") or "0")
+        now = (spark.conf.get(key) or "").rstrip("b")
         if not now.isdigit() or not 0 < int(now) <= most:
             spark.conf.set(key, str(most))
