@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +29,11 @@ from pyspark.sql import functions as F
 from evtally.llm.batches import small_batches
 
 #: Words whose ids a worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+#: Words that the tokenizer gets at a time.
+TOGETHER = 2000
+#: Words that the vocabulary's model takes as they are, without the tokenizer's other steps.
+PLAIN = re.compile("[a-z]+")
 
 
 class TextEncoder:
@@ -42,6 +49,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -53,10 +61,28 @@ class TextEncoder:
                 if len(known) > REMEMBERED:
                     self.known = known = {"": b""}
                     new = list(dict.fromkeys(words))
-                for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[w] = np.array(e.ids, "<u4").tobytes()
+                self._learn(new)
             yield b"".join([known[w] for w in words])
 
+    def _learn(self, words: list[str]) -> None:
+        other = []
+        for w in words:
+            plain = w.lower() if w.isascii() else w
+            if PLAIN.fullmatch(plain):
+                self.known[w] = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
+            else:
+                other.append(w)
+        for k in range(0, len(other), TOGETHER):
+            part = other[k : k + TOGETHER]
+            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[w] = array("I", e.ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this worker, which keeps what it knows between tasks."""
+    return TextEncoder(vocabulary)
+
 
 def best_two_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """For each piece, the number of its sequence and its place there."""
@@ -133,7 +159,7 @@ def pack_documents(
     key_type = docs.schema[key].dataType.simpleString()
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(vocabulary)
+        encoder = _encoder(vocabulary)
         for frame in frames:
             rows = []
             for doc, ids in zip(frame["key"], encoder.encode([t or "" for t in frame["text"]]), strict=True):

@@ -52,11 +52,15 @@ def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
             for text in frame["text"]:
                 counts[_bucket(shingle_set(text, size))] += 1
         mean = counts.mean()
-        above = np.flatnonzero(counts >= max(3, np.ceil(mean + 4 * np.sqrt(mean))))
-        yield pd.DataFrame({"bucket": above, "n": counts[above]})
+        least = max(3, int(np.ceil(mean + 4 * np.sqrt(mean))))
+        above = np.flatnonzero(counts >= least)
+        yield pd.DataFrame({"bucket": above, "n": counts[above], "least": least})
 
-    found = texts.select("text").mapInPandas(counted, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    return found["bucket"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    named = texts.select("text").mapInPandas(counted, "bucket int, n bigint, least int")
+    # What only chance put above the mean of a task or two is left out again.
+    sums = named.groupBy("bucket").agg(F.sum("n").alias("n"), F.min("least").alias("least")).where("n >= 3 * least")
+    found = sums.select("bucket", "n").toPandas()
+    return found["bucket"].to_numpy(np.int32), found["n"].to_numpy(np.int64).clip(max=2**31 - 1).astype(np.int32)
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -74,7 +78,7 @@ def _ordered(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _dense(common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts = np.zeros(1 << COUNT_BITS, np.int32)
     counts[common[0]] = common[1]
     return counts
 
