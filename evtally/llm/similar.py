@@ -89,11 +89,6 @@ def _long_prefix(n: Column, percent: int) -> Column:
     return F.least(n, n - F.ceil(n * percent / 100) + SHARED)
 
 
-def _short_prefix(n: Column, percent: int) -> Column:
-    """The same, with similar sets that are no smaller."""
-    return F.least(n, n - F.ceil(2 * percent * n / (100 + percent)) + SHARED)
-
-
 def _pairs_sharing(pairs: DataFrame, least_shared: Column) -> DataFrame:
     """Distinct pairs (``a``, ``b``) with enough rows, one for each shingle."""
     return pairs.groupBy("a", "na", "b", "nb").agg(F.count("*").alias("shared")).where(F.col("shared") >= least_shared).select("a", "b")
@@ -184,13 +179,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     rare = nodes.select("key", "n", F.posexplode("rare").alias("place", "shingle"))
     whole = Window.partitionBy("shingle")
     rare = rare.withColumn("nodes", F.count("*").over(whole)).withColumn("leader", F.min(F.struct("key", "n")).over(whole)).where("nodes > 1")
-    rare = materialize(rare.withColumn("short", F.col("place") < _short_prefix(F.col("n"), percent)).drop("nodes", "place"), "similar_rare")
+    rare = materialize(rare.drop("nodes"), "similar_rare")
     contested = rare.groupBy("key", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= F.least(F.lit(SHARED), F.col("n")))
     # Shingles that no other set has limit the overlap, and so the size of a similar set.
     alone = _long_prefix(F.col("n"), percent) - F.col("shared")
     most = F.floor((F.col("n") - alone) * (100 + percent) / percent) - F.col("n")
     contested = contested.withColumn("most", most).where(F.col("most") * 100 >= F.col("n") * percent)
-    contested = materialize(contested.select("key", "most"), "similar_contested")
+    # How many others a set may lack in one that is no smaller.
+    spare = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) - alone
+    contested = materialize(contested.select("key", "most", spare.alias("spare")), "similar_contested")
 
     def commonest_first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = _dense(common)
@@ -198,9 +195,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
             sets = [_ordered(shingle_set(t, size), counts)[::-1].view(np.int64) for t in frame["text"]]
             yield pd.DataFrame({"key": frame["key"], "shingles": sets})
 
-    sets = texts.join(contested, "key", "left_semi").mapInPandas(commonest_first, f"key {key_type}, shingles array<bigint>")
+    sets = texts.join(contested.hint("merge"), "key", "left_semi").mapInPandas(commonest_first, f"key {key_type}, shingles array<bigint>")
     sets = materialize(sets, "similar_contested_sets")
-    rare = rare.join(contested, "key")
+    rare = rare.join(contested.hint("merge"), "key")
 
     led = rare.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("na"), F.col("key").alias("b"), F.col("n").alias("nb"), "most")
     sizes = (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (F.col("na") <= F.col("most"))
@@ -210,28 +207,27 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
 
     # Pairs that share a shingle and aren't in one component yet have a row
     # outside the shingle's largest component.
-    grouped = rare.drop("leader").join(found, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key")).drop("node")
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    grouped = rare.withColumn("first", turn <= F.col("spare") + 1).drop("leader", "place")
+    grouped = grouped.join(found, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key")).drop("node")
     grouped = materialize(grouped, "similar_open")
     by_component = grouped.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
     largest = by_component.groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
     still_open = grouped.join(largest.select("shingle", F.col("largest.component").alias("main")), "shingle")
     still_open = materialize(still_open.withColumn("outside", F.col("component") != F.col("main")).drop("main"), "similar_open")
-    # The smaller set (a) shares shingles of its short prefix with the larger one's long prefix (b).
-    smaller, larger = still_open.where("short").alias("x"), still_open.alias("y")
+    # Of the smaller set's first shingles, one more than it may lack, the larger one has some.
+    # Of two equally large ones, that with less to spare counts as smaller.
+    smaller, larger = still_open.where("first").alias("x"), still_open.alias("y")
     fits = (
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.component") != F.col("y.component"))
-        & (F.struct("x.n", "x.key") < F.struct("y.n", "y.key"))
+        & (F.struct("x.n", "x.spare", "x.key") < F.struct("y.n", "y.spare", "y.key"))
         & (F.col("x.n") * 100 >= F.col("y.n") * percent)
         & (F.col("x.n") <= F.col("y.most"))
         & (F.col("y.n") <= F.col("x.most"))
     )
     crossing = smaller.where("outside").join(larger, fits).union(smaller.where("not outside").join(larger.where("outside"), fits))
-    crossing = crossing.select(F.col("x.key").alias("a"), F.col("x.n").alias("na"), F.col("y.key").alias("b"), F.col("y.n").alias("nb"))
-    na, nb = F.col("na"), F.col("nb")
-    overlap = F.ceil(percent * (na + nb) / (100 + percent))
-    least_shared = F.least(_short_prefix(na, percent) + overlap - na, _long_prefix(nb, percent) + overlap - nb)
-    crossing = _pairs_sharing(crossing, least_shared)
+    crossing = crossing.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
     more = _verified(crossing, sets, percent, key_type)
     components = materialize(connected_components(links.union(more)), "similar_components")
 
