@@ -1,18 +1,12 @@
 """The previous or next row of each row within its key, in a given order.
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
-one task.  That is fine for ordinary keys but a key with a third of all
-rows would leave one executor doing a third of the work.  ``neighbor``
-therefore splits the input:
-
-- keys with at most ``heavy_rows`` rows use the window directly (one hash
-  shuffle on the key);
-- heavier keys (found with one partially aggregated count; there are at
-  most ``total / heavy_rows`` of them, so their list has a proven bound) are
-  range-partitioned on (key, order), which cuts a hot key into many
-  balanced slices.  Each slice finds neighbours inside itself, and the
-  first (or last) row of a slice takes its neighbour from the slice before
-  (or after), read from a table with one row per slice.
+one task, so a key with a third of all rows would leave one executor doing a
+third of the work.  ``neighbor`` instead sorts all rows by key and order into
+slices of about equal size, whatever keys they hold.  The rows are stored once
+with the number of their slice.  Each slice finds neighbours inside itself, and
+its first (or last) row takes its neighbour from the slice before (or after),
+read from a table with one row per slice.
 """
 
 from __future__ import annotations
@@ -22,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HEAVY_ROWS = 5_000_000
+from evtally.sources.storage import materialize
 
 
 def neighbor(
@@ -32,74 +26,37 @@ def neighbor(
     cols: Sequence[str],
     direction: str = "previous",
     name: str = "neighbor",
-    heavy_rows: int = HEAVY_ROWS,
-    heavy: list | None = None,
 ) -> DataFrame:
     """``df`` plus a struct column ``name`` holding ``cols`` of the row
     just before (``direction='previous'``) or after (``'next'``) in
     ``order`` among rows of the same ``keys``; NULL when there is none.
 
     ``order`` should make rows of one key unique (add a tie-breaking id),
-    or the neighbour among equal rows is arbitrary.  ``heavy`` passes the
-    result of :func:`heavy_keys` when the caller already has it (for a
-    subset of the same rows, say), saving the counting pass.
+    or the neighbour among equal rows is arbitrary.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    if heavy is None:
-        heavy = heavy_keys(df, keys, heavy_rows)
-    if not heavy:
-        return _by_window(df, keys, order_cols, cols, direction, name)
-    spark = df.sparkSession
-    heavy_df = spark.createDataFrame(heavy, df.select(*keys).schema)
-    light = df.join(F.broadcast(heavy_df), keys, "left_anti")
-    hot = df.join(F.broadcast(heavy_df), keys, "left_semi")
-    return _by_window(light, keys, order_cols, cols, direction, name).unionByName(
-        _by_range(hot, keys, order_cols, cols, direction, name)
-    )
-
-
-def heavy_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> list:
-    """Key tuples with more than ``heavy_rows`` rows.  There are at most
-    ``rows / heavy_rows`` of them, so the list is small by construction."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > heavy_rows).select(*keys).collect()
-
-
-def _by_window(df, keys, order_cols, cols, direction, name):
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    packed = F.struct(*[F.col(c) for c in cols])
-    fn = F.lag if direction == "previous" else F.lead
-    return df.withColumn(name, fn(packed, 1).over(w))
-
-
-def _by_range(df, keys, order_cols, cols, direction, name):
-    spark = df.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(slices, *[F.col(k) for k in keys], *order_cols).sortWithinPartitions(
-        *keys, *order_cols
-    )
-    tagged = ordered.withColumn("_slice", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(slices, *[F.col(k) for k in keys], *order_cols).sortWithinPartitions(*keys, *order_cols)
+    # Slice limits are sampled anew each time a range partitioning runs, so
+    # both sides below read the slices from one stored copy.
+    tagged = materialize(
+        ordered.withColumn("_slice", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()), "neighbor-slices"
     )
     packed = F.struct(*[F.col(k).alias(f"_key_{k}") for k in keys], *[F.col(c) for c in cols])
-    w = Window.partitionBy("_slice").orderBy("_pos")
+    inside, across = Window.partitionBy("_slice").orderBy("_pos"), Window.orderBy("_slice")
     if direction == "previous":
-        inner = tagged.withColumn("_nb", F.lag(packed, 1).over(w))
-        edge = tagged.groupBy("_slice").agg(F.max_by(packed, "_pos").alias("_edge"))
-        across = edge.withColumn("_other", F.lag("_edge", 1).over(Window.orderBy("_slice")))
+        near, edge, beyond = F.lag(packed, 1).over(inside), F.max_by(packed, "_pos"), F.lag("_edge", 1).over(across)
     else:
-        inner = tagged.withColumn("_nb", F.lead(packed, 1).over(w))
-        edge = tagged.groupBy("_slice").agg(F.min_by(packed, "_pos").alias("_edge"))
-        across = edge.withColumn("_other", F.lead("_edge", 1).over(Window.orderBy("_slice")))
+        near, edge, beyond = F.lead(packed, 1).over(inside), F.min_by(packed, "_pos"), F.lead("_edge", 1).over(across)
+    edges = tagged.groupBy("_slice").agg(edge.alias("_edge")).withColumn("_other", beyond)
     # One row per slice: a proven, small size.
-    joined = inner.join(F.broadcast(across.select("_slice", "_other")), "_slice")
+    joined = tagged.withColumn("_nb", near).join(F.broadcast(edges.select("_slice", "_other")), "_slice")
     nb = F.coalesce(F.col("_nb"), F.col("_other"))
     same_key = F.lit(True)
     for k in keys:
         same_key = same_key & nb[f"_key_{k}"].eqNullSafe(F.col(k))
     value = F.struct(*[nb[c].alias(c) for c in cols])
-    out = joined.withColumn(name, F.when(nb.isNotNull() & same_key, value))
-    return out.drop("_slice", "_pos", "_nb", "_other")
+    return joined.withColumn(name, F.when(nb.isNotNull() & same_key, value)).drop("_slice", "_pos", "_nb", "_other")

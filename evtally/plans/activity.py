@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evtally.functions.casts import utc_date
 from evtally.operators.quantiles import lower_median
-from evtally.operators.sequence import heavy_keys, neighbor
+from evtally.operators.sequence import neighbor
 from evtally.functions.text import trim_space
 from evtally.schema import ACTIVITY_COLUMNS, DEREGISTER, NEW, TRANSFER
 
@@ -185,17 +185,12 @@ def address_history(feed: DataFrame, deduplicated: bool = False) -> DataFrame:
     ``valid_to`` is the next version's start; the last version is current
     unless the vehicle's last transaction deregistered it."""
     rows = _once(feed, deduplicated)
-    # Version starts are a subset of the rows: one count finds the heavy
-    # vehicles for both neighbour steps.
-    heavy = heavy_keys(rows, ["dol_vehicle_id"])
-    with_prev = neighbor(rows, ["dol_vehicle_id"], EVENT_ORDER, ADDRESS, "previous", "prev", heavy=heavy)
+    with_prev = neighbor(rows, ["dol_vehicle_id"], EVENT_ORDER, ADDRESS, "previous", "prev")
     changed = F.col("prev").isNull()
     for c in ADDRESS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev.{c}"))
     starts = with_prev.where(changed).select("dol_vehicle_id", "activity_id", "transaction_ts", *ADDRESS)
-    with_next = neighbor(
-        starts, ["dol_vehicle_id"], EVENT_ORDER, ["transaction_ts"], "next", "nxt", heavy=heavy
-    )
+    with_next = neighbor(starts, ["dol_vehicle_id"], EVENT_ORDER, ["transaction_ts"], "next", "nxt")
     last_type = rows.groupBy("dol_vehicle_id").agg(
         F.max_by("transaction_type", F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_last_type")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from evtally.operators.conform import to_typed
 from evtally.schema import TYPED_COLUMNS, TYPED_SCHEMA
-from evtally.sources.raw import CSV_OPTIONS, bind_by_name
+from evtally.sources.raw import CSV_OPTIONS, bind_by_name, bind_csv_files
 from evtally.sources.storage import list_files, path_exists
 
 MANIFEST_SCHEMA = T.StructType(
@@ -52,7 +52,8 @@ def load_folder(
     """Load every raw export in ``folder`` matching ``glob`` that is not yet
     in the manifest, then return the table's rows (17 typed columns)."""
     files = list_files(spark, folder, glob)
-    pending = [f for f in files if f not in committed_files(spark, manifest)]
+    committed = committed_files(spark, manifest)
+    pending = [f for f in files if f not in committed]
     if pending:
         tagged = _tag_source(spark, pending, fmt)
         typed = to_typed(tagged, "lenient", keep=("source_id",), check="row")
@@ -70,12 +71,10 @@ def load_folder(
 
 def _tag_source(spark: SparkSession, files: list[str], fmt: str) -> DataFrame:
     """Raw rows of ``files`` with the hash of their file's path."""
-    if fmt == "parquet":
-        base = spark.read.parquet(*files)
-    else:
-        base = spark.read.options(**CSV_OPTIONS).csv(files)
     source_id = _source_id(F.col("_metadata.file_path")).alias("source_id")
-    return bind_by_name(base, ", ".join(files), [source_id])
+    if fmt == "csv":
+        return bind_csv_files(spark, files, CSV_OPTIONS, [source_id])
+    return bind_by_name(spark.read.parquet(*files), ", ".join(files), [source_id])
 
 
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:

@@ -47,28 +47,22 @@ def incremental_year_counts(
     """Export year counts of the first file, append the new file to the
     table, then rewrite only the year partitions the new rows touch.
 
-    A touched year's new count is its exported count plus the new file's
-    count, so neither the table nor untouched partitions are read again.
+    Touched years are counted again from the stored table, so a repeated or
+    resumed refresh gives the same counts.
     """
     typed_table = load_bulk(spark, first_source, table, location, fmt)
     export_year_counts(spark, typed_table, export_path)
     new_rows = to_typed(read_raw(spark, new_source, fmt), "lenient", check="row")
     append(new_rows, table)
-    return refresh_year_counts(spark, export_path, new_rows)
-
-
-def refresh_year_counts(spark: SparkSession, export_path: str, new_rows: DataFrame) -> DataFrame:
-    """Add the year counts of ``new_rows`` to an existing export, rewriting
-    only the partitions of years that occur in ``new_rows``."""
-    added = reports.cars_per_model_year(new_rows).select(
-        F.col("model_year").alias("_year"), F.col("electric_car_count").alias("_added")
-    )
-    current = read_export(spark, export_path, YEAR_COUNTS_SCHEMA)
-    merged = added.join(current, F.col("_year").eqNullSafe(F.col("model_year")), "left").select(
-        F.col("_year").alias("model_year"),
-        (F.col("_added") + F.coalesce(F.col("electric_car_count"), F.lit(0))).alias("electric_car_count"),
-    )
-    refresh_partitions(merged, export_path, ["model_year"])
+    return refresh_year_counts(spark, export_path, spark.table(table), new_rows)
+
+
+def refresh_year_counts(spark: SparkSession, export_path: str, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Count the years that occur in ``new_rows`` again over the ``stored``
+    table and rewrite only their partitions of an existing export."""
+    touched = new_rows.select(F.col("model_year").alias("_year")).distinct()
+    again = stored.join(touched, F.col("model_year").eqNullSafe(F.col("_year")), "left_semi")
+    refresh_partitions(reports.cars_per_model_year(again), export_path, ["model_year"])
     return read_export(spark, export_path, YEAR_COUNTS_SCHEMA)
 
 

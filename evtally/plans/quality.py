@@ -62,8 +62,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def _reasons(raw: DataFrame) -> F.Column:
     bad_integer = F.lit(False)
     for c in INTEGER_COLUMNS:
-        bad_integer = bad_integer | is_invalid_integer(F.col(c), field_type(c))
-    year = integer_value(F.col("model_year"), "smallint")
+        bad_integer = bad_integer | is_invalid_integer(F.col(c), "bigint" if c == "model_year" else field_type(c))
+    # A year beyond the stored type is a bad year, not bad integer text.
+    year = integer_value(F.col("model_year"), "bigint")
     bad_year = F.coalesce(~year.between(*YEAR_RANGE), F.lit(False))
     missing_id = empty_to_null(F.col("dol_vehicle_id")).isNull()
     flags = [bad_integer, bad_year, _bad_location(F.col(LOCATION_COLUMN)), missing_id]
@@ -107,8 +108,8 @@ _INT_TEXT_SQL = r"'^\s*[+-]?[0-9]+(\.0*)?\s*$'"
 _SQL_TYPES = {"smallint": "SMALLINT", "bigint": "BIGINT", "int": "INTEGER"}
 
 
-def _invalid_integer_sql(c: str) -> str:
-    t = _SQL_TYPES[field_type(c).simpleString()]
+def _invalid_integer_sql(c: str, t: str | None = None) -> str:
+    t = t or _SQL_TYPES[field_type(c).simpleString()]
     value = f"TRY_CAST(regexp_extract({c}, '^\\s*([+-]?[0-9]+)', 1) AS {t})"
     return (
         f"(nullif({c}, '') IS NOT NULL AND (NOT regexp_matches({c}, {_INT_TEXT_SQL}) OR {value} IS NULL))"
@@ -146,8 +147,8 @@ COLUMN_PROFILE_SQL = _column_profile_sql()
 
 
 def _quarantine_sql() -> str:
-    bad_integer = " OR ".join(_invalid_integer_sql(c) for c in INTEGER_COLUMNS)
-    year = "TRY_CAST(regexp_extract(model_year, '^\\s*([+-]?[0-9]+)', 1) AS SMALLINT)"
+    bad_integer = " OR ".join(_invalid_integer_sql(c, "BIGINT" if c == "model_year" else None) for c in INTEGER_COLUMNS)
+    year = "TRY_CAST(regexp_extract(model_year, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT)"
     year_ok = f"(regexp_matches(model_year, {_INT_TEXT_SQL}) AND {year} IS NOT NULL)"
     bad_year = f"(COALESCE({year_ok}, FALSE) AND {year} NOT BETWEEN {YEAR_RANGE[0]} AND {YEAR_RANGE[1]})"
     reasons = (

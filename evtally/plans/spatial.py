@@ -67,7 +67,9 @@ def vehicles_near_point(
     if abs(lat) + dlat < 89.0 and coslat > 0:
         dlon = dlat / coslat
         if dlon < 180:
-            near = near.where(_x().between(lon - dlon, lon + dlon))
+            # The difference in longitude, the short way round the globe.
+            apart = F.abs(F.pmod(_x() - F.lit(lon) + 180.0, F.lit(360.0)) - 180.0)
+            near = near.where(apart <= dlon)
     dist = haversine_km(F.lit(lon), F.lit(lat), _x(), _y())
     out = near.select(
         "dol_vehicle_id", "make", "model", _x().alias("x"), _y().alias("y"), dist.alias("distance_km")

@@ -6,29 +6,28 @@ An export is a folder with one sub-folder per partition value, e.g.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evtally.sources.storage import materialize
+from evtally.sources.storage import materialize, switch_folder
 
 
 def export_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` to ``path``, replacing everything there.
 
-    The result is materialized in shared storage first, so a failure
-    while computing it (a bad value in the source, a lost executor) happens
-    before the earlier export is touched.  Static overwrite mode removes
-    every earlier partition, so a value absent from this run leaves no
-    folder behind.
+    The new export is written in full beside the old one and then takes its
+    place, so a failure while computing or writing leaves the old one as it
+    is.  The earlier export stays as ``<path>.previous-<id>`` until its owner
+    removes it.
     """
-    ready = materialize(df, "export-stage")
-    (
-        ready.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(new)
+    switch_folder(spark, new, path)
+    spark.catalog.refreshByPath(path)
 
 
 def refresh_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -11,11 +11,14 @@ column is an error.  Nothing is trimmed, cast or inferred here.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evtally.schema import LOCATION_COLUMN, RAW_COLUMNS, SOURCE_HEADER
+from evtally.sources.storage import first_line
 
 CSV_OPTIONS = {
     "header": "true",
@@ -63,8 +66,28 @@ def read_raw_csv(
     if multi_line:
         opts["multiLine"] = "true"
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.options(**opts).csv(path_list)
-    return bind_by_name(df, ", ".join(path_list))
+    return bind_csv_files(spark, path_list, opts)
+
+
+def bind_csv_files(spark: SparkSession, paths: Sequence[str], options: dict[str, str], extra: Sequence = ()) -> DataFrame:
+    """The raw columns of CSV files, each file bound by its own header.
+
+    Spark takes the columns of one file for all it reads together, so files
+    are read in groups of equal headers.  Only the first lines reach the
+    session; files without one are empty and add nothing.
+    """
+    jvm = spark.sparkContext._jvm
+    listed = spark.read.text(list(paths)).inputFiles()
+    files = sorted(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in listed)
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for path, header in zip(files, pool.map(lambda f: first_line(spark, f), files)):
+            if header:
+                groups.setdefault(header, []).append(path)
+    if not groups:
+        return bind_by_name(spark.read.options(**options).csv(list(paths)), ", ".join(paths), extra)
+    frames = [bind_by_name(spark.read.options(**options).csv(g), ", ".join(g), extra) for g in groups.values()]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

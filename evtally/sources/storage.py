@@ -97,31 +97,62 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """The contents of a small text file, or None when it does not exist."""
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, compressed or not; None if it is empty."""
     fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
+    jvm = spark.sparkContext._jvm
     stream = fs.open(jpath)
     try:
-        jvm = spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line)
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
+        plain = stream if codec is None else codec.createInputStream(stream)
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine()
     finally:
         stream.close()
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file: written beside it, then renamed over it."""
-    fs, jpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
+def _numbered(spark: SparkSession, prefix: str) -> list[str]:
+    """The complete notes of ``write_note`` under ``prefix``, oldest first."""
+    fs, pattern = _fs(spark, f"{prefix}-{'[0-9]' * 9}")
+    return sorted(st.getPath().toString() for st in fs.globStatus(pattern) or [])
+
+
+def read_note(spark: SparkSession, prefix: str) -> str | None:
+    """The newest note under ``prefix``, or None when there is none."""
+    notes = _numbered(spark, prefix)
+    return first_line(spark, notes[-1]) if notes else None
+
+
+def write_note(spark: SparkSession, prefix: str, text: str) -> None:
+    """Add a one-line note that readers of ``prefix`` see from now on.
+
+    Each note is a new numbered file, complete before it gets its name, so
+    readers find the note before or this one at any moment.
+    """
+    fs, written = _fs(spark, f"{prefix}.{uuid.uuid4().hex[:12]}.tmp")
+    out = fs.create(written, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    while True:
+        notes = _numbered(spark, prefix)
+        number = int(notes[-1].rsplit("-", 1)[1]) + 1 if notes else 1
+        target = f"{prefix}-{number:09d}"
+        if not path_exists(spark, target) and fs.rename(written, _fs(spark, target)[1]):
+            return
+
+
+def switch_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Put the complete folder ``new`` in the place of ``path``.
+
+    What was there stays beside it as ``<path>.previous-<id>``; if the second
+    of the two renames fails, it moves back.
+    """
+    fs, target = _fs(spark, path)
+    earlier = _fs(spark, f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")[1] if fs.exists(target) else None
+    if earlier is not None and not fs.rename(target, earlier):
+        raise OSError(f"{path} can't be moved aside")
+    if not fs.rename(_fs(spark, new)[1], target):
+        if earlier is not None:
+            fs.rename(earlier, target)
+        raise OSError(f"{new} can't be moved to {path}")

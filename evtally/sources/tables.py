@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evtally.schema import ddl
-from evtally.sources.storage import read_text_file, write_text_file
+from evtally.sources.storage import read_note, write_note
 
 
 def create_table(
@@ -129,14 +129,14 @@ def replace_contents(df: DataFrame, name: str) -> str:
     else:
         writer.parquet(new_location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
-    write_text_file(spark, f"{base}/{POINTER_FILE}", new_location)
+    write_note(spark, f"{base}/{POINTER_FILE}", new_location)
     if partitions:
         spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     return new_location
 
 
-# File in a table's base folder naming its newest version folder.  Parquet
+# Numbered files in a table's base folder name its version folders.  Parquet
 # readers skip names starting with an underscore.
 POINTER_FILE = "_current_version"
 
@@ -144,7 +144,7 @@ POINTER_FILE = "_current_version"
 def current_version(spark: SparkSession, location: str) -> str:
     """The newest version folder of the table based at ``location``."""
     base = location.rstrip("/").split(".v-", 1)[0]
-    return read_text_file(spark, f"{base}/{POINTER_FILE}") or location
+    return read_note(spark, f"{base}/{POINTER_FILE}") or location
 
 
 def _bucket_spec(spark: SparkSession, name: str) -> tuple[list[str], int] | None:

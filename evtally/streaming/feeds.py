@@ -94,27 +94,18 @@ def ingest_activity(
     checkpoint: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_horizon: dt.timedelta | None = None,
 ) -> DataFrame:
     """Ingest the transaction feed into the Parquet table at ``sink``, one
     row per ``activity_id`` however late a redelivery arrives.
 
-    By default deduplication keeps every seen id in the streaming state
-    store, so a redelivery months later is still recognised.  With
-    ``dedupe_horizon`` the state keeps ids only for that long in arrival
-    time (a watermark on ``received_ts``), bounding it; redeliveries later
-    than the horizon would then be kept.  The file sink's commit log makes
+    Deduplication keeps every seen id in the streaming state store, so a
+    redelivery months later is still recognised and no first delivery is
+    taken for late.  The file sink's commit log makes
     each micro-batch's output appear exactly once.  Returns the sink table
     as readers see it.
     """
     stream = read_file_stream(spark, source, ACTIVITY_SCHEMA, "parquet", glob, max_files_per_trigger)
-    if dedupe_horizon is None:
-        deduped = stream.dropDuplicates(["activity_id"])
-    else:
-        seconds = int(dedupe_horizon.total_seconds())
-        deduped = stream.withWatermark("received_ts", f"{seconds} seconds").dropDuplicatesWithinWatermark(
-            ["activity_id"]
-        )
+    deduped = stream.dropDuplicates(["activity_id"])
     with _state_store(spark):
         query = (
             deduped.writeStream.format("parquet")

@@ -11,23 +11,23 @@ from __future__ import annotations
 from evtally.schema import RAW_COLUMNS
 
 BASE = {
-    "vin_prefix": "5YJ3E1EB4L",
-    "county": "Yakima",
-    "city": "Yakima",
+    "vin_prefix": "ZQ1AA7BB2M",
+    "county": "Fernhollow",
+    "city": "Fernhollow",
     "state": "NW",
-    "postal_code": "98908",
+    "postal_code": "41207",
     "model_year": "2020",
-    "make": "TESLA",
-    "model": "MODEL 3",
+    "make": "OSTRA",
+    "model": "LARK",
     "ev_type": "Battery Electric Vehicle (BEV)",
     "cafv_eligibility": "Clean Alternative Fuel Vehicle Eligible",
-    "electric_range": "322",
+    "electric_range": "251",
     "base_msrp": "0",
     "legislative_district": "14",
-    "dol_vehicle_id": "127175366",
-    "vehicle_location": "POINT (-120.56916 46.58514)",
-    "electric_utility": "PACIFICORP",
-    "census_tract_2020": "53077000904",
+    "dol_vehicle_id": "700100201",
+    "vehicle_location": "POINT (-101.20304 41.50607)",
+    "electric_utility": "RIVERBEND POWER",
+    "census_tract_2020": "41002003001",
 }
 
 
@@ -40,16 +40,16 @@ def sample_rows() -> list[tuple]:
     return [
         raw_row(),
         raw_row(
-            county="San Diego", city="San Diego", state="CA", postal_code="01234",
-            model_year="2019.0", legislative_district="", dol_vehicle_id="266614659",
-            vehicle_location="POINT (-117.16171 32.71568)", electric_utility="",
-            census_tract_2020="06073005102",
+            county="Port Ellery", city="Port Ellery", state="SW", postal_code="01234",
+            model_year="2019.0", legislative_district="", dol_vehicle_id="700100302",
+            vehicle_location="POINT (-99.80706 35.40302)", electric_utility="",
+            census_tract_2020="07002003102",
         ),
         raw_row(
-            city="NA", postal_code="97404", model_year="2021", make="VOLVO", model="S60",
+            city="NA", postal_code="41933", model_year="2021", make="BRANNE", model="B7",
             legislative_district="14.0", dol_vehicle_id="3",
-            vehicle_location="POINT(-123.12802 44.09573)",
-            electric_utility='CITY OF "EUGENE", OR||PACIFICORP',
+            vehicle_location="POINT(-104.11213 42.14151)",
+            electric_utility='CITY OF "STONEMERE", OR||RIVERBEND POWER',
         ),
         raw_row(dol_vehicle_id="4", vehicle_location="", city=" "),
         raw_row(dol_vehicle_id="5", vehicle_location=None, model_year=None),

@@ -51,7 +51,10 @@ def test_incremental_refresh_rewrites_only_touched_years(spark, scratch_dir):
     out = os.path.join(scratch_dir, "year_counts")
     export_year_counts(spark, _typed(spark, [raw_row(model_year=y) for y in ["2019", "2020", "2021"]]), out)
     untouched = {d: sorted(os.listdir(os.path.join(out, d))) for d in _partitions(out) if d != "model_year=2020"}
-    got = refresh_year_counts(spark, out, _typed(spark, [raw_row(model_year="2020"), raw_row(model_year="2020")]))
+    new = _typed(spark, [raw_row(model_year="2020"), raw_row(model_year="2020")])
+    stored = _typed(spark, [raw_row(model_year=y) for y in ["2019", "2020", "2021"]]).union(new)
+    refresh_year_counts(spark, out, stored, new)
+    got = refresh_year_counts(spark, out, stored, new)  # once more, as after a restart
     assert sorted(map(tuple, got.collect())) == [(2019, 1), (2020, 3), (2021, 1)]
     for d, files in untouched.items():
         assert sorted(os.listdir(os.path.join(out, d))) == files
@@ -93,7 +96,7 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     once = sorted(map(tuple, spark.table("upsert_t").collect()), key=repr)
     replace_contents(snapshots.merge_by_id(spark.table("upsert_t"), updates), "upsert_t")
     assert sorted(map(tuple, spark.table("upsert_t").collect()), key=repr) == once
-    assert sorted((r[13], r[2]) for r in once) == [(1, "Yakima"), (2, "Moved"), (3, "Yakima")]
+    assert sorted((r[13], r[2]) for r in once) == [(1, "Fernhollow"), (2, "Moved"), (3, "Fernhollow")]
 
 
 def test_snapshot_diff_statuses(spark):
@@ -117,7 +120,7 @@ def test_upsert_keeps_rows_without_id_from_both_sides_once(spark):
     updates = _typed(spark, [raw_row(dol_vehicle_id=""), raw_row(dol_vehicle_id="", city="B")])
     merged = snapshots.merge_by_id(stored, updates)
     got = sorted(((r["dol_vehicle_id"], r["city"]) for r in merged.collect()), key=repr)
-    assert got == sorted([(None, "Yakima"), (None, "A"), (None, "B"), (7, "Yakima")], key=repr)
+    assert got == sorted([(None, "Fernhollow"), (None, "A"), (None, "B"), (7, "Fernhollow")], key=repr)
 
 
 def test_new_session_finds_the_newest_version(spark, scratch_dir):

@@ -72,26 +72,13 @@ def test_load_paths_agree_on_clean_input(spark, scratch_dir):
     assert rows_of_spark(swapped) == rows_of_spark(text)
 
 
-def test_two_row_export_with_unspaced_points(spark, scratch_dir):
-    # Two made-up rows with locations written as POINT(lat lon) without a
-    # space and a district written 14.0 next to an empty one: the text path
-    # loads both and the city filter finds one.
-    rows = [
-        raw_row(legislative_district="14.0", vehicle_location="POINT(46.58514 -120.56916)"),
-        raw_row(
-            vin_prefix="5YJ3E1EA7K", county="San Diego", city="San Diego", state="CA", postal_code="92101",
-            model_year="2019", electric_range="220", legislative_district="", dol_vehicle_id="266614659",
-            vehicle_location="POINT(32.71568 -117.16171)", electric_utility="", census_tract_2020="6073005102",
-        ),
-    ]
-    path = os.path.join(scratch_dir, "two_rows")
+def test_unspaced_points_load_only_by_the_text_path(spark, scratch_dir):
+    # Made-up rows whose locations lack the space after POINT.
+    rows = [raw_row(dol_vehicle_id=str(i), city=f"Town {i % 2}", vehicle_location=f"POINT({40 + i} -{100 + i})") for i in range(6)]
+    path = os.path.join(scratch_dir, "unspaced")
     write_raw_csv(spark.createDataFrame(rows, RAW_SCHEMA), path)
-    table = loading.load_text(spark, path, "two_rows", os.path.join(scratch_dir, "t"), "csv")
-    assert table.count() == 2
-    yakima = reports.vehicles_in_city(table, "Yakima").collect()
-    assert len(yakima) == 1 and yakima[0]["city"] == "Yakima"
-    assert yakima[0]["vehicle_location"] == (-120.56916, 46.58514)
-    assert yakima[0]["legislative_district"] == 14
-    # The lenient grammar needs the space after POINT: both points are NULL.
-    bulk = to_typed(spark.createDataFrame(rows, RAW_SCHEMA))
-    assert bulk.where(F.col("vehicle_location").isNotNull()).count() == 0
+    table = loading.load_text(spark, path, "unspaced", os.path.join(scratch_dir, "t"), "csv")
+    found = reports.vehicles_in_city(table, "Town 1").collect()
+    assert sorted(r["vehicle_location"] for r in found) == [(-105.0, 45.0), (-103.0, 43.0), (-101.0, 41.0)]
+    lenient = to_typed(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert lenient.where(F.col("vehicle_location").isNotNull()).count() == 0

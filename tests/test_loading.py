@@ -7,7 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from evtally.operators.conform import to_typed
 from evtally.plans import loading
+from evtally.plans.folder_load import load_folder
+from evtally.plans.quality import split_valid
+from evtally.plans.spatial import vehicles_near_point
 from evtally.schema import RAW_SCHEMA, SOURCE_HEADER, TYPED_COLUMNS
 from evtally.sources.raw import read_raw_csv, write_raw_csv
 from evtally.sources.storage import list_files, storage_root
@@ -34,16 +38,16 @@ def test_bulk_load_from_csv_keeps_text_and_casts(spark, scratch_dir):
     assert table.columns == TYPED_COLUMNS
     rows = _by_id(table)
     assert len(rows) == 5
-    assert rows[266614659]["postal_code"] == "01234"
-    assert rows[266614659]["model_year"] == 2019
-    assert rows[266614659]["legislative_district"] is None
-    assert rows[266614659]["census_tract_2020"] == 6073005102
-    assert rows[266614659]["electric_utility"] is None
+    assert rows[700100302]["postal_code"] == "01234"
+    assert rows[700100302]["model_year"] == 2019
+    assert rows[700100302]["legislative_district"] is None
+    assert rows[700100302]["census_tract_2020"] == 7002003102
+    assert rows[700100302]["electric_utility"] is None
     assert rows[3]["city"] == "NA"
     assert rows[3]["legislative_district"] == 14
-    assert rows[3]["electric_utility"] == 'CITY OF "EUGENE", OR||PACIFICORP'
+    assert rows[3]["electric_utility"] == 'CITY OF "STONEMERE", OR||RIVERBEND POWER'
     assert rows[3]["vehicle_location"] is None  # no space after POINT
-    assert rows[127175366]["vehicle_location"] == (-120.56916, 46.58514)
+    assert rows[700100201]["vehicle_location"] == (-101.20304, 41.50607)
     assert rows[4]["vehicle_location"] is None and rows[4]["city"] == " "
     assert rows[5]["model_year"] is None
 
@@ -90,14 +94,14 @@ def test_binding_by_name(spark, scratch_dir):
 
 def test_text_load_swaps_axes_and_accepts_any_spacing(spark, scratch_dir):
     rows = [
-        raw_row(dol_vehicle_id="1", vehicle_location="POINT(46.58514 -120.56916)"),
+        raw_row(dol_vehicle_id="1", vehicle_location="POINT(41.50607 -101.20304)"),
         raw_row(dol_vehicle_id="2", vehicle_location="POINT (1  2)"),
         raw_row(dol_vehicle_id="3", vehicle_location=""),
     ]
     path = _csv(spark, rows, scratch_dir)
     table = loading.load_text(spark, path, "text_ok", os.path.join(scratch_dir, "t"), "csv")
     got = _by_id(table)
-    assert got[1]["vehicle_location"] == (-120.56916, 46.58514)
+    assert got[1]["vehicle_location"] == (-101.20304, 41.50607)
     assert got[2]["vehicle_location"] == (2.0, 1.0)
     assert got[3]["vehicle_location"] is None
 
@@ -134,7 +138,7 @@ def test_staged_load_swaps_axes_removes_stage_keeps_source(spark, scratch_dir):
     before = sorted(os.listdir(path))
     table = loading.load_staged(spark, path, "staged", os.path.join(scratch_dir, "t"), "csv")
     got = _by_id(table)
-    assert got[127175366]["vehicle_location"] == (46.58514, -120.56916)
+    assert got[700100201]["vehicle_location"] == (41.50607, -101.20304)
     assert got[3]["vehicle_location"] is None
     assert sorted(os.listdir(path)) == before
     assert list_files(spark, f"{storage_root(spark)}/evtally", "stage-*") == []
@@ -146,3 +150,29 @@ def test_additional_file_appends_both(spark, scratch_dir):
     b = _csv(spark, sample_rows()[:2], scratch_dir, "b")
     table = loading.load_files_in_turn(spark, [a, b], "two_files", os.path.join(scratch_dir, "t"), "csv")
     assert table.count() == 7
+
+
+def test_each_csv_file_is_bound_by_its_own_header(spark, scratch_dir):
+    names = {v: k for k, v in SOURCE_HEADER.items()}
+    folder = os.path.join(scratch_dir, "mixed")
+    for number, order in enumerate([RAW_SCHEMA.names, RAW_SCHEMA.names[::-1]]):
+        rows = spark.createDataFrame([raw_row(dol_vehicle_id=str(number), county="Ashmark", city="Dunby")], RAW_SCHEMA)
+        rows.select(*[F.col(c).alias(names[c]) for c in order]).coalesce(1).write.options(**WRITE).csv(f"{folder}/{number}")
+    read = read_raw_csv(spark, f"{folder}/*").select("dol_vehicle_id", "county", "city")
+    assert sorted(map(tuple, read.collect())) == [("0", "Ashmark", "Dunby"), ("1", "Ashmark", "Dunby")]
+    loaded = load_folder(spark, f"{folder}/1", f"{scratch_dir}/t", f"{scratch_dir}/m", "*.csv", "csv")
+    assert [(r["county"], r["city"]) for r in loaded.collect()] == [("Ashmark", "Dunby")]
+
+
+def test_quarantine_reasons(spark):
+    # Expected by the rules: any integer is integer text, years lie in 1990 to 2030.
+    cases = {"40000": ["bad_year"], "1989": ["bad_year"], "2030.0": [], "x": ["bad_integer"], "2021.5": ["bad_integer"], "": []}
+    raw = spark.createDataFrame([raw_row(model_year=y, city=y) for y in cases], RAW_SCHEMA)
+    good, bad = split_valid(raw)
+    assert {r["city"]: r["reasons"] for r in bad.collect()} == {y: r for y, r in cases.items() if r}
+    assert good.count() == 2
+
+
+def test_points_across_the_180th_meridian(spark):
+    raw = spark.createDataFrame([raw_row(dol_vehicle_id=str(k), vehicle_location=f"POINT ({x} 10.0)") for k, x in enumerate(["179.99", "-179.99", "170.0"])], RAW_SCHEMA)
+    assert sorted(r["dol_vehicle_id"] for r in vehicles_near_point(to_typed(raw), 179.99, 10.0, 5.0).collect()) == [0, 1]

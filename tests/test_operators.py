@@ -48,20 +48,16 @@ def test_kth_smallest_integer_values(spark):
     assert got == {"a": sorted(v for _, v in rows[:1000])[999]}
 
 
-def test_neighbor_range_path_equals_window(spark):
-    rnd = random.Random(3)
-    rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.randint(0, 50), i, rnd.randint(0, 100)) for i in range(2000)]
-    df = spark.createDataFrame(rows, "k long, ts long, id long, v long")
-    for direction in ("previous", "next"):
-        fast = neighbor(df, ["k"], ["ts", "id"], ["id", "v"], direction, "nb", heavy_rows=100)
-        plain = neighbor(df, ["k"], ["ts", "id"], ["id", "v"], direction, "nb", heavy_rows=10**9)
-        a = sorted((r["id"], tuple(r["nb"]) if r["nb"] else None) for r in fast.collect())
-        b = sorted((r["id"], tuple(r["nb"]) if r["nb"] else None) for r in plain.collect())
-        assert a == b
-        w = Window.partitionBy("k").orderBy("ts", "id")
-        fn = F.lag if direction == "previous" else F.lead
-        ref = df.select("id", fn("id").over(w).alias("p")).collect()
-        assert sorted((r["id"], r["p"]) for r in ref) == [(i, nb[0] if nb else None) for i, nb in a]
+def test_neighbor_equals_window(spark):
+    # Few keys over many slices, so most slice edges lie inside a key.
+    df = spark.range(400_000).selectExpr("id % 3 AS k", "pmod(hash(id), 5000) AS ts", "id", "pmod(hash(id, 7), 100) AS v")
+    for direction, plain in (("previous", F.lag), ("next", F.lead)):
+        expected = plain(F.struct("id", "v"), 1).over(Window.partitionBy("k").orderBy("ts", "id"))
+        got = neighbor(df, ["k"], ["ts", "id"], ["id", "v"], direction, "nb").select("id", "nb")
+        both = got.join(df.select("id", expected.alias("want")), "id")
+        assert both.count() == 400_000
+        assert both.where(~F.col("nb").eqNullSafe(F.col("want"))).count() == 0
+
 
 
 def test_heavy_hitters_bounds(spark):

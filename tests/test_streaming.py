@@ -101,14 +101,13 @@ def test_daily_counts_ignore_late_rows(spark, sf001, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_activity_ingest_with_bounded_state(spark, sf001, scratch_dir):
-    import datetime as dt
-
+def test_ingest_keeps_first_deliveries_of_an_older_file(spark, sf001, scratch_dir):
     feed = jobs.feed(spark, sf001)
     src = os.path.join(scratch_dir, "in")
-    _split(feed, src, 3, "feed")
-    out = feeds.ingest_activity(
-        spark, src, os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "cp"),
-        max_files_per_trigger=1, dedupe_horizon=dt.timedelta(days=3650),
-    )
+    os.makedirs(src)
+    middle = F.lit("2024-01-01").cast("timestamp")
+    checkpoint, sink = os.path.join(scratch_dir, "cp"), os.path.join(scratch_dir, "sink")
+    for number, part in enumerate([feed.where(F.col("received_ts") >= middle), feed.where(F.col("received_ts") < middle)]):
+        part.coalesce(1).write.parquet(os.path.join(src, f"feed-{number}"))
+        out = feeds.ingest_activity(spark, os.path.join(src, "feed-*"), sink, checkpoint)
     assert out.count() == out.select("activity_id").distinct().count() == feed.select("activity_id").distinct().count()

@@ -25,12 +25,12 @@ def test_spelling_variants_share_one_key(spark):
 
 
 def test_normalized_counts_sum_to_rows(spark):
-    rows = [raw_row(city=c) for c in ["Yakima", "YAKIMA", "yakima ", "", "Spokane"]] + [raw_row(city="Yakima", state="OR")]
+    rows = [raw_row(city=c) for c in ["Fernhollow", "FERNHOLLOW", "fernhollow ", "", "Millbrook"]] + [raw_row(city="Fernhollow", state="OR")]
     counts = {
         (r["state"], r["city_key"]): r["electric_car_count"]
         for r in cars_per_normalized_city(to_typed(spark.createDataFrame(rows, RAW_SCHEMA))).collect()
     }
-    assert counts == {("NW", "yakima"): 3, ("NW", None): 1, ("NW", "spokane"): 1, ("OR", "yakima"): 1}
+    assert counts == {("NW", "fernhollow"): 3, ("NW", None): 1, ("NW", "millbrook"): 1, ("OR", "fernhollow"): 1}
 
 
 def test_utility_lists(spark):
