@@ -16,10 +16,10 @@ import math
 import os
 import re
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evtally.llm.batches import small_batches
+from evtally.llm.shingles import hash_words, word_bounds
 
-#: Words whose ids a worker remembers at a time.
-REMEMBERED = 500_000
-#: Words that the tokenizer gets at a time.
-TOGETHER = 2000
+#: Places for words whose ids a worker remembers; it starts anew when 70% are taken.
+PLACES = 1 << 20
+#: Words that the tokenizer gets at a time, and that are looked up at a time.
+TOGETHER, LOOKED_UP = 2000, 200_000
 #: Words that the vocabulary's model takes as they are, without the tokenizer's other steps.
 PLAIN = re.compile("[a-z]+")
 
@@ -39,43 +40,99 @@ PLAIN = re.compile("[a-z]+")
 class TextEncoder:
     """Token ids of whole texts as little-endian 32-bit numbers.
 
-    The vocabulary never joins characters across a space or line feed, so a
-    text's ids are those of the words between them, one after the other; the
-    ids of words seen before are remembered.
+    The vocabulary lower-cases texts and never joins characters across white
+    space, nor a letter with a full stop or comma, so a text's ids are those of
+    the parts between, one after the other.  The ids of parts seen before are
+    remembered in a hash table of plain arrays, under a 64-bit hash.
     """
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
+        self.names = np.zeros(PLACES, np.uint64)
+        self.first, self.count = np.zeros(PLACES, np.int32), np.zeros(PLACES, np.int32)
+        self.ids = np.zeros(1 << 16, "<u4")
+        self.taken = self.used = 0
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            known = self.known
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if new:
-                if len(known) > REMEMBERED:
-                    self.known = known = {"": b""}
-                    new = list(dict.fromkeys(words))
-                self._learn(new)
-            yield b"".join([known[w] for w in words])
-
-    def _learn(self, words: list[str]) -> None:
+            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+            start, end = _parts(data)
+            names = np.maximum(hash_words(data, start, end), np.uint64(1))
+            yield b"".join(
+                self._ids(data, start[k : k + LOOKED_UP], end[k : k + LOOKED_UP], names[k : k + LOOKED_UP]) for k in range(0, len(names), LOOKED_UP)
+            )
+
+    def _places(self, names: np.ndarray) -> np.ndarray:
+        """Each name's place, or the free one where it belongs."""
+        at = (names & np.uint64(PLACES - 1)).astype(np.int64)
+        held = self.names[at]
+        rest = np.flatnonzero((held != names) & (held != 0))
+        while len(rest):
+            at[rest] = (at[rest] + 1) & (PLACES - 1)
+            held = self.names[at[rest]]
+            rest = rest[(held != names[rest]) & (held != 0)]
+        return at
+
+    def _ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, names: np.ndarray) -> bytes:
+        at = self._places(names)
+        new = np.flatnonzero(self.names[at] == 0)
+        if len(new):
+            if self.taken + len(new) > 0.7 * PLACES:
+                self.names[:] = 0
+                self.taken = self.used = 0
+                new = np.arange(len(names))
+            new = new[np.unique(names[new], return_index=True)[1]]
+            self._learn([data[a:b].tobytes().decode("utf-8", "surrogatepass") for a, b in zip(start[new], end[new], strict=True)], names[new])
+            at = self._places(names)
+        count = self.count[at].astype(np.int64)
+        before = np.cumsum(count) - count
+        return self.ids[np.repeat(self.first[at] - before, count) + np.arange(count.sum())].tobytes()
+
+    def _learn(self, words: list[str], names: np.ndarray) -> None:
+        found: list[list[int]] = [[]] * len(words)
         other = []
-        for w in words:
+        for k, w in enumerate(words):
             plain = w.lower() if w.isascii() else w
             if PLAIN.fullmatch(plain):
-                self.known[w] = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
+                found[k] = [t.id for t in self.model.tokenize(plain)]
             else:
-                other.append(w)
+                other.append(k)
         for k in range(0, len(other), TOGETHER):
             part = other[k : k + TOGETHER]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[w] = array("I", e.ids).tobytes()
+            for n, e in zip(part, self.tokenizer.encode_batch_fast([words[n] for n in part], add_special_tokens=False), strict=True):
+                found[n] = e.ids
+        count = np.array([len(ids) for ids in found], np.int64)
+        needed = self.used + int(count.sum())
+        if needed > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(needed - len(self.ids), len(self.ids) // 2), "<u4")])
+        self.ids[self.used : needed] = np.fromiter(chain.from_iterable(found), np.uint32, needed - self.used)
+        first = self.used + np.cumsum(count) - count
+        for name, a, n in zip(names.tolist(), first.tolist(), count.tolist(), strict=True):
+            at = name & (PLACES - 1)
+            while self.names[at]:
+                at = (at + 1) & (PLACES - 1)
+            self.names[at], self.first[at], self.count[at] = name, a, n
+        self.taken += len(words)
+        self.used = needed
+
+
+def _parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word, with a full stop or comma after its last
+    letter as a part of its own: it makes for fewer different parts."""
+    start, end = word_bounds(data)
+    letter = data[np.maximum(end - 2, 0)] | 32
+    last = data[end - 1]
+    split = (end - start > 1) & (letter >= 97) & (letter <= 122) & ((last == 46) | (last == 44))
+    at = np.arange(len(start)) + np.cumsum(split) - split
+    starts, ends = np.empty((2, len(start) + int(split.sum())), np.int64)
+    starts[at], ends[at] = start, end - split
+    starts[at[split] + 1], ends[at[split] + 1] = end[split] - 1, end[split]
+    return starts, ends
 
 
 @lru_cache(maxsize=1)

@@ -40,21 +40,28 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each word between ASCII white space, A to Z as a to z."""
-    if not text:
-        return np.empty(0, np.uint64)
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words between ASCII white space start and end, in bytes."""
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(inside))
-    start, end = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each stretch of bytes, A to Z as a to z."""
     power, inverse = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[: len(data)], out=total[1:])
     return mixed((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash for each word of a text."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    return hash_words(data, *word_bounds(data))
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """The distinct shingles of ``size`` words, in ascending order; a text of
     fewer words is one shingle, one without words has none."""
