@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for this package's tables, stages and checkpoints.
@@ -88,12 +90,17 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     read it back.
 
     This cuts the lineage like a reliable checkpoint, survives the loss of
-    executors, and computes ``df`` exactly once.  Meant for small
-    intermediate tables (per-group state, summaries, report results).
+    executors, and computes ``df`` exactly once.  Its shuffle files are of no
+    more use then, so Spark removes them at once, not when the session ends.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
