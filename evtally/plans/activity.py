@@ -28,17 +28,15 @@ def _over_feed(body: str) -> str:
     return f"WITH feed AS ({DEDUPED_ACTIVITY_SQL})\n{body}"
 
 
-def distinct_transactions(feed: DataFrame) -> DataFrame:
-    """One row per ``activity_id``, the earliest delivery of it.
+def distinct_transactions(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``activity_id``, with the given columns (all by default).
 
-    Redeliveries are copies, so any one would do; keeping the earliest
-    ``received_ts`` makes the choice explicit.  The aggregate is partial, so
-    a transaction redelivered many times costs one row per task.
+    Redeliveries are copies, so distinct rows are distinct transactions.  The
+    aggregate is partial: a transaction redelivered many times costs one row
+    per task, and only the named columns are read.
     """
-    first = feed.groupBy("activity_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in ACTIVITY_COLUMNS]), "received_ts").alias("_row")
-    )
-    return first.select(*[F.col(f"_row.{c}").alias(c) for c in ACTIVITY_COLUMNS])
+    wanted = ACTIVITY_COLUMNS if columns is None else ["activity_id", *columns]
+    return feed.select(*wanted).distinct()
 
 
 def _once(feed: DataFrame, deduplicated: bool) -> DataFrame:
@@ -106,7 +104,7 @@ DELAY_BANDS = [("under_1h", 3600), ("under_1d", 86400), ("under_7d", 7 * 86400),
 
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """How late transactions arrive, per type and delay band."""
-    rows = distinct_transactions(feed)
+    rows = distinct_transactions(feed, ["transaction_type", "transaction_ts", "received_ts"])
     delay_us = F.unix_micros("received_ts") - F.unix_micros("transaction_ts")
     band = F.lit("later")
     for label, seconds in reversed(DELAY_BANDS):
@@ -133,7 +131,8 @@ def monthly_registrations_cumulative(feed: DataFrame) -> DataFrame:
     """New registrations and deregistrations per county and UTC month, with
     the running net total per county.  The running sum is a window over the
     monthly counts, a few dozen rows per county."""
-    rows = distinct_transactions(feed).where(F.col("transaction_type").isin(NEW, DEREGISTER))
+    changes = feed.where(F.col("transaction_type").isin(NEW, DEREGISTER))
+    rows = distinct_transactions(changes, ["county", "transaction_type", "transaction_ts"])
     month = F.trunc(utc_date(F.col("transaction_ts")), "month")
     monthly = rows.groupBy("county", month.alias("month")).agg(
         F.count(F.when(F.col("transaction_type") == NEW, 1)).alias("new"),
@@ -234,9 +233,8 @@ def transfer_price_by_make(feed: DataFrame, typed: DataFrame) -> DataFrame:
     """Number of ownership transfers with a price, and their lower median
     price, per make.  The median is exact and computed without gathering a
     make's prices in one task (see ``evtally.operators.quantiles``)."""
-    transfers = distinct_transactions(feed).where(
-        (F.col("transaction_type") == TRANSFER) & F.col("sale_price").isNotNull()
-    )
+    priced_transfers = feed.where((F.col("transaction_type") == TRANSFER) & F.col("sale_price").isNotNull())
+    transfers = distinct_transactions(priced_transfers, ["dol_vehicle_id", "sale_price"])
     priced = transfers.select("dol_vehicle_id", "sale_price").join(vehicle_makes(typed), "dol_vehicle_id")
     medians = lower_median(priced, ["make"], "sale_price")
     return medians.select("make", F.col("n").alias("transfers"), F.col("sale_price").alias("median_price"))
@@ -290,7 +288,8 @@ def net_registrations_by_postal_code_quarter(feed: DataFrame) -> DataFrame:
     """New registrations, deregistrations and their difference per postal
     code and UTC quarter (first day of the quarter), from the feed with
     redeliveries counted once: where the fleet grows or shrinks."""
-    rows = distinct_transactions(feed).where(F.col("transaction_type").isin(NEW, DEREGISTER))
+    changes = feed.where(F.col("transaction_type").isin(NEW, DEREGISTER))
+    rows = distinct_transactions(changes, ["postal_code", "transaction_type", "transaction_ts"])
     quarter = F.trunc(utc_date(F.col("transaction_ts")), "quarter")
     counts = rows.groupBy("postal_code", quarter.alias("quarter")).agg(
         F.count(F.when(F.col("transaction_type") == NEW, 1)).alias("new"),

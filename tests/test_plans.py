@@ -33,6 +33,20 @@ def test_vehicles_in_city_pushes_filter_to_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(city), EqualTo(city,Cedarholm)]" in plan
 
 
+@pytest.mark.parametrize(
+    "name,unread",
+    [
+        ("late_arrivals_report", "odometer"),
+        ("monthly_transactions_cumulative", "postal_code"),
+        ("net_registrations_by_postal_code_quarter", "county"),
+    ],
+)
+def test_feed_reports_read_their_columns_and_hash(spark, sf001, name, unread):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    assert "transaction_type" in plan and unread not in plan
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
