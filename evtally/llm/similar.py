@@ -83,10 +83,10 @@ def _dense(common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     return counts
 
 
-def _long_prefix(n: Column, percent: int) -> Column:
-    """How many of its rarest shingles a set needs to share some with any
-    similar one."""
-    return F.least(n, n - F.ceil(n * percent / 100) + SHARED)
+def _least_shared(n: Column, percent: int) -> Column:
+    """How many of its rarest shingles a set of ``n`` has in common with those of
+    any similar one."""
+    return F.least(F.lit(SHARED), F.ceil(n * percent / 100))
 
 
 def _pairs_sharing(pairs: DataFrame, least_shared: Column) -> DataFrame:
@@ -180,14 +180,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     whole = Window.partitionBy("shingle")
     rare = rare.withColumn("nodes", F.count("*").over(whole)).withColumn("leader", F.min(F.struct("key", "n")).over(whole)).where("nodes > 1")
     rare = materialize(rare.drop("nodes"), "similar_rare")
-    contested = rare.groupBy("key", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= F.least(F.lit(SHARED), F.col("n")))
-    # Shingles that no other set has limit the overlap, and so the size of a similar set.
-    alone = _long_prefix(F.col("n"), percent) - F.col("shared")
-    most = F.floor((F.col("n") - alone) * (100 + percent) / percent) - F.col("n")
-    contested = contested.withColumn("most", most).where(F.col("most") * 100 >= F.col("n") * percent)
-    # How many others a set may lack in one that is no smaller.
-    spare = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) - alone
-    contested = materialize(contested.select("key", "most", spare.alias("spare")), "similar_contested")
+    contested = rare.groupBy("key", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= _least_shared(F.col("n"), percent))
+    contested = materialize(contested.select("key"), "similar_contested")
 
     def commonest_first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = _dense(common)
@@ -199,32 +193,36 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     sets = materialize(sets, "similar_contested_sets")
     rare = rare.join(contested.hint("merge"), "key")
 
-    led = rare.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("na"), F.col("key").alias("b"), F.col("n").alias("nb"), "most")
-    sizes = (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (F.col("na") <= F.col("most"))
-    led = _pairs_sharing(led.where((F.col("a") != F.col("b")) & sizes), F.least(F.lit(SHARED), F.col("na"), F.col("nb")))
+    led = rare.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("na"), F.col("key").alias("b"), F.col("n").alias("nb"))
+    sizes = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+    led = _pairs_sharing(led.where((F.col("a") != F.col("b")) & sizes), _least_shared(F.greatest("na", "nb"), percent))
     links = _verified(led, sets, percent, key_type)
     found = materialize(connected_components(links), "similar_components")
 
     # Pairs that share a shingle and aren't in one component yet have a row
     # outside the shingle's largest component.
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("place"))
-    grouped = rare.withColumn("first", turn <= F.col("spare") + 1).drop("leader", "place")
+    # If a shingle is the rarest that two sets share, each lacks all that come before it,
+    # and those between it and the next ones that they can share.
+    onward = Window.partitionBy("key").orderBy("place")
+    lacks = F.when(_least_shared(F.col("n"), percent) == SHARED, F.lead("place", SHARED - 1).over(onward) - (SHARED - 1)).otherwise(F.col("place"))
+    grouped = rare.withColumn("lacks", lacks).where("lacks is not null").drop("leader", "place")
+    # A set that is no larger than the other may lack fewer.
+    grouped = grouped.withColumn("first", F.col("n") - F.col("lacks") >= F.ceil(2 * percent * F.col("n") / (100 + percent)))
     grouped = grouped.join(found, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key")).drop("node")
     grouped = materialize(grouped, "similar_open")
     by_component = grouped.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
     largest = by_component.groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
     still_open = grouped.join(largest.select("shingle", F.col("largest.component").alias("main")), "shingle")
     still_open = materialize(still_open.withColumn("outside", F.col("component") != F.col("main")).drop("main"), "similar_open")
-    # Of the smaller set's first shingles, one more than it may lack, the larger one has some.
-    # Of two equally large ones, that with less to spare counts as smaller.
     smaller, larger = still_open.where("first").alias("x"), still_open.alias("y")
+    needed = percent * (F.col("x.n") + F.col("y.n"))
     fits = (
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.component") != F.col("y.component"))
-        & (F.struct("x.n", "x.spare", "x.key") < F.struct("y.n", "y.spare", "y.key"))
+        & (F.struct("x.n", "x.key") < F.struct("y.n", "y.key"))
+        & ((F.col("x.n") - F.col("x.lacks")) * (100 + percent) >= needed)
+        & ((F.col("y.n") - F.col("y.lacks")) * (100 + percent) >= needed)
         & (F.col("x.n") * 100 >= F.col("y.n") * percent)
-        & (F.col("x.n") <= F.col("y.most"))
-        & (F.col("y.n") <= F.col("x.most"))
     )
     crossing = smaller.where("outside").join(larger, fits).union(smaller.where("not outside").join(larger.where("outside"), fits))
     crossing = crossing.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()

@@ -68,6 +68,20 @@ def test_similar_groups_equal_brute_force(corpus, size, percent):
     assert got == _linked(corpus.select("doc_id", "text").collect(), size, percent)
 
 
+@pytest.mark.parametrize("percent", [85, 60])
+def test_cut_and_extended_copies_are_linked(spark, percent):
+    rnd = random.Random(5)
+    rows = []
+    for k in range(0, 600, 10):  # a text, and longer ones that hold it, in both orders of their keys
+        words = _prose(rnd, rnd.randint(5, 120)).split()
+        more = _prose(rnd, max(1, len(words) * (100 - percent) // 110)).split()
+        copies = [words, more + words, words + more, words[: len(words) // 2] + more + words[len(words) // 2 :]]
+        rows += [(k + j, " ".join(c)) for j, c in enumerate(copies if k % 20 else copies[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs, percent=percent).collect()}
+    assert got == _linked(rows, 4, percent)
+
+
 def test_text_statistics_equal_brute_force(corpus):
     rows = corpus.select("text", text_statistics(F.col("text")).alias("s")).collect()
     for text, s in rows:
