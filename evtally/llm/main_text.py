@@ -3,8 +3,10 @@
 The standard library's parser reads a page as a stream of events, which are cut
 into lines at block elements.  Each line's ratio of text to tags is smoothed
 over its neighbours with a Gaussian, and lines above a threshold between the
-page's low and high ratios form the content clusters.  The regions of the page
-that hold a cluster are kept whole, so short paragraphs of an article stay.
+page's low and high ratios form the content clusters.  Articles that hold a
+cluster are kept whole, so their short paragraphs stay.  On pages without an
+article, the smallest region around all clusters is kept whole, with the page's
+heading; only link lists before and after the clusters are left out.
 Elements whose name, role or class marks them as menus, headers, footers,
 adverts, notices, forms or comments are no content whatever their ratio.
 
@@ -48,14 +50,16 @@ ARTICLE = frozenset(["article", "main"])
 
 
 class PageLines(HTMLParser):
-    """The lines of a page: text, number of tags in them and region."""
+    """The lines of a page: text, number of tags in them, region, whether in an
+    article, whether all of it is links, and whether it is a main heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, bool]] = []  # name, outside, region, in an article
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.regions = 0
+        self.lines: list[tuple[str, int, int, bool, bool, bool]] = []
+        self.around = [0]  # the region around each region
         self.parts: list[str] = []
+        self.unlinked = False
         self.tags = 0
 
     def _now(self) -> tuple[str, bool, int, bool]:
@@ -66,8 +70,9 @@ class PageLines(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             _, _, region, article = self._now()
-            self.lines.append((text, self.tags, region, article))
-        self.parts, self.tags = [], 0
+            heading = any(name == "h1" for name, *_ in self.open)
+            self.lines.append((text, self.tags, region, article, not self.unlinked, heading))
+        self.parts, self.tags, self.unlinked = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and tag in CLOSES.get(self.open[-1][0], ()):
@@ -98,8 +103,8 @@ class PageLines(HTMLParser):
                 or (tag == "article" and article and bool(MARKED.search(f"{values.get('class')} {values.get('id')}")))
             )
         if tag in REGIONS and not article:
-            self.regions += 1
-            region = self.regions
+            self.around.append(region)
+            region = len(self.around) - 1
         self.open.append((tag, outside, region, article or tag in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,6 +125,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._now()[1]:
             self.parts.append(data)
+            if not self.unlinked and not data.isspace():
+                self.unlinked = all(name != "a" for name, *_ in self.open)
 
 
 def content_clusters(text_lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -132,6 +139,29 @@ def content_clusters(text_lengths: np.ndarray, tags: np.ndarray, sigma: float =
     return smooth >= min(smooth.std() + smooth.min(), smooth.max())
 
 
+def _content_region(lines: list[tuple], content: np.ndarray, around: list[int]) -> list[str]:
+    """The lines of the smallest region around all content clusters."""
+    paths = []
+    for _, _, region, *_ in lines:
+        path = [region]
+        while path[-1]:
+            path.append(around[path[-1]])
+        paths.append(path[::-1])
+    unlinked = content & ~np.array([line[4] for line in lines])
+    inside = np.flatnonzero(unlinked if unlinked.any() else content)
+    first, last = int(inside[0]), int(inside[-1])
+    low, high = min(paths[k] for k in inside), max(paths[k] for k in inside)
+    depth = next((d for d, (a, b) in enumerate(zip(low, high, strict=False)) if a != b), min(len(low), len(high)))
+    # A block with a single line is a paragraph, not a section.
+    while depth > 1 and sum(path[:depth] == low[:depth] for path in paths) == 1:
+        depth -= 1
+    kept = [path[:depth] == low[:depth] and (first <= k <= last or not lines[k][4]) for k, path in enumerate(paths)]
+    heading = max((k for k in range(first) if lines[k][5]), default=None)
+    if heading is not None:
+        kept[heading] = True
+    return [line[0] for line, stays in zip(lines, kept, strict=True) if stays]
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks in order, joined by empty lines."""
     if not html:
@@ -141,13 +171,16 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines
-    if any(article for *_, article in lines):
+    has_article = any(line[3] for line in lines)
+    if has_article:
         lines = [line for line in lines if line[3]]
     if not lines:
         return ""
     content = content_clusters(np.array([len(t) for t, *_ in lines], float), np.array([n for _, n, *_ in lines], float))
+    if not has_article:
+        return "\n\n".join(_content_region(lines, content, page.around))
     kept = {line[2] for line, inside in zip(lines, content, strict=True) if inside}
-    return "\n\n".join(text for text, _, region, _ in lines if region in kept)
+    return "\n\n".join(text for text, _, region, *_ in lines if region in kept)
 
 
 def extract_main_text(html: Column) -> Column:

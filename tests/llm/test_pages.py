@@ -61,6 +61,20 @@ def test_content_is_found_without_an_article():
     assert main_text(PAGE % body).count("\n\n") == 3
 
 
+def test_paragraphs_in_blocks_of_their_own_are_kept():
+    menu = "<div><a>a</a> <a>b</a></div>"
+    for sizes in ([9, 3, 7, 1, 8], [5, 5, 90, 5, 5, 5, 5], [6]):
+        texts = ["Title", *[f"{k} " + "Sentence of the text. " * n for k, n in enumerate(sizes)]]
+        wanted = "\n\n".join(t.strip() for t in texts)
+        for tag in ("div", "section"):
+            blocks = "".join(f"<{tag}>{t}</{tag}>" for t in texts)
+            assert main_text(PAGE % (menu + blocks + menu)) == wanted
+        one = "<div><h1>Title</h1></div><div>%s</div>" % "".join(f"<p>{t}</p>" for t in texts[1:])
+        assert main_text(PAGE % (menu + one + menu)) == wanted
+    cells = "<table><tr><td>Year<td>2024</table>"
+    assert "Year\n\n2024" in main_text(PAGE % ("<div>%s<p>%s</p></div>" % (f"<p>{'Sentence. ' * 30}</p>{cells}", "Sentence. " * 30)))
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>"), (4, "plain & simple"), (5, "<" * 5000)], "id int, html string")
     texts = {r["id"]: r["t"] for r in pages.select("id", extract_main_text(F.col("html")).alias("t")).collect()}
