@@ -108,6 +108,21 @@ def test_languages_of_held_out_texts(corpus):
     assert {r[0] for r in corpus.select(identify_language(F.col("text"), none)["language"]).collect()} == {"und"}
 
 
+def test_texts_of_other_languages_are_rejected(spark):
+    rnd = random.Random(12)
+    learned = {"xa": "ka lo mi ten sur va po ri den al", "xb": "schu ber ge wen tz ung ein ach"}
+    rows = [(k, _prose(rnd, rnd.randint(20, 200), learned[name]), name) for k in range(300) for name in [("xa", "xb")[k % 2]]]
+    near = "ka lo mi fro gni spe dul bho cri wex"  # shares a third of its syllables with xa
+    rows.append((999, _prose(rnd, 80, near), "xa"))  # a wrong label
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    sizes = (10, 20, 50, 150, 1000)
+    texts = [(name, _prose(rnd, n, syllables)) for name, syllables in [*learned.items(), ("near", near)] for n in sizes for _ in range(20)]
+    found = spark.createDataFrame(texts, "lang string, text string").select("lang", identify_language(F.col("text"), model).alias("f")).collect()
+    right = [r["f"]["accepted"] and r["f"]["language"] == r["lang"] for r in found if r["lang"] != "near"]
+    assert np.mean(right) >= 0.98
+    assert np.mean([r["f"]["accepted"] for r in found if r["lang"] == "near"]) <= 0.02
+
+
 def test_toxic_words_are_learnt(spark):
     rnd = random.Random(3)
     texts = [(k, _prose(rnd, 80) + (f" you {rnd.choice(['grubbel', 'snorkwit'])} there" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
