@@ -30,7 +30,7 @@ SITE_RULES = [
     *site_rule("com/fr/", "allow"),
     *site_rule("com/de/", "block"),
 ]
-UNWANTED_SITES = [UrlRule(f"*{word}*/**", "block") for word in ("casino", "adult-", "porn", "free-bets", "spam-farm")]
+UNWANTED_SITES = [UrlRule(glob, "block") for word in ("casino", "adult-", "porn", "free-bets", "spam-farm") for glob in (f"*{word}*/**", f"*{word}*")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

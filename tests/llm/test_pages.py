@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from evtally.llm.main_text import extract_main_text, main_text
+from evtally.llm.queries import UNWANTED_SITES
 from evtally.llm.url_rules import UrlAutomaton, UrlRule, judge_url, site_rule, url_host, url_path
 
 
@@ -46,6 +47,11 @@ def test_site_rules_and_odd_urls(spark):
     assert {r["url"]: (r["h"], r["p"], r["j"]["rule"], r["j"]["verdict"]) for r in rows} == cases
 
 
+def test_home_pages_of_unwanted_sites_are_blocked():
+    urls = ["best-casino.example", "best-casino.example/", "best-casino.example/a/b", "example.org/casino", "example.org"]
+    assert [int(won) >= 0 for won in UrlAutomaton(UNWANTED_SITES).first_match(urls)] == [True, True, True, False, False]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
 <div class="cookie-notice">We use cookies</div><div class="ad">Buy now</div>%s<aside>See also</aside>
 <form><input><button>Go</button></form><div id="comments"><p>First!</p></div><footer>&copy; 2024</footer></body></html>"""
