@@ -85,16 +85,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the storage root and
-    read it back.
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back.
 
-    This cuts the lineage like a reliable checkpoint, survives the loss of
-    executors, and computes ``df`` exactly once.  Its shuffle files are of no
-    more use then, so Spark removes them at once, not when the session ends.
+    Its shuffle files are of no more use then, so Spark removes them at once,
+    not when the session ends.
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, purpose)
     before = spark.conf.get(REMOVE_SHUFFLES)
     spark.conf.set(REMOVE_SHUFFLES, "true")
     try:
@@ -104,6 +101,52 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the storage root and
+    read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of
+    executors, and computes ``df`` exactly once.
+    """
+    return _stored(df, fresh_folder(df.sparkSession, purpose))
+
+
+class Stages:
+    """Stored intermediate tables that live until the job no longer reads them.
+
+    ``store`` works like ``materialize``.  ``remove`` deletes tables whose
+    successors are stored; leaving the ``with`` block deletes all but those
+    handed to ``keep``, also after an error.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = fresh_folder(self._spark, purpose)
+        self._paths.append((df, path))
+        stored = _stored(df, path)
+        self._paths[-1] = stored, path
+        return stored
+
+    def remove(self, *tables: DataFrame) -> None:
+        for held in [x for x in self._paths if any(x[0] is t for t in tables)]:
+            remove_own_folder(self._spark, held[1])
+            self._paths.remove(held)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Leave ``table`` in place for the job's result to read."""
+        self._paths = [x for x in self._paths if x[0] is not table]
+        return table
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove(*[table for table, _ in self._paths])
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a text file, compressed or not; None if it is empty."""
     fs, jpath = _fs(spark, path)
