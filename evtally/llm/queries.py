@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evtally.llm.alignment import align_tokenizers, default_vocabularies
 from evtally.llm.batches import small_batches
 from evtally.llm.language import fit_language_model, identify_language
 from evtally.llm.main_text import extract_main_text
@@ -21,6 +22,7 @@ from evtally.llm.secrets import fit_secret_tagger, secret_spans
 from evtally.llm.similar import similar_groups
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
 from evtally.llm.url_rules import UrlRule, judge_url, site_rule, url_host, url_path
+from evtally.llm.vector_groups import vector_groups
 
 #: Sites with a verdict of their own, then globs for sites that are nowhere wanted.
 SITE_RULES = [
@@ -103,6 +105,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokenizers(_table(spark, folder, "documents"), *default_vocabularies())
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate vectors of every embedding, linked by a cosine
+    of 0.9 or more; the first of each group is kept."""
+    groups = vector_groups(_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def _listed(spans):
     """Spans as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
