@@ -3,10 +3,13 @@
 Two texts are linked when their sets of shingles have a Jaccard similarity of at
 least a threshold.  All sets are in one global order, by how common a shingle is
 in the corpus.  In that order, two similar sets share some of their rarest
-shingles, which finds the candidates.  The sets to compare with one text are
-then read as a prefix tree: sorted by their common shingles first, each goes on
-from the overlap that it shares with the one before, and a branch ends as soon as
-the shingles left can't reach the threshold.
+shingles, which finds the candidates.  A bitmap of each set then gives the least
+number of shingles in which two sets differ; pairs that differ too much go.
+
+The sets of the remaining pairs are stored in prefix trees, one for each task and
+each set once in it, commonest shingles first.  A set is compared with all its
+partners in one walk through the tree: partners share the overlap of their common
+path, and a path ends as soon as the shingles left can't reach the threshold.
 
 Large groups of copies need no comparison of all their pairs.  Equal sets are one
 node.  First each node is compared with one leader for each rare shingle; then
@@ -19,6 +22,7 @@ and those without words have none and are linked with nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,14 +33,16 @@ from pyspark.sql import functions as F
 from evtally.llm.batches import small_batches
 from evtally.llm.components import connected_components
 from evtally.llm.shingles import mixed, shingle_set
-from evtally.sources.storage import materialize
+from evtally.sources.storage import Stages
 
 #: Shingles are counted in 2**22 buckets; only buckets with more than chance would give are named.
 COUNT_BITS = 22
 #: Rare shingles that two candidates share at least.
 SHARED = 4
-#: Sets in one prefix tree at most.
-TREE_SETS = 2000
+#: Shingles in one prefix tree, about.
+TREE_SHINGLES = 2_000_000
+#: Bits of the bitmap that bounds the difference of two sets.
+BITMAP = 1024
 
 
 def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,55 +100,104 @@ def _pairs_sharing(pairs: DataFrame, least_shared: Column) -> DataFrame:
     return pairs.groupBy("a", "na", "b", "nb").agg(F.count("*").alias("shared")).where(F.col("shared") >= least_shared).select("a", "b")
 
 
-def _tree_links(percent: int, schema_names: list[str]):
-    """Reads, for each probe, its own set and then others in tree order."""
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 buckets, whether it holds an odd number of shingles.
 
-    def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, probe, before, overlap = None, None, None, None
-        for frame in frames:
-            found = []
-            for a, part, is_member, key, shingles in zip(*[frame[c] for c in schema_names], strict=True):
-                if not is_member:
-                    group, probe, before = (a, part), np.sort(shingles), None
-                    continue
-                if group != (a, part):
-                    raise ValueError(f"the set of {a} is missing")
-                # Overlap needed: |x & y| >= t / (1 + t) * (|x| + |y|).
-                needed = -(-percent * (len(probe) + len(shingles)) // (100 + percent))
-                spare = len(shingles) - needed
-                shared = 0
-                if before is not None:
-                    m = min(len(before), len(shingles), len(overlap) - 1)
-                    differ = before[:m] != shingles[:m]
-                    shared = int(np.argmax(differ)) if differ.any() else m
-                now = np.zeros(len(shingles) + 1, np.int64)
-                if shared:
-                    now[: shared + 1] = overlap[: shared + 1]
-                at, step = shared, 64
-                while at < len(shingles) and at - now[at] <= spare:
-                    end = min(at + step, len(shingles))
-                    place = np.minimum(np.searchsorted(probe, shingles[at:end]), len(probe) - 1)
-                    now[at + 1 : end + 1] = now[at] + np.cumsum(probe[place] == shingles[at:end])
-                    at, step = end, step * 4
-                before, overlap = shingles, now[: at + 1]
-                if at == len(shingles) and now[at] >= needed:
-                    found.append((a, key))
-            yield pd.DataFrame(found, columns=["a", "b"])
-
-    return links
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int, key_type: str) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    pairs = materialize(
-        pairs.select("a", "b").withColumn("part", F.lit(0)).withColumn("row", F.row_number().over(Window.partitionBy("a").orderBy("b")))
-        .select("a", "b", F.floor(F.col("row") / TREE_SETS).cast("int").alias("part")),
-        "similar_pairs",
-    )
-    members = pairs.join(sets, F.col("b") == F.col("key")).select("a", "part", F.lit(True).alias("is_member"), "key", "shingles")
-    probes = pairs.select("a", "part").distinct().join(sets, F.col("a") == F.col("key")).select("a", "part", F.lit(False).alias("is_member"), "key", "shingles")
-    together = members.union(probes).repartition("a", "part").sortWithinPartitions("a", "part", "is_member", "shingles")
-    return materialize(together.mapInPandas(_tree_links(percent, together.columns), f"a {key_type}, b {key_type}"), "similar_links")
+    Sets differ by at least as many shingles as their bitmaps do by bits.
+    """
+    odd = np.bincount((shingles & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _not_too_different(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose bitmaps leave open that they are similar."""
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("key").alias(side), F.col("n").alias(f"{side}_n"), F.col("bitmap").alias(f"{side}_bits")), side)
+    bits = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return pairs.where(bits * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b", "a_n", "b_n")
+
+
+class PrefixTree:
+    """Sets of numbers in one order, stored so that equal beginnings are one path."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        size = [len(s) for s in sets]
+        names, numbered = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sets = np.split(numbered.ravel(), np.cumsum(size)[:-1])
+        in_order = sorted(range(len(sets)), key=lambda k: self.sets[k].astype(">u4").tobytes())
+        #: Each set's place among the leaves, and how far it follows the path of the leaf before.
+        self.place = np.empty(len(sets), np.int64)
+        self.place[in_order] = np.arange(len(sets))
+        self.shared = np.array([0] + [self._common(self.sets[x], self.sets[y]) for x, y in zip(in_order, in_order[1:], strict=False)], np.int64)
+        self.wanted = np.zeros(len(names), bool)
+
+    @staticmethod
+    def _common(x: np.ndarray, y: np.ndarray) -> int:
+        n = min(len(x), len(y))
+        differ = x[:n] != y[:n]
+        return int(np.argmax(differ)) if differ.any() else n
+
+    def similar(self, probe: int, others: np.ndarray, percent: int) -> list[int]:
+        """Those of ``others`` whose sets are similar enough to that of ``probe``."""
+        own = self.sets[probe]
+        self.wanted[own] = True
+        found, before, overlap = [], -1, np.zeros(1, np.int64)
+        for k in others[np.argsort(self.place[others])].tolist():
+            path = self.sets[k]
+            # Overlap needed: |x & y| >= t / (1 + t) * (|x| + |y|).
+            needed = -(-percent * (len(own) + len(path)) // (100 + percent))
+            spare = len(path) - needed
+            at = 0
+            if before >= 0:
+                at = min(int(self.shared[before + 1 : self.place[k] + 1].min(initial=len(path))), len(overlap) - 1)
+            now = np.zeros(len(path) + 1, np.int64)
+            now[: at + 1] = overlap[: at + 1]
+            step = 64
+            while at < len(path) and at - now[at] <= spare:
+                end = min(at + step, len(path))
+                now[at + 1 : end + 1] = now[at] + np.cumsum(self.wanted[path[at:end]])
+                at, step = end, step * 4
+            before, overlap = int(self.place[k]), now[: at + 1]
+            if at == len(path) and now[at] >= needed:
+                found.append(k)
+        self.wanted[own] = False
+        return found
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, key_type: str, stages: Stages) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar enough.
+
+    Pairs that hang together go to one tree.  Those of a large component are dealt
+    out by the hash of ``b``.
+    """
+    pairs = stages.store(pairs, "similar_pairs")
+    components = connected_components(pairs.select("a", "b"))
+    pairs = pairs.join(components.withColumnRenamed("node", "b"), "b")
+    sizes = pairs.groupBy("component").agg(F.sum("b_n").alias("size"))
+    pairs = pairs.join(sizes, "component").withColumn("slice", F.pmod(F.xxhash64("b"), F.ceil(F.col("size") / TREE_SHINGLES)))
+    total = pairs.agg(F.sum("b_n")).first()[0] or 0
+    tree = F.pmod(F.xxhash64("component", "slice"), F.lit(math.ceil(total / TREE_SHINGLES) or 1)).cast("int")
+    dealt = stages.store(pairs.select(tree.alias("tree"), "a", "b"), "similar_pairs")
+    stages.remove(pairs)
+    needed = dealt.select(F.col("tree").alias("of"), F.col("a").alias("key")).union(dealt.select("tree", "b")).distinct()
+
+    def links(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if not len(asked):
+            return pd.DataFrame({"a": [], "b": []})
+        keys = pd.Index(stored["key"])
+        tree = PrefixTree(stored["shingles"].tolist())
+        a, b = keys.get_indexer(asked["a"]), keys.get_indexer(asked["b"])
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        starts = np.flatnonzero(np.diff(a, prepend=-1))
+        found = [(a[start], k) for start, others in zip(starts, np.split(b, starts[1:]), strict=True) for k in tree.similar(int(a[start]), others, percent)]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": keys[found[:, 0]], "b": keys[found[:, 1]]})
+
+    found = needed.join(sets, "key").groupBy("of").cogroup(dealt.groupBy("tree")).applyInPandas(links, f"a {key_type}, b {key_type}")
+    found = stages.store(found, "similar_links")
+    stages.remove(dealt)
+    return found
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
@@ -153,7 +208,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     Keys must be unique; repeated rows are linked with each other.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    with Stages(docs.sparkSession) as stages:
+        return _groups(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), size, percent, stages).withColumnRenamed("key", key)
+
+
+def _groups(texts: DataFrame, size: int, percent: int, stages: Stages) -> DataFrame:
     key_type = texts.schema["key"].dataType.simpleString()
     common = common_shingles(texts, size)
 
@@ -167,21 +226,28 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                 marks = mixed(s ^ np.uint64(0x5851F42D4C957F2D)).view(np.int64), mixed(s + np.uint64(0x14057B7EF767814F)).view(np.int64)
                 needed = -(-n * percent // 100)
                 rare = _ordered(s, counts)[: n - needed + SHARED] if n else s
-                rows.append((k, n, int(marks[0].sum()), int(marks[1].sum()), rare.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["key", "n", "m1", "m2", "rare"])
+                rows.append((k, n, int(marks[0].sum()), int(marks[1].sum()), _bitmap(s), rare.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["key", "n", "m1", "m2", "bitmap", "rare"])
 
-    described = materialize(texts.mapInPandas(rarest, f"key {key_type}, n int, m1 bigint, m2 bigint, rare array<bigint>"), "similar_sets")
+    schema = f"key {key_type}, n int, m1 bigint, m2 bigint, bitmap array<bigint>, rare array<bigint>"
+    described = stages.store(texts.mapInPandas(rarest, schema), "similar_sets")
     same = ["n", "m1", "m2"]
-    classes = materialize(described.where("n > 0").groupBy(*same).agg(F.min("key").alias("node")), "similar_classes")
+    classes = stages.store(described.where("n > 0").groupBy(*same).agg(F.min("key").alias("node")), "similar_classes")
     nodes = described.join(classes.select("node"), F.col("key") == F.col("node"), "left_semi")
 
-    # Rare shingles that several nodes have.
+    # Rare shingles that several nodes have, with one of them as leader.
     rare = nodes.select("key", "n", F.posexplode("rare").alias("place", "shingle"))
-    whole = Window.partitionBy("shingle")
-    rare = rare.withColumn("nodes", F.count("*").over(whole)).withColumn("leader", F.min(F.struct("key", "n")).over(whole)).where("nodes > 1")
-    rare = materialize(rare.drop("nodes"), "similar_rare")
+    led = rare.groupBy("shingle").agg(F.min(F.struct("key", "n")).alias("leader"), F.count("*").alias("nodes")).where("nodes > 1").drop("nodes")
+    rare = stages.store(rare.join(led, "shingle"), "similar_rare")
     contested = rare.groupBy("key", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= _least_shared(F.col("n"), percent))
-    contested = materialize(contested.select("key"), "similar_contested")
+    nodes = stages.store(described.select("key", "n", "bitmap").join(contested.select("key").hint("merge"), "key", "left_semi"), "similar_nodes")
+    members = stages.store(described.select("key", *same), "similar_members")
+    stages.remove(described)
+
+    rare = rare.join(nodes.select("key").hint("merge"), "key")
+    leaders = rare.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("na"), F.col("key").alias("b"), F.col("n").alias("nb"))
+    sizes = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+    leaders = _pairs_sharing(leaders.where((F.col("a") != F.col("b")) & sizes), _least_shared(F.greatest("na", "nb"), percent))
 
     def commonest_first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = _dense(common)
@@ -189,15 +255,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
             sets = [_ordered(shingle_set(t, size), counts)[::-1].view(np.int64) for t in frame["text"]]
             yield pd.DataFrame({"key": frame["key"], "shingles": sets})
 
-    sets = texts.join(contested.hint("merge"), "key", "left_semi").mapInPandas(commonest_first, f"key {key_type}, shingles array<bigint>")
-    sets = materialize(sets, "similar_contested_sets")
-    rare = rare.join(contested.hint("merge"), "key")
-
-    led = rare.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("na"), F.col("key").alias("b"), F.col("n").alias("nb"))
-    sizes = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    led = _pairs_sharing(led.where((F.col("a") != F.col("b")) & sizes), _least_shared(F.greatest("na", "nb"), percent))
-    links = _verified(led, sets, percent, key_type)
-    found = materialize(connected_components(links), "similar_components")
+    sets = texts.join(nodes.select("key").hint("merge"), "key", "left_semi").mapInPandas(commonest_first, f"key {key_type}, shingles array<bigint>")
+    sets = stages.store(sets, "similar_contested_sets")
+    links = _verified(_not_too_different(leaders, nodes, percent), sets, percent, key_type, stages)
+    found = connected_components(links)
 
     # Pairs that share a shingle and aren't in one component yet have a row
     # outside the shingle's largest component.
@@ -209,11 +270,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     # A set that is no larger than the other may lack fewer.
     grouped = grouped.withColumn("first", F.col("n") - F.col("lacks") >= F.ceil(2 * percent * F.col("n") / (100 + percent)))
     grouped = grouped.join(found, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key")).drop("node")
-    grouped = materialize(grouped, "similar_open")
+    grouped = stages.store(grouped, "similar_open")
     by_component = grouped.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
     largest = by_component.groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
     still_open = grouped.join(largest.select("shingle", F.col("largest.component").alias("main")), "shingle")
-    still_open = materialize(still_open.withColumn("outside", F.col("component") != F.col("main")).drop("main"), "similar_open")
+    still_open = stages.store(still_open.withColumn("outside", F.col("component") != F.col("main")).drop("main"), "similar_open")
+    stages.remove(grouped)
     smaller, larger = still_open.where("first").alias("x"), still_open.alias("y")
     needed = percent * (F.col("x.n") + F.col("y.n"))
     fits = (
@@ -226,9 +288,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     )
     crossing = smaller.where("outside").join(larger, fits).union(smaller.where("not outside").join(larger.where("outside"), fits))
     crossing = crossing.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-    more = _verified(crossing, sets, percent, key_type)
-    components = materialize(connected_components(links.union(more)), "similar_components")
+    more = _verified(_not_too_different(crossing, nodes, percent), sets, percent, key_type, stages)
+    stages.remove(sets, still_open)
+    components = connected_components(links.union(more))
 
     named = classes.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
-    out = described.drop("rare").join(named, same, "left").select("key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
-    return out.withColumnRenamed("key", key)
+    out = members.join(named, same, "left").select("key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+    return stages.keep(stages.store(out, "similar_groups"))
