@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Row groups of stored stages.  Every writing task holds one in memory.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -95,7 +97,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(REMOVE_SHUFFLES)
     spark.conf.set(REMOVE_SHUFFLES, "true")
     try:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
