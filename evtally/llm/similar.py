@@ -40,7 +40,7 @@ COUNT_BITS = 22
 #: Rare shingles that two candidates share at least.
 SHARED = 4
 #: Shingles in one prefix tree, about.
-TREE_SHINGLES = 2_000_000
+TREE_SHINGLES = 250_000
 #: Bits of the bitmap that bounds the difference of two sets.
 BITMAP = 1024
 
