@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-ROWS, BYTES = 2000, 8 << 20
+ROWS, BYTES = 1000, 2 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Let Python workers get at most 2,000 rows or about 8 MB at a time.
+    """Let Python workers get at most 1,000 rows or about 2 MB at a time.
 
     Spark's own limit counts rows only, so long texts would fill a worker's
     memory.  The session keeps these limits; smaller ones stay as they are.

@@ -109,12 +109,22 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _bits_apart(a: Column, b: Column) -> Column:
+    """The number of bits in which two bitmaps differ."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+
+
+def _half(bitmap: Column) -> Column:
+    """A bitmap of half the length that differs in no more bits."""
+    middle = (F.size(bitmap) / 2).cast("int")
+    return F.zip_with(F.slice(bitmap, F.lit(1), middle), F.slice(bitmap, middle + 1, middle), lambda x, y: x.bitwiseXOR(y))
+
+
 def _not_too_different(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose bitmaps leave open that they are similar."""
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("key").alias(side), F.col("n").alias(f"{side}_n"), F.col("bitmap").alias(f"{side}_bits")), side)
-    bits = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    return pairs.where(bits * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b", "a_n", "b_n")
+    return pairs.where(_bits_apart(F.col("a_bits"), F.col("b_bits")) * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b", "a_n", "b_n")
 
 
 class PrefixTree:
@@ -276,6 +286,8 @@ def _groups(texts: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
     still_open = grouped.join(largest.select("shingle", F.col("largest.component").alias("main")), "shingle")
     still_open = stages.store(still_open.withColumn("outside", F.col("component") != F.col("main")).drop("main"), "similar_open")
     stages.remove(grouped)
+    # Texts that only share a passage are told apart by a short bitmap before they become pairs.
+    still_open = still_open.join(nodes.select("key", _half(F.col("bitmap")).alias("bits")), "key")
     smaller, larger = still_open.where("first").alias("x"), still_open.alias("y")
     needed = percent * (F.col("x.n") + F.col("y.n"))
     fits = (
@@ -285,11 +297,12 @@ def _groups(texts: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
         & ((F.col("x.n") - F.col("x.lacks")) * (100 + percent) >= needed)
         & ((F.col("y.n") - F.col("y.lacks")) * (100 + percent) >= needed)
         & (F.col("x.n") * 100 >= F.col("y.n") * percent)
+        & (_bits_apart(F.col("x.bits"), F.col("y.bits")) * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
     )
     crossing = smaller.where("outside").join(larger, fits).union(smaller.where("not outside").join(larger.where("outside"), fits))
     crossing = crossing.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
     more = _verified(_not_too_different(crossing, nodes, percent), sets, percent, key_type, stages)
-    stages.remove(sets, still_open)
+    stages.remove(sets)
     components = connected_components(links.union(more))
 
     named = classes.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
