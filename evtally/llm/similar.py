@@ -174,22 +174,23 @@ class PrefixTree:
         return found
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int, key_type: str, stages: Stages) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, as_sets, percent: int, key_type: str, stages: Stages) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough.
 
-    Pairs that hang together go to one tree.  Those of a large component are dealt
-    out by the hash of ``b``.
+    Each ``b`` goes to one tree, that of its first ``a``; large groups are dealt out
+    by the hash of ``b``.  ``as_sets`` turns the texts that are needed into sets.
     """
     pairs = stages.store(pairs, "similar_pairs")
-    components = connected_components(pairs.select("a", "b"))
-    pairs = pairs.join(components.withColumnRenamed("node", "b"), "b")
-    sizes = pairs.groupBy("component").agg(F.sum("b_n").alias("size"))
-    pairs = pairs.join(sizes, "component").withColumn("slice", F.pmod(F.xxhash64("b"), F.ceil(F.col("size") / TREE_SHINGLES)))
-    total = pairs.agg(F.sum("b_n")).first()[0] or 0
-    tree = F.pmod(F.xxhash64("component", "slice"), F.lit(math.ceil(total / TREE_SHINGLES) or 1)).cast("int")
-    dealt = stages.store(pairs.select(tree.alias("tree"), "a", "b"), "similar_pairs")
+    firsts = pairs.groupBy("b").agg(F.min("a").alias("group"), F.first("b_n").alias("size"))
+    sizes = firsts.groupBy("group").agg(F.sum("size").alias("size"))
+    trees = math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / TREE_SHINGLES) or 1
+    slices = F.pmod(F.xxhash64("b"), F.ceil(F.col("size") / TREE_SHINGLES))
+    tree = F.pmod(F.xxhash64("group", slices), F.lit(trees)).cast("int")
+    placed = firsts.select("b", "group").join(sizes, "group").select("b", tree.alias("tree"))
+    dealt = stages.store(pairs.join(placed, "b").select("tree", "a", "b"), "similar_pairs")
     stages.remove(pairs)
     needed = dealt.select(F.col("tree").alias("of"), F.col("a").alias("key")).union(dealt.select("tree", "b")).distinct()
+    sets = needed.join(texts, "key").mapInPandas(as_sets, f"of int, key {key_type}, shingles array<bigint>")
 
     def links(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(asked):
@@ -204,7 +205,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, key_type: str, st
         found = np.array(found, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": keys[found[:, 0]], "b": keys[found[:, 1]]})
 
-    found = needed.join(sets, "key").groupBy("of").cogroup(dealt.groupBy("tree")).applyInPandas(links, f"a {key_type}, b {key_type}")
+    found = sets.groupBy("of").cogroup(dealt.groupBy("tree")).applyInPandas(links, f"a {key_type}, b {key_type}")
     found = stages.store(found, "similar_links")
     stages.remove(dealt)
     return found
@@ -263,11 +264,9 @@ def _groups(texts: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
         counts = _dense(common)
         for frame in frames:
             sets = [_ordered(shingle_set(t, size), counts)[::-1].view(np.int64) for t in frame["text"]]
-            yield pd.DataFrame({"key": frame["key"], "shingles": sets})
+            yield pd.DataFrame({"of": frame["of"], "key": frame["key"], "shingles": sets})
 
-    sets = texts.join(nodes.select("key").hint("merge"), "key", "left_semi").mapInPandas(commonest_first, f"key {key_type}, shingles array<bigint>")
-    sets = stages.store(sets, "similar_contested_sets")
-    links = _verified(_not_too_different(leaders, nodes, percent), sets, percent, key_type, stages)
+    links = _verified(_not_too_different(leaders, nodes, percent), texts, commonest_first, percent, key_type, stages)
     found = connected_components(links)
 
     # Pairs that share a shingle and aren't in one component yet have a row
@@ -301,9 +300,8 @@ def _groups(texts: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
     )
     crossing = smaller.where("outside").join(larger, fits).union(smaller.where("not outside").join(larger.where("outside"), fits))
     crossing = crossing.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-    more = _verified(_not_too_different(crossing, nodes, percent), sets, percent, key_type, stages)
-    stages.remove(sets)
-    components = connected_components(links.union(more))
+    more = _verified(_not_too_different(crossing, nodes, percent), texts, commonest_first, percent, key_type, stages)
+    components = found if more.isEmpty() else connected_components(links.union(more))
 
     named = classes.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     out = members.join(named, same, "left").select("key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
