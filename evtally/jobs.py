@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evtally.operators.conform import to_typed
-from evtally.plans import activity, breakdowns, estimates, loading, models, quality, reports, snapshots, spatial
+from evtally.plans import activity, breakdowns, estimates, histories, loading, models, quality, reports, snapshots, spatial
 from evtally.plans.job import export_year_counts as _export_year_counts
 from evtally.plans.job import incremental_year_counts, run_vehicle_report
 from evtally.plans.folder_load import load_folder
@@ -195,6 +195,18 @@ def vin_prefix_make_conflicts(spark, folder):
     return breakdowns.vin_prefix_make_conflicts(typed_registrations(spark, folder))
 
 
+# --- snapshot and feed together -------------------------------------------------
+
+def reconcile_snapshot_with_feed(spark, folder):
+    """Vehicles on which the snapshot and the transaction feed disagree."""
+    return histories.snapshot_conflicts(typed_registrations(spark, folder), feed(spark, folder))
+
+
+def vehicle_history_report(spark, folder):
+    """Every vehicle's description, transactions, last odometer reading and rollbacks."""
+    return histories.vehicle_histories(typed_registrations(spark, folder), feed(spark, folder))
+
+
 # --- locations ----------------------------------------------------------------
 
 def location_grid_density(spark, folder):

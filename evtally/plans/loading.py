@@ -55,11 +55,13 @@ def load_bulk(
     location: str,
     fmt: str | None = None,
     id_buckets: int | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The bulk load path; returns the stored table.  ``id_buckets`` is used
-    when the table is created (see :func:`create_typed_table`)."""
+    when the table is created (see :func:`create_typed_table`), ``multi_line``
+    when the source is CSV (see :func:`evtally.sources.raw.read_raw_csv`)."""
     create_typed_table(spark, table, location, id_buckets)
-    append(to_typed(read_raw(spark, source, fmt), "lenient", check="row"), table)
+    append(to_typed(read_raw(spark, source, fmt, multi_line), "lenient", check="row"), table)
     return spark.table(table)
 
 

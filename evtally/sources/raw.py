@@ -25,9 +25,8 @@ CSV_OPTIONS = {
     # A doubled quote inside a quoted field is a literal quote.
     "escape": '"',
     "inferSchema": "false",
-    # Fields with newlines need multiLine=true, which stops files from being
-    # split across tasks; it is off unless a caller asks for it.
-    "multiLine": "false",
+    # Values may hold line breaks.  Files are then read whole, one task each.
+    "multiLine": "true",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -55,16 +54,16 @@ def bind_by_name(df: DataFrame, source: str, extra: Sequence = ()) -> DataFrame:
 
 
 def read_raw_csv(
-    spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False, **options: str
+    spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True, **options: str
 ) -> DataFrame:
     """Raw rows of one or more CSV exports (files, folders or globs).
 
     Every field is read as text.  An empty field is read as NULL by Spark's
-    CSV reader; other text, including ``NA`` or ``NULL``, is kept.
+    CSV reader; other text, including ``NA`` or ``NULL``, is kept.  Set
+    ``multi_line`` to false for exports whose values are known to hold no line
+    breaks: large files are then split across tasks.
     """
-    opts = dict(CSV_OPTIONS, **options)
-    if multi_line:
-        opts["multiLine"] = "true"
+    opts = dict(CSV_OPTIONS, multiLine=str(multi_line).lower(), **options)
     path_list = [paths] if isinstance(paths, str) else list(paths)
     return bind_csv_files(spark, path_list, opts)
 
@@ -117,13 +116,16 @@ def read_raw_parquet_with_position(spark: SparkSession, paths: str | Sequence[st
     return bind_by_name(spark.read.parquet(*path_list), ", ".join(path_list), position)
 
 
-def read_raw(spark: SparkSession, paths: str | Sequence[str], fmt: str | None = None) -> DataFrame:
+def read_raw(
+    spark: SparkSession, paths: str | Sequence[str], fmt: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Raw rows of an export in ``fmt`` ('csv' or 'parquet'); by default the
-    format follows the first path's extension, CSV otherwise."""
+    format follows the first path's extension, CSV otherwise.  ``multi_line``
+    is that of :func:`read_raw_csv`."""
     first = paths if isinstance(paths, str) else paths[0]
     fmt = fmt or ("parquet" if first.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
-        return read_raw_csv(spark, paths)
+        return read_raw_csv(spark, paths, multi_line)
     if fmt == "parquet":
         return read_raw_parquet(spark, paths)
     raise ValueError(f"unsupported raw format: {fmt!r}")
@@ -140,6 +142,8 @@ def write_raw_csv(raw: DataFrame, path: str, source_header: bool = True) -> None
         out.write.mode("errorifexists")
         .option("header", "true")
         .option("escape", '"')
+        # Quotes keep line breaks of any kind inside a value.
+        .option("quoteAll", "true")
         .option("emptyValue", "")
         # Spark's writer trims blanks by default; exports keep them.
         .option("ignoreLeadingWhiteSpace", "false")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from evtally import jobs
-from evtally.plans import activity, breakdowns, loading, quality, reports, snapshots, spatial
+from evtally.plans import activity, breakdowns, histories, loading, quality, reports, snapshots, spatial
 from evtally.plans.job import VEHICLE_REPORT_SQL
 from evtally.streaming import feeds
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
@@ -48,6 +48,8 @@ CASES = {
     "transfer_price": (jobs.transfer_price_by_make, activity.TRANSFER_PRICE_BY_MAKE_SQL),
     "current_state": (jobs.apply_activity_current_state, activity.CURRENT_STATE_SQL),
     "history": (jobs.registration_history_scd2, activity.ADDRESS_HISTORY_SQL),
+    "conflicts": (jobs.reconcile_snapshot_with_feed, histories.SNAPSHOT_CONFLICTS_SQL),
+    "vehicle_histories": (jobs.vehicle_history_report, histories.VEHICLE_HISTORIES_SQL),
     "snapshot_diff": (jobs.snapshot_diff, snapshots.SNAPSHOT_DIFF_SQL),
     "upsert": (jobs.upsert_snapshot_updates, snapshots.UPSERT_SNAPSHOT_SQL),
     "vehicle_report": (jobs.vehicle_report, VEHICLE_REPORT_SQL),
