@@ -190,7 +190,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, as_sets, percent: int, key_typ
     dealt = stages.store(pairs.join(placed, "b").select("tree", "a", "b"), "similar_pairs")
     stages.remove(pairs)
     needed = dealt.select(F.col("tree").alias("of"), F.col("a").alias("key")).union(dealt.select("tree", "b")).distinct()
-    sets = needed.join(texts, "key").mapInPandas(as_sets, f"of int, key {key_type}, shingles array<bigint>")
+    # The keys grow with the corpus, so they are never broadcast.
+    sets = needed.hint("merge").join(texts, "key").mapInPandas(as_sets, f"of int, key {key_type}, shingles array<bigint>")
 
     def links(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(asked):
