@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,33 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>"), (4, "plain & simple"), (5, "<" * 5000)], "id int, html string")
     texts = {r["id"]: r["t"] for r in pages.select("id", extract_main_text(F.col("html")).alias("t")).collect()}
     assert texts[1] == texts[2] == texts[3] == "" and texts[4] == "plain & simple"
+
+
+def test_class_names_of_wrappers_do_not_empty_a_page():
+    article = "<h1>Title</h1>" + "".join(f"<p>{'Sentence of the text. ' * n}</p>" for n in (9, 2, 7))
+    wanted = "\n\n".join(["Title", *[("Sentence of the text. " * n).strip() for n in (9, 2, 7)]])
+    for name in ("layout has-sidebar", "entry no-comments", "navy", "page with-header", "sidebar", "widget", "comments"):
+        for inner in (article, f"<article>{article}</article>"):
+            assert main_text(PAGE % f'<div class="{name}">{inner}</div>') == wanted, name
+    comments = "<div class='comments'>%s</div>" % f"<p>{'A long reply by a reader. ' * 60}</p>"
+    assert main_text(PAGE % f"<article>{article}{comments}</article>") == wanted
+    assert main_text(PAGE % f"<article><div class='entry-header'><h1>Title</h1></div>{article[14:]}</article>") == wanted
+
+
+def test_the_ratio_decides_within_an_article():
+    prose = f"<p>{'Sentence of the text. ' * 9}</p>"
+    # The same elements and names: only the text in them differs.
+    for words, stays in ((2, False), (400, True)):
+        promo = f"<div class='promo'><p>{'Offer ' * words}</p></div>"
+        assert ("Offer" in main_text(PAGE % f"<article><h1>Title</h1>{prose}{promo}</article>")) == stays
+    links = "<ul><li><a href=x>Share</a><li><a href=y>Print</a></ul>"
+    assert "Share" not in main_text(PAGE % f"<article><h1>Title</h1>{prose}{links}</article>")
+    assert "Share" in main_text(PAGE % f"<article><h1>Title</h1>{prose}{links}{prose}</article>")
+    assert main_text(PAGE % f"<article><h1>Title</h1>{prose}<p><a href=x>Source</a></p></article>").endswith("Source")
+
+
+def test_deep_nesting_takes_linear_time():
+    for tag in ("div", "b", "section class=ad", "span"):
+        start = time.monotonic()
+        assert main_text(f"<{tag}>x" * 100_000).count("x") > 0 or "ad" in tag
+        assert time.monotonic() - start < 20, tag
