@@ -35,6 +35,8 @@ PLACES = 1 << 20
 TOGETHER, LOOKED_UP = 2000, 200_000
 #: Words that the vocabulary's model takes as they are, without the tokenizer's other steps.
 PLAIN = re.compile("[a-z]+")
+#: Words in which a vocabulary shows whether the encoder's assumptions hold.
+PROBE = "The Quick bRown FOX's lazy.\tDogs,\n\n  jumped (over) 1,024 x-Rays... Été É\u0301! We'LL see: a.b,c U.S. <|END|>\r\nit 's  the end. "
 
 
 class TextEncoder:
@@ -43,7 +45,10 @@ class TextEncoder:
     The vocabulary lower-cases texts and never joins characters across white
     space, nor a letter with a full stop or comma, so a text's ids are those of
     the parts between, one after the other.  The ids of parts seen before are
-    remembered in a hash table of plain arrays, under a 64-bit hash.
+    remembered in a hash table of plain arrays, under a 64-bit hash.  Other
+    vocabularies are refused with a ``ValueError``.
+
+    Added tokens, such as ``<|endoftext|>``, keep their own id where a text holds them.
     """
 
     def __init__(self, vocabulary: str):
@@ -57,15 +62,27 @@ class TextEncoder:
         self.first, self.count = np.zeros(PLACES, np.int32), np.zeros(PLACES, np.int32)
         self.ids = np.zeros(1 << 16, "<u4")
         self.taken = self.used = 0
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {token.content: np.array([k], "<u4").tobytes() for k, token in added.items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
+        wanted = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
+        unlike = any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
+        if unlike or self._encoded(PROBE) != np.array(wanted, "<u4").tobytes():
+            raise ValueError(f"{vocabulary}: not a vocabulary of lower-case words")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-            start, end = _parts(data)
-            names = np.maximum(hash_words(data, start, end), np.uint64(1))
-            yield b"".join(
-                self._ids(data, start[k : k + LOOKED_UP], end[k : k + LOOKED_UP], names[k : k + LOOKED_UP]) for k in range(0, len(names), LOOKED_UP)
-            )
+            parts = self.at_added.split(text) if self.at_added else [text]
+            yield b"".join(self.added[part] if k % 2 else self._encoded(part) for k, part in enumerate(parts))
+
+    def _encoded(self, text: str) -> bytes:
+        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        start, end = _parts(data)
+        names = np.maximum(hash_words(data, start, end), np.uint64(1))
+        return b"".join(
+            self._ids(data, start[k : k + LOOKED_UP], end[k : k + LOOKED_UP], names[k : k + LOOKED_UP]) for k in range(0, len(names), LOOKED_UP)
+        )
 
     def _places(self, names: np.ndarray) -> np.ndarray:
         """Each name's place, or the free one where it belongs."""

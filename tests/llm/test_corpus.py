@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from evtally.llm.language import fit_language_model, identify_language
 from evtally.llm.mixing import mix_sources
 from evtally.llm.neighbours import nearest_neighbours
-from evtally.llm.packing import best_two_fit, pack_documents
+from evtally.llm.packing import TextEncoder, best_two_fit, pack_documents
 from evtally.llm.quality import judge_quality, text_statistics
 from evtally.llm.secrets import SecretTagger, find_secrets, fit_secret_tagger, secret_spans, without_secrets
 from evtally.llm.similar import similar_groups
@@ -161,16 +162,25 @@ def test_best_two_fit_places_every_piece_once():
     assert len(used) <= 1.01 * sum(lengths) / 100 + 1
 
 
-def test_packed_ids_are_those_of_the_tokenizer(corpus):
+def test_packed_ids_are_those_of_the_tokenizer(spark, corpus):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    pieces = pack_documents(corpus, path, length=64).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
-    wanted = {r["doc_id"]: len(plain.encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in corpus.collect()}
-    assert {r["doc_id"]: r["n"] for r in pieces} == wanted
+    special = ["<|endoftext|>", "One.<|endoftext|>Two <|ENDOFTEXT|> <|startoftext|><|endoftext|>", "a <|endoftext| > b"]
+    texts = corpus.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(special, 900)), "doc_id long, text string"))
+    got = {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in pack_documents(texts, path, length=64).collect()}
+    wanted = {}
+    for doc, text in texts.collect():
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
+        for k in range(0, len(ids), 64):
+            part = ids[k : k + 64]
+            wanted[doc, k // 64] = (k, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+    assert got == wanted
+    with pytest.raises(ValueError, match="lower-case"):
+        TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 # The credentials below are made up for the tests.
