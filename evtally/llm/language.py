@@ -51,6 +51,15 @@ def _sparse(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return seen, np.log1p(counts[seen])
 
 
+def _scaled(rows: pd.DataFrame, idf: np.ndarray) -> np.ndarray:
+    """The weighted vectors of sampled texts, each of length 1, as rows of a matrix."""
+    x = np.zeros((len(rows), len(idf)), np.float32)
+    for i, (at, value) in enumerate(zip(rows["at"], rows["value"], strict=True)):
+        x[i, at] = value * idf[at]
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    return x
+
+
 def _size_class(n_grams: int) -> int:
     return int(n_grams).bit_length()
 
@@ -123,18 +132,16 @@ def fit_language_model(
     rows = sampled.mapInPandas(vectors, f"key {key_type}, language string, cut int, at array<int>, value array<float>").toPandas()
     rows = rows[rows["at"].map(len) > 0].sort_values(["language", "key", "cut"], kind="stable")
     cuts, rows = rows[rows["cut"] > 0], rows[rows["cut"] == 0]
-    x = np.zeros((len(rows), 1 << BITS), np.float32)
-    for i, (at, value) in enumerate(zip(rows["at"], rows["value"], strict=True)):
-        x[i, at] = value
-    idf = (np.log((1 + len(rows)) / (1 + (x > 0).sum(axis=0))) + 1).astype(np.float32)
-    x *= idf
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    texts_with = np.zeros(1 << BITS, np.int64)
+    for at in rows["at"]:
+        texts_with[at] += 1
+    idf = (np.log((1 + len(rows)) / (1 + texts_with)) + 1).astype(np.float32)
     names: list[str] = []
     found: list[np.ndarray] = []
     floors: list[np.ndarray] = []
     own = rows["language"].to_numpy()
     for name in sorted(set(own)):
-        mine = x[own == name]
+        mine = _scaled(rows[own == name], idf)  # one language at a time is held as a full matrix
         c = _clusters(mine, centroids)
         found.append(c)
         names += [name] * len(c)
