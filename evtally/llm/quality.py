@@ -10,7 +10,8 @@ rejected.  All of it is DataFrame expressions and aggregates.
 Defined cases: null and empty texts have no words and fail the base limits.
 Null languages and sources are groups like any other.  Groups with fewer than
 ``least_rows`` texts are judged with the other small groups of their language,
-and if those are too few, with all such texts; fewer than that are all kept.
+and if those are too few, with all such texts.  Where these are too few as well,
+they join the largest group of their language, or else of the corpus.
 """
 
 from __future__ import annotations
@@ -36,29 +37,22 @@ def _let(value: Column, use) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words that lie in a run of three found twice or more.
 
-    Each run's hash is packed above its position in one number, so that equal
-    runs stand side by side once sorted.  The hash keeps 64 bits less those of
-    the position: for 20,000 words two runs are mixed up once in millions.
+    Runs are sorted by a 64-bit hash, so that equal ones stand side by side.
     """
 
     def count(w: Column) -> Column:
-        bits = F.length(F.bin(F.size(w)))
-
         def covered(runs: Column) -> Column:
             def paired(run: Column, k: Column) -> Column:
-                same = F.call_function("shiftright", run, bits)
-                after = F.call_function("shiftright", F.get(runs, k + 1), bits)
-                before = F.call_function("shiftright", F.get(runs, k - 1), bits)
-                return F.coalesce(same == after, F.lit(False)) | F.coalesce(same == before, F.lit(False))
+                same = [F.coalesce(run["name"] == F.get(runs, at)["name"], F.lit(False)) for at in (k + 1, k - 1)]
+                return same[0] | same[1]
 
-            place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-            starts = F.transform(F.filter(runs, paired), lambda run: run.bitwiseAND(place))
+            starts = F.transform(F.filter(runs, paired), lambda run: run["place"])
             return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.array(s, s + 1, s + 2)))))
 
-        def packed(word: Column, k: Column) -> Column:
-            return F.call_function("shiftleft", F.xxhash64(word, F.get(w, k + 1), F.get(w, k + 2)), bits).bitwiseOR(k.cast("long"))
+        def named(word: Column, k: Column) -> Column:
+            return F.struct(F.xxhash64(word, F.get(w, k + 1), F.get(w, k + 2)).alias("name"), k.alias("place"))
 
-        runs = F.transform(F.slice(w, F.lit(1), F.size(w) - 2), packed)
+        runs = F.transform(F.slice(w, F.lit(1), F.size(w) - 2), named)
         return F.when(F.size(w) < 4, F.lit(0)).otherwise(_let(F.sort_array(runs), covered))
 
     return _let(words, count)
@@ -161,7 +155,13 @@ def judge_quality(
     named = F.when(~small, F.to_json(F.struct("language", "source"))).when(in_language >= least_rows, F.to_json(F.struct("language")))
     groups = sizes.select(F.col("language").alias("l"), F.col("source").alias("s"), "n", F.coalesce(named, F.lit("")).alias("group"))
     groups = groups.withColumn("group_rows", F.sum("n").over(Window.partitionBy("group")))
-    groups = materialize(groups.where(F.col("group_rows") >= least_rows).drop("n", "group_rows"), "quality_groups")
+    groups = materialize(groups, "quality_groups")
+    enough = F.col("group_rows") >= least_rows
+    largest = F.max_by("group", F.struct("group_rows", "group"))
+    of_language = groups.where(enough).groupBy(F.col("l").alias("of")).agg(largest.alias("largest"))
+    of_corpus = groups.where(enough).agg(largest).first()[0] or ""
+    chosen = F.when(enough, F.col("group")).otherwise(F.coalesce("largest", F.lit(of_corpus)))
+    groups = groups.join(of_language, F.col("l").eqNullSafe(F.col("of")), "left").select("l", "s", chosen.alias("group"))
     same = F.col("language").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
     described = stats.join(groups, same, "left").drop("l", "s")
     described = materialize(described.select("*", *[x.alias(f"x{i}") for i, x in enumerate(features)]), "quality_features")

@@ -101,6 +101,20 @@ def test_quality_rejects_junk_and_keeps_the_rest(spark):
     assert all(kept[k] == (k < 200) for k in kept) and len(kept) == 140
 
 
+def test_small_groups_are_judged_by_larger_ones(spark):
+    rnd = random.Random(7)
+    junk = [_prose(rnd, 150).replace(" ", "*** ") for _ in range(30)]
+    rows = [(k, _prose(rnd, 150), "xa", "large", None) for k in range(120)]
+    rows += [(200 + k, text, "xa", "small", None) for k, text in enumerate(junk[:20])]
+    rows += [(300 + k, text, None, "other", None) for k, text in enumerate(junk[20:])]
+    rows += [(400 + k, _prose(rnd, 150), None, None, None) for k in range(3)]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert {k for k, stays in kept.items() if not stays} == {*range(200, 220), *range(300, 310)}
+    few = judge_quality(spark.createDataFrame(rows[:5], DOCUMENT)).collect()
+    assert len(few) == 5 and all(r["kept"] for r in few)
+    assert judge_quality(spark.createDataFrame([], DOCUMENT)).count() == 0
+
+
 def test_languages_of_held_out_texts(corpus):
     model = fit_language_model(corpus.where("doc_id % 3 > 0"))
     rows = corpus.where("doc_id % 3 = 0 and doc_id < 500").select("lang", "text", identify_language(F.col("text"), model).alias("f")).collect()
