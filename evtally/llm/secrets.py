@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evtally.llm.batches import small_batches
+from evtally.sources.storage import Stages
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -41,6 +42,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}")
 BEFORE = re.compile(r"([^\W\d_]+)?([^\w\s]*)\s*([^\w\s]*)\s*([^\w\s]*)$")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
+#: Texts that can hold an example of a secret.
+HOLDS_SECRET = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{32}"""
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -155,10 +158,13 @@ def _expected(score: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id", max_documents: int = 20000, max_chains: int = 3000, rounds: int = 12) -> SecretTagger:
-    """Learn the tags from a sample of about ``max_documents`` texts, chosen by
-    a hash of ``key``; at most ``max_chains`` chains of each kind reach the driver."""
+    """Learn the tags from two samples of about ``max_documents`` texts each, chosen
+    by a hash of ``key``: one of texts with secrets, however rare these are, and one of
+    the others.  At most ``max_chains`` chains of each kind reach the driver."""
     small_batches(docs.sparkSession)
-    share = min(1.0, max_documents / max(1, docs.count()))
+    holds = F.col(text).rlike(HOLDS_SECRET)
+    held, others = docs.agg(F.count_if(holds), F.count_if(~holds)).first()
+    share = F.when(holds, min(1.0, max_documents / max(1, held))).otherwise(min(1.0, max_documents / max(1, others)))
     place = F.pmod(F.xxhash64(F.lit("secret sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,10 +182,11 @@ def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id",
             yield pd.DataFrame(rows, columns=["secret", "tags", "features"])
 
     sample = docs.where(F.col(text).isNotNull() & (place < share)).select(F.col(text).alias("text"))
-    rows = sample.mapInPandas(examples, "secret boolean, tags array<int>, features array<string>")
     # Equal examples teach nothing new; the order by hash is the same in every run.
     order = F.xxhash64("features", "tags")
-    chosen = [rows.where(F.col("secret") == kind).distinct().orderBy(order, "features").limit(max_chains).collect() for kind in (True, False)]
+    with Stages(docs.sparkSession) as stages:
+        rows = stages.store(sample.mapInPandas(examples, "secret boolean, tags array<int>, features array<string>").distinct(), "secret_examples")
+        chosen = [rows.where(F.col("secret") == kind).orderBy(order, "features").limit(max_chains).collect() for kind in (True, False)]
     if not all(chosen):
         return SecretTagger({}, np.zeros((0, 3)), np.zeros((3, 3)))
     chains = []

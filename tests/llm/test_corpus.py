@@ -220,6 +220,17 @@ def test_secret_patterns_and_tags(spark):
     assert isinstance(fit_secret_tagger(docs.limit(0)), SecretTagger)
 
 
+def test_rare_secrets_are_learnt(spark):
+    rnd = random.Random(4)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    codes = ["".join(rnd.choices(letters, k=24)) + "7a9Z" for _ in range(41)]
+    rows = [(k, f"{_prose(rnd, 12)} order 2024-11-0{k % 9} {_prose(rnd, 5)}") for k in range(8000)]
+    rows += [(9000 + k, f"{_prose(rnd, 12)} secret: {code}") for k, code in enumerate(codes[1:])]
+    tagger = fit_secret_tagger(spark.createDataFrame(rows, "doc_id long, text string"), max_documents=100)
+    bare = f"the value {codes[0]} was sent"
+    assert [bare[a:b] for a, _, b in find_secrets(bare, tagger)[1]] == [codes[0]]
+
+
 def test_neighbours_are_found(spark):
     random_vectors = np.random.default_rng(1).normal(size=(1500, 24))
     random_vectors[700:760] = random_vectors[3]  # equal vectors
