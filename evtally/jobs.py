@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evtally.operators.conform import to_typed
-from evtally.plans import activity, breakdowns, estimates, histories, loading, models, quality, reports, snapshots, spatial
+from evtally.plans import activity, breakdowns, estimates, fleets, histories, loading, models, quality, refresh, reports, snapshots, spatial
 from evtally.plans.job import export_year_counts as _export_year_counts
 from evtally.plans.job import incremental_year_counts, run_vehicle_report
 from evtally.plans.folder_load import load_folder
@@ -295,6 +295,21 @@ def monthly_transactions_cumulative(spark, folder):
     return activity.monthly_registrations_cumulative(feed(spark, folder))
 
 
+def forecast_new_registrations(spark, folder):
+    """New registrations per county: the last three months, as forecast before, and the next three."""
+    return fleets.new_registration_forecast(feed(spark, folder))
+
+
+def fleet_size_history_by_county(spark, folder):
+    """Vehicles registered in each county at the end of every month."""
+    return fleets.fleet_sizes(feed(spark, folder))
+
+
+def county_moves_by_month(spark, folder):
+    """Moves of vehicles between counties per month."""
+    return fleets.county_moves(feed(spark, folder))
+
+
 def transfer_price_by_make(spark, folder):
     """Ownership transfers with a price and their exact median price per make."""
     return activity.transfer_price_by_make(feed(spark, folder), typed_registrations(spark, folder))
@@ -421,6 +436,13 @@ def upsert_snapshot_updates(spark, folder):
     return spark.table(name)
 
 
+def refresh_vehicle_report(spark, folder):
+    """The later snapshot merged into the stored table, its year counts exported, and
+    the four reports with their counts from before."""
+    name, location = _new_table(spark, "registrations")
+    loading.load_bulk(spark, registrations_path(folder), name, location, "parquet", _id_buckets(spark))
+    return refresh.refresh_reports(spark, name, typed_updates(spark, folder))
+
 
 # --- arriving files and streams ---------------------------------------------------
 

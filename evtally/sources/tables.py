@@ -13,6 +13,7 @@ table as it was.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def append(df: DataFrame, name: str) -> None:
     if missing:
         raise ValueError(f"append to {name}: missing column(s) {missing}")
     (
-        df.select(*columns)
+        _by_bucket(df.select(*columns), _bucket_spec(spark, name))
         .write.option("mapreduce.fileoutputcommitter.algorithm.version", "1")
         .insertInto(name)
     )
@@ -100,13 +101,22 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
-def replace_contents(df: DataFrame, name: str) -> str:
+def _by_bucket(df: DataFrame, buckets: tuple[list[str], int] | None) -> DataFrame:
+    """Rows of one bucket in one task, so that each write adds one file to a bucket,
+    not one for every task."""
+    return df.repartition(buckets[1], *buckets[0]) if buckets else df
+
+
+def replace_contents(df: DataFrame, name: str, before_switch: Callable[[str], None] | None = None) -> str:
     """Replace the rows of ``name`` with ``df`` as one atomic switch.
 
     ``df`` may read the table itself (a merge): it is written in full to a
     new version folder beside the current one (``<location>.v-<id>``), and
     only then does the catalog entry move there.  Earlier versions stay for
     readers that are still on them.  Returns the new location.
+
+    ``before_switch`` gets that location once all rows are there, to write what
+    must appear together with them; if it fails, the table stays as it was.
     """
     spark = df.sparkSession
     current = table_location(spark, name).rstrip("/")
@@ -115,7 +125,7 @@ def replace_contents(df: DataFrame, name: str) -> str:
     columns = table_schema(spark, name).fieldNames()
     partitions = _partition_columns(spark, name)
     bucket_spec = _bucket_spec(spark, name)
-    writer = df.select(*columns).write.mode("errorifexists")
+    writer = _by_bucket(df.select(*columns), bucket_spec).write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
     if bucket_spec:
@@ -128,6 +138,8 @@ def replace_contents(df: DataFrame, name: str) -> str:
         spark.sql(f"DROP TABLE {staging}")
     else:
         writer.parquet(new_location)
+    if before_switch:
+        before_switch(new_location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
     write_note(spark, f"{base}/{POINTER_FILE}", new_location)
     if partitions:

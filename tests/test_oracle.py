@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from evtally import jobs
-from evtally.plans import activity, breakdowns, histories, loading, quality, reports, snapshots, spatial
+from evtally.plans import activity, breakdowns, fleets, histories, loading, quality, refresh, reports, snapshots, spatial
 from evtally.plans.job import VEHICLE_REPORT_SQL
 from evtally.streaming import feeds
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
@@ -50,6 +50,9 @@ CASES = {
     "history": (jobs.registration_history_scd2, activity.ADDRESS_HISTORY_SQL),
     "conflicts": (jobs.reconcile_snapshot_with_feed, histories.SNAPSHOT_CONFLICTS_SQL),
     "vehicle_histories": (jobs.vehicle_history_report, histories.VEHICLE_HISTORIES_SQL),
+    "fleet_sizes": (jobs.fleet_size_history_by_county, fleets.FLEET_SIZES_SQL),
+    "county_moves": (jobs.county_moves_by_month, fleets.COUNTY_MOVES_SQL),
+    "refreshed_reports": (jobs.refresh_vehicle_report, refresh.REFRESHED_REPORTS_SQL),
     "snapshot_diff": (jobs.snapshot_diff, snapshots.SNAPSHOT_DIFF_SQL),
     "upsert": (jobs.upsert_snapshot_updates, snapshots.UPSERT_SNAPSHOT_SQL),
     "vehicle_report": (jobs.vehicle_report, VEHICLE_REPORT_SQL),
