@@ -82,6 +82,9 @@ class Place(NamedTuple):
     block: int = -1  # place of the innermost block element
 
 
+PAGE = Place()
+
+
 class PageLines(HTMLParser):
     """The lines of a page, its regions and its marked blocks.  The time is linear in
     the length of the page, however deep its elements are nested."""
@@ -98,7 +101,7 @@ class PageLines(HTMLParser):
         self.tags = 0
 
     def _now(self) -> Place:
-        return self.open[-1] if self.open else Place()
+        return self.open[-1] if self.open else PAGE
 
     def end_line(self) -> None:
         """Finish the line read so far."""
@@ -126,14 +129,15 @@ class PageLines(HTMLParser):
         now = self._now()
         outside, region, mark = now.outside, now.region, now.mark
         if not outside:
+            outside = tag in OUTSIDE or (tag == "header" and not now.article)
+        if attrs and not outside:
             values = dict(attrs)
-            outside = (
-                tag in OUTSIDE or (tag == "header" and not now.article) or "hidden" in values or (values.get("role") or "").lower() in ROLES
-            )
-            names = STATES.sub("", f"{values.get('class') or ''} {values.get('id') or ''}")
-            if not outside and MARKED.search(names) and (now.article if tag in ARTICLE else tag not in ("body", "html")):
+            outside = "hidden" in values or (values.get("role") or "").lower() in ROLES
+            names = f"{values.get('class') or ''} {values.get('id') or ''}"
+            hinted = len(names) > 1 and MARKED.search(STATES.sub("", names)) and (now.article if tag in ARTICLE else tag not in ("body", "html"))
+            if hinted and not outside:
                 if tag in BLOCKS:
-                    self.marks.append((mark, COMMENTS.search(names) is not None))
+                    self.marks.append((mark, COMMENTS.search(STATES.sub("", names)) is not None))
                     mark = len(self.marks) - 1
                 else:
                     outside = True
@@ -172,8 +176,7 @@ def content_clusters(text_lengths: np.ndarray, tags: np.ndarray, sigma: float =
     ratio = text_lengths / np.maximum(tags, 1)
     reach = np.arange(-3, 4)
     weights = np.exp(-(reach**2) / (2 * sigma**2))
-    padded = np.pad(ratio, 3)
-    smooth = np.convolve(padded, weights, "valid") / np.convolve(np.pad(np.ones(len(ratio)), 3), weights, "valid")
+    smooth = np.convolve(ratio, weights)[3:-3] / np.convolve(np.ones(len(ratio)), weights)[3:-3]
     return smooth >= min(smooth.std() + smooth.min(), smooth.max())
 
 
@@ -231,11 +234,13 @@ def main_text(html: str | None) -> str:
     def clusters() -> np.ndarray:
         return content_clusters(np.array([len(line.text) for line in lines], float), np.array([line.tags for line in lines], float))
 
-    stays = _unmarked(lines, clusters(), page.marks)
-    lines = [line for line, s in zip(lines, stays, strict=True) if s]
-    if not lines:
-        return ""
     content = clusters()
+    if any(line.mark for line in lines):
+        stays = _unmarked(lines, content, page.marks)
+        lines = [line for line, s in zip(lines, stays, strict=True) if s]
+        if not lines:
+            return ""
+        content = clusters()
     linked = np.array([line.linked for line in lines])
     heading = np.array([line.heading for line in lines])
     if (content & ~linked).any():
