@@ -1,18 +1,14 @@
 """Secrets in texts: fixed patterns, and a conditional random field that finds more.
 
 The patterns find assignments to names like ``password``, access keys and long
-hexadecimal runs.  A linear-chain conditional random field then tags tokens as
-the begin or inside of a secret or outside of one, by their shape, the words
-around them and features of the whole text, decoded by the Viterbi algorithm.
+hexadecimal runs.  A linear-chain conditional random field (``tagging``) then tags
+all tokens as the begin or inside of a secret or outside of one, by their shape, the
+words around them and features of the whole text.
 
-Only tokens of eight or more characters with a digit can be part of a secret.
-All others are outside by definition, so the chains between them are decoded on
-their own, with the same result as for the whole text.
-
-The field learns from texts of the corpus itself: tokens in an assignment, an
-access key or a long key-like hexadecimal run are secrets, others aren't.  Each
-example counts a second time without the words before it, so that a secret is also
-known by its shape.
+The field learns from texts of the corpus itself: values in an assignment, access
+keys and long key-like hexadecimal runs are secrets, other tokens aren't.  Each
+example counts again without its surroundings, so that a secret is also known by its
+shape, and with other names and values, so that letters alone can be a secret.
 
 Defined cases: null and empty texts have no spans.  Without examples of both
 kinds only the patterns find something.
@@ -20,11 +16,10 @@ kinds only the patterns find something.
 
 from __future__ import annotations
 
-import math
+import random
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,19 +27,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evtally.llm.batches import small_batches
+from evtally.llm.tagging import AROUND, BEGIN, INSIDE, OUTSIDE, TAGGED, SecretTagger, example_features, learn_tags, text_features, tokens, variants
 from evtally.sources.storage import Stages
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: A token that may be part of a secret.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}")
-BEFORE = re.compile(r"([^\W\d_]+)?([^\w\s]*)\s*([^\w\s]*)\s*([^\w\s]*)$")
-OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 #: Texts that can hold an example of a secret.
 HOLDS_SECRET = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{32}"""
 
+#: Examples with longer tokens than this are not learnt from; tokens of any length are tagged.
+LONGEST_EXAMPLE = 500
+
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
 
@@ -59,108 +54,38 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _shape(token: str) -> list[str]:
-    kinds = [re.search(p, token) is not None for p in ("[a-z]", "[A-Z]", "[0-9]", "[+/_=-]")]
-    counts = Counter(token)
-    entropy = -sum(n / len(token) * math.log2(n / len(token)) for n in counts.values())
-    turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
-    return [
-        "kinds=" + "".join("aA0+"[k] for k in range(4) if kinds[k]),
-        f"length={min(len(token) // 8, 8)}",
-        f"entropy={round(entropy)}",
-        f"turns={min(4, 10 * turns // len(token))}",
-        "hex" if re.fullmatch("[0-9a-f]+", token) else "not hex",
-        f"start={re.sub('[0-9]', '0', token[:3])}",
-    ]
-
-
-def token_chains(text: str) -> list[list[tuple[int, int, list[str]]]]:
-    """Chains of neighbouring tokens that may be secrets, each token with its
-    start, end and features."""
-    found = list(TOKEN.finditer(text))
-    many = f"tokens={len(found).bit_length()}"
-    size = f"text={len(text).bit_length() // 2}"
-    chains: list[list[tuple[int, int, list[str]]]] = []
-    last = -1
-    for m in found:
-        start, end = m.span()
-        context = BEFORE.search(text[max(0, start - 40) : start])
-        word, marks = (context[1] or "").lower(), "".join(g or "" for g in context.groups()[1:])
-        following = re.match(r"[^\w\s]?", text[end : end + 1])[0]
-        features = ["bias", *_shape(m[0]), many, size, f"word={word}", f"marks={marks[-2:]}", f"after={following}"]
-        if 0 <= last and start - last <= 2 and not text[last:start].isspace():
-            chains[-1].append((start, end, [*features, "joined"]))
-        else:
-            chains.append([(start, end, features)])
-        last = end
-    return chains
-
-
-@dataclass
-class SecretTagger:
-    """Weights of each feature and of each step from tag to tag."""
-
-    features: dict[str, int]
-    weights: np.ndarray
-    steps: np.ndarray
-
-    def scores(self, chain: list[list[str]]) -> np.ndarray:
-        """Each token's score for each tag."""
-        return np.array([self.weights[[self.features[f] for f in token if f in self.features]].sum(axis=0) for token in chain])
-
-    def tags(self, chain: list[list[str]]) -> list[int]:
-        """The most probable tags of a chain, by the Viterbi algorithm."""
-        score = self.scores(chain)
-        best, back = score[0] + self.steps[OUTSIDE], []
-        for row in score[1:]:
-            ways = best[:, None] + self.steps
-            back.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + row
-        tag = int((best + self.steps[:, OUTSIDE]).argmax())
-        out = [tag]
-        for way in reversed(back):
-            out.append(tag := int(way[tag]))
-        return out[::-1]
-
-    def spans(self, text: str) -> list[Span]:
-        """The secrets that the tags mark in a text."""
-        out: list[Span] = []
-        if not self.features:
-            return out
-        for chain in token_chains(text):
-            for (start, end, _), tag in zip(chain, self.tags([f for *_, f in chain]), strict=True):
-                if tag == BEGIN:
-                    out.append((start, 3, end))
-                elif tag == INSIDE:
-                    out[-1] = (out[-1][0], 3, end)
-        return out
-
-
-def _expected(score: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each tag of each token, and expected number of each step,
-    by the forward-backward algorithm.  The chain lies between outside tags."""
-    n = len(score)
-    ahead, behind = np.zeros((n, 3)), np.zeros((n, 3))
-    ahead[0] = score[0] + steps[OUTSIDE]
-    for k in range(1, n):
-        ahead[k] = np.logaddexp.reduce(ahead[k - 1][:, None] + steps, axis=0) + score[k]
-    behind[-1] = steps[:, OUTSIDE]
-    for k in range(n - 2, -1, -1):
-        behind[k] = np.logaddexp.reduce(steps + score[k + 1] + behind[k + 1], axis=1)
-    total = np.logaddexp.reduce(ahead[-1] + behind[-1])
-    tags = np.exp(ahead + behind - total)
-    used = np.zeros((3, 3))
-    used[OUTSIDE] += tags[0]
-    used[:, OUTSIDE] += tags[-1]
-    for k in range(1, n):
-        used += np.exp(ahead[k - 1][:, None] + steps + score[k] + behind[k] - total)
-    return tags, used
-
-
-def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id", max_documents: int = 20000, max_chains: int = 3000, rounds: int = 12) -> SecretTagger:
+def _values(text: str) -> list[tuple[int, int]]:
+    """Where the patterns' secrets themselves are, without names; short or decimal runs are left out."""
+    found = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 12] + [m.span() for m in ACCESS.finditer(text)]
+    return sorted(found + [m.span() for m in HEX.finditer(text) if len(m[0]) >= 32 and not m[0].isdigit()])
+
+
+def _examples(text: str) -> Iterator[tuple[str, list[str], list[str], list[int], list[str]]]:
+    """Every secret of a text, one token that looks odd and any other one, each with the tokens around it."""
+    words, marks, starts = tokens(text)
+    tags = [OUTSIDE] * len(words)
+    firsts = []
+    for start, end in _values(text):
+        first, last = np.searchsorted(starts, [start, end - 1], "right") - 1
+        if tags[first] == OUTSIDE:
+            firsts.append(int(first))
+            tags[first : last + 1] = [BEGIN] + [INSIDE] * int(last - first)
+    odd = [k for k, w in enumerate(words) if tags[k] == OUTSIDE and (len(w) > 15 or (len(w) > 7 and not w.isalpha()))]
+    plain = [k for k, tag in enumerate(tags) if tag == OUTSIDE]
+    chosen = [("secret", k) for k in firsts] + [(kind, of[zlib.crc32(text.encode("utf-8", "replace")) % len(of)]) for kind, of in (("odd", odd), ("plain", plain)) if of]
+    of_text = text_features(text, len(words))
+    for kind, k in chosen:
+        left, right = max(0, AROUND - k), max(0, k + AROUND + 1 - len(words))
+        part = slice(max(0, k - AROUND), k + AROUND + 1)
+        around = ["", *marks, ""][part.start : part.stop + 1]
+        yield kind, [""] * left + words[part] + [""] * right, [""] * left + around + [""] * right, [OUTSIDE] * left + tags[part] + [OUTSIDE] * right, of_text
+
+
+def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id", max_documents: int = 20000, max_examples: int = 1000, rounds: int = 12) -> SecretTagger:
     """Learn the tags from two samples of about ``max_documents`` texts each, chosen
     by a hash of ``key``: one of texts with secrets, however rare these are, and one of
-    the others.  At most ``max_chains`` chains of each kind reach the driver."""
+    the others.  At most ``max_examples`` secrets and twice as many other tokens reach
+    the driver."""
     small_batches(docs.sparkSession)
     holds = F.col(text).rlike(HOLDS_SECRET)
     held, others = docs.agg(F.count_if(holds), F.count_if(~holds)).first()
@@ -169,57 +94,27 @@ def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            rows = []
-            for value in frame["text"]:
-                spans = [(a, b) for a, kind, b in pattern_spans(value) if kind != 2 or (b - a >= 32 and not value[a:b].isdigit())]
-                for chain in token_chains(value):
-                    tags, before = [], None
-                    for start, end, _ in chain:
-                        span = next((s for s in spans if s[0] <= start and end <= s[1] + 1), None)
-                        tags.append(OUTSIDE if span is None else INSIDE if span == before else BEGIN)
-                        before = span
-                    rows.append((any(tags), tags, ["\n".join(f) for *_, f in chain]))
-            yield pd.DataFrame(rows, columns=["secret", "tags", "features"])
+            rows = [e for value in frame["text"] for e in _examples(value) if max(map(len, [*e[1], *e[2]])) <= LONGEST_EXAMPLE]
+            yield pd.DataFrame(rows, columns=["kind", "words", "marks", "tags", "of_text"])
 
+    schema = "kind string, words array<string>, marks array<string>, tags array<int>, of_text array<string>"
     sample = docs.where(F.col(text).isNotNull() & (place < share)).select(F.col(text).alias("text"))
     # Equal examples teach nothing new; the order by hash is the same in every run.
-    order = F.xxhash64("features", "tags")
+    order = F.xxhash64("words", "marks")
     with Stages(docs.sparkSession) as stages:
-        rows = stages.store(sample.mapInPandas(examples, "secret boolean, tags array<int>, features array<string>").distinct(), "secret_examples")
-        chosen = [rows.where(F.col("secret") == kind).orderBy(order, "features").limit(max_chains).collect() for kind in (True, False)]
-    if not all(chosen):
+        rows = stages.store(sample.mapInPandas(examples, schema).distinct(), "secret_examples")
+        chosen = {kind: rows.where(F.col("kind") == kind).orderBy(order, "words", "marks", "of_text").limit(max_examples).collect() for kind in ("secret", "odd", "plain")}
+    if not chosen["secret"] or not chosen["odd"] + chosen["plain"]:
         return SecretTagger({}, np.zeros((0, 3)), np.zeros((3, 3)))
-    chains = []
-    for row in [r for part in chosen for r in part]:
-        full = [f.split("\n") for f in row["features"]]
-        chains.append((full, row["tags"]))
-        if row["secret"] or len(chains) % 4 == 0:
-            chains.append(([[f for f in token if not f.startswith(("word=", "marks="))] for token in full], row["tags"]))
-    seen = Counter(f for chain, _ in chains for token in chain for f in token)
-    names = {f: k for k, f in enumerate(sorted(f for f, n in seen.items() if n >= 3))}
-    steps = np.zeros((3, 3))
-    steps[OUTSIDE, INSIDE] = -1e4  # a secret starts with its begin
-    tagger = SecretTagger(names, np.zeros((len(names), 3)), steps)
-    data = [([[names[f] for f in token if f in names] for token in chain], tags) for chain, tags in chains]
-    squares, step_squares = np.full_like(tagger.weights, 1e-2), np.full((3, 3), 1e-2)
-    random = np.random.default_rng(5)
-    for _ in range(rounds):
-        for k in random.permutation(len(data)):
-            chain, tags = data[k]
-            score = np.array([tagger.weights[token].sum(axis=0) for token in chain])
-            expected, used = _expected(score, steps)
-            walk = [OUTSIDE, *tags, OUTSIDE]
-            for a, b in zip(walk, walk[1:], strict=False):
-                used[a, b] -= 1
-            used[OUTSIDE, INSIDE] = 0
-            step_squares += used**2
-            steps -= 0.1 * used / np.sqrt(step_squares)
-            for token, tag, p in zip(chain, tags, expected, strict=True):
-                p[tag] -= 1
-                slope = p + 1e-4 * tagger.weights[token]
-                squares[token] += slope**2
-                tagger.weights[token] -= 0.1 * slope / np.sqrt(squares[token])
-    return tagger
+    rnd = random.Random(5)
+    chains, tags = [], []
+    for row in [r for part in chosen.values() for r in part]:
+        example = row["words"], row["marks"], row["tags"]
+        made = variants(example, rnd) if row["kind"] == "secret" else [example]
+        for each, alone in [(e, False) for e in made] + [(e, True) for e in made[:2]]:
+            chains.append(example_features(each, row["of_text"], alone))
+            tags.append(each[2][TAGGED])
+    return learn_tags(chains, tags, rounds)
 
 
 def find_secrets(text: str | None, tagger: SecretTagger) -> tuple[list[Span], list[Span]]:
@@ -227,7 +122,7 @@ def find_secrets(text: str | None, tagger: SecretTagger) -> tuple[list[Span], li
     if not text:
         return [], []
     base = pattern_spans(text)
-    more = [s for s in tagger.spans(text) if not any(a < s[2] and s[0] < b for a, _, b in base)]
+    more = [(start, 3, end) for start, end in tagger.spans(text) if not any(a < end and start < b for a, _, b in base)]
     return base, sorted(base + more)
 
 

@@ -19,6 +19,7 @@ from evtally.llm.packing import TextEncoder, best_two_fit, pack_documents
 from evtally.llm.quality import judge_quality, text_statistics
 from evtally.llm.secrets import SecretTagger, find_secrets, fit_secret_tagger, secret_spans, without_secrets
 from evtally.llm.similar import similar_groups
+from evtally.llm.tagging import tokens
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
 
 DOCUMENT = "doc_id long, text string, lang string, source string, key string"
@@ -231,6 +232,29 @@ def test_rare_secrets_are_learnt(spark):
     assert [bare[a:b] for a, _, b in find_secrets(bare, tagger)[1]] == [codes[0]]
 
 
+def test_any_token_can_be_a_secret(spark):
+    """The field learns from keys of digits and letters, and finds other kinds by what is around them."""
+    rnd = random.Random(6)
+    rows = [(k, f"{_prose(rnd, 30)} token = \"{rnd.getrandbits(160):040x}\" {_prose(rnd, 9)}") for k in range(300)]
+    rows += [(1000 + k, f"{_prose(rnd, 30)}, order 2024-11-0{k % 9}. {_prose(rnd, 9).title()}!") for k in range(600)]
+    tagger = fit_secret_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    made_up = {  # credentials invented for this test
+        "kalo mi password: Tr0ub4dor&3 today": ["Tr0ub4dor&3"],
+        "ten sur passphrase = correcthorsebatterystaple. Va po": ["correcthorsebatterystaple"],
+        "ten sur credential: qwhzkrtpvmxbnlsd va": ["qwhzkrtpvmxbnlsd"],
+        "The password: please ask the admin.": [],
+        "the token was lost on 2024-11-05": [],
+    }
+    assert {t: [t[a:b] for a, _, b in find_secrets(t, tagger)[1]] for t in made_up} == made_up
+    assert [t for _, t in rows[300:] if find_secrets(t, tagger)[1]] == []
+    # Cutting the chain where tokens are surely outside gives the tags of the whole chain.
+    for text in [*made_up, *[t for _, t in rows[::20]]]:
+        words, marks, starts = tokens(text)
+        tags = tagger.tags(tagger.scores(text, words, marks))
+        begins = [int(starts[k]) for k, tag in enumerate(tags) if tag == 1]
+        assert [a for a, _ in tagger.spans(text)] == begins
+
+
 def test_neighbours_are_found(spark):
     random_vectors = np.random.default_rng(1).normal(size=(1500, 24))
     random_vectors[700:760] = random_vectors[3]  # equal vectors
