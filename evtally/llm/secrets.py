@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evtally.llm.batches import small_batches
-from evtally.llm.tagging import AROUND, BEGIN, INSIDE, OUTSIDE, TAGGED, SecretTagger, example_features, learn_tags, text_features, tokens, variants
+from evtally.llm.tagging import AROUND, BEGIN, INSIDE, OUTSIDE, TAGGED, SecretTagger, example_features, learn_tags, text_features, token_starts, tokens, variants
 from evtally.sources.storage import Stages
 
 KINDS = ("assign", "access", "hex", "tagged")
@@ -62,17 +62,20 @@ def _values(text: str) -> list[tuple[int, int]]:
 
 def _examples(text: str) -> Iterator[tuple[str, list[str], list[str], list[int], list[str]]]:
     """Every secret of a text, one token that looks odd and any other one, each with the tokens around it."""
-    words, marks, starts = tokens(text)
+    words, marks = tokens(text)
     tags = [OUTSIDE] * len(words)
     firsts = []
-    for start, end in _values(text):
+    values = _values(text)
+    starts = token_starts(words, marks) if values else None
+    for start, end in values:
         first, last = np.searchsorted(starts, [start, end - 1], "right") - 1
         if tags[first] == OUTSIDE:
             firsts.append(int(first))
             tags[first : last + 1] = [BEGIN] + [INSIDE] * int(last - first)
-    odd = [k for k, w in enumerate(words) if tags[k] == OUTSIDE and (len(w) > 15 or (len(w) > 7 and not w.isalpha()))]
-    plain = [k for k, tag in enumerate(tags) if tag == OUTSIDE]
-    chosen = [("secret", k) for k in firsts] + [(kind, of[zlib.crc32(text.encode("utf-8", "replace")) % len(of)]) for kind, of in (("odd", odd), ("plain", plain)) if of]
+    first = zlib.crc32(text.encode("utf-8", "replace")) % len(words)
+    in_turn = [k for k in (*range(first, len(words)), *range(first)) if tags[k] == OUTSIDE]
+    odd = next((k for k in in_turn if len(words[k]) > 7 and (len(words[k]) > 15 or not words[k].isalpha())), None)
+    chosen = [("secret", k) for k in firsts] + [("odd", odd)] * (odd is not None) + [("plain", k) for k in in_turn[:1]]
     of_text = text_features(text, len(words))
     for kind, k in chosen:
         left, right = max(0, AROUND - k), max(0, k + AROUND + 1 - len(words))
@@ -88,8 +91,8 @@ def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id",
     the driver."""
     small_batches(docs.sparkSession)
     holds = F.col(text).rlike(HOLDS_SECRET)
-    held, others = docs.agg(F.count_if(holds), F.count_if(~holds)).first()
-    share = F.when(holds, min(1.0, max_documents / max(1, held))).otherwise(min(1.0, max_documents / max(1, others)))
+    held, texts = docs.agg(F.count_if(holds), F.count(text)).first()
+    of_held, of_others = (min(1.0, max_documents / max(1, n)) for n in (held, texts - held))
     place = F.pmod(F.xxhash64(F.lit("secret sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +101,9 @@ def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id",
             yield pd.DataFrame(rows, columns=["kind", "words", "marks", "tags", "of_text"])
 
     schema = "kind string, words array<string>, marks array<string>, tags array<int>, of_text array<string>"
-    sample = docs.where(F.col(text).isNotNull() & (place < share)).select(F.col(text).alias("text"))
+    # Texts that both samples or neither would take need no search.
+    taken = (place < min(of_held, of_others)) | ((place < max(of_held, of_others)) & (holds if of_held > of_others else ~holds))
+    sample = docs.where(F.col(text).isNotNull() & taken).select(F.col(text).alias("text"))
     # Equal examples teach nothing new; the order by hash is the same in every run.
     order = F.xxhash64("words", "marks")
     with Stages(docs.sparkSession) as stages:

@@ -62,10 +62,10 @@ CLASSES = _Classes()
 
 
 def word_shape(word: str) -> Shape:
-    """The classes of a word's characters, how many different ones it has, and whether it is
-    a hexadecimal number.  Ordinary words share few shapes."""
+    """The classes of a word's characters and, if it has digits, how many different characters
+    there are and whether it is a hexadecimal number.  Ordinary words share few shapes."""
     classes = word.translate(CLASSES)
-    return classes, len(set(word)), "0" in classes and HEX.fullmatch(word) is not None
+    return (classes, len(set(word)), HEX.fullmatch(word) is not None) if "0" in classes else (classes, 0, False)
 
 
 def shape_features(shape: Shape) -> list[str]:
@@ -133,7 +133,7 @@ class Rows(dict):
     def of(self, keys: list) -> np.ndarray:
         if len(self) > KEPT_PIECES:
             self.clear()
-        places = [self[k] for k in keys]
+        places = np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
         return self.rows[places]
 
 
@@ -222,25 +222,34 @@ class SecretTagger:
         """Start and end of the secrets that the tags mark in a text."""
         if not self.features:
             return []
-        words, marks, starts = tokens(text)
+        words, marks = tokens(text)
         score = self.scores(text, words, marks)
         unclear = np.flatnonzero(self.may_be_secret(score))
+        parts = np.split(unclear, np.flatnonzero(np.diff(unclear) > 1) + 1) if len(unclear) else []
+        tagged = [(k, tag) for part in parts for k, tag in zip(part.tolist(), self.tags(score[part]), strict=True) if tag != OUTSIDE]
+        starts = token_starts(words, marks) if tagged else None
         out: list[tuple[int, int]] = []
-        for part in np.split(unclear, np.flatnonzero(np.diff(unclear) > 1) + 1):
-            for k, tag in zip(part.tolist(), self.tags(score[part]) if len(part) else [], strict=True):
-                # A full stop belongs to the sentence.
-                end = int(starts[k]) + len(words[k].rstrip("."))
-                if tag == BEGIN:
-                    out.append((int(starts[k]), end))
-                elif tag == INSIDE:
-                    out[-1] = out[-1][0], end
+        for k, tag in tagged:
+            # A full stop belongs to the sentence.
+            start, end = int(starts[k]), int(starts[k]) + len(words[k].rstrip("."))
+            if tag == BEGIN:
+                out.append((start, end))
+            else:
+                out[-1] = out[-1][0], end
         return [s for s in out if s[0] < s[1]]
 
 
-def tokens(text: str) -> tuple[list[str], list[str], np.ndarray]:
-    """The tokens of a text, what stands between them, and where each starts."""
+def tokens(text: str) -> tuple[list[str], list[str]]:
+    """The tokens of a text, and what stands between them."""
     pieces = BETWEEN.split(text)
-    return pieces[::2], pieces[1::2], np.cumsum([0, *map(len, pieces)])[:-1:2]
+    return pieces[::2], pieces[1::2]
+
+
+def token_starts(words: list[str], marks: list[str]) -> np.ndarray:
+    """Where each token starts in the text."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    sizes[:-1] += np.fromiter(map(len, marks), np.int64, len(marks))
+    return np.cumsum(sizes) - sizes
 
 
 Example = tuple[list[str], list[str], list[int]]  # words, marks before each and after the last, tags

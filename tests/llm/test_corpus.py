@@ -19,7 +19,7 @@ from evtally.llm.packing import TextEncoder, best_two_fit, pack_documents
 from evtally.llm.quality import judge_quality, text_statistics
 from evtally.llm.secrets import SecretTagger, find_secrets, fit_secret_tagger, secret_spans, without_secrets
 from evtally.llm.similar import similar_groups
-from evtally.llm.tagging import tokens
+from evtally.llm.tagging import token_starts, tokens
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
 
 DOCUMENT = "doc_id long, text string, lang string, source string, key string"
@@ -249,7 +249,8 @@ def test_any_token_can_be_a_secret(spark):
     assert [t for _, t in rows[300:] if find_secrets(t, tagger)[1]] == []
     # Cutting the chain where tokens are surely outside gives the tags of the whole chain.
     for text in [*made_up, *[t for _, t in rows[::20]]]:
-        words, marks, starts = tokens(text)
+        words, marks = tokens(text)
+        starts = token_starts(words, marks)
         tags = tagger.tags(tagger.scores(text, words, marks))
         begins = [int(starts[k]) for k, tag in enumerate(tags) if tag == 1]
         assert [a for a, _ in tagger.spans(text)] == begins
