@@ -34,30 +34,34 @@ KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Texts that can hold an example of a secret.
-HOLDS_SECRET = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{32}"""
-
 #: Examples with longer tokens than this are not learnt from; tokens of any length are tagged.
 LONGEST_EXAMPLE = 500
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
 
+def _matches(text: str) -> list[tuple[int, re.Match]]:
+    """What the fixed patterns find, each with the place of its kind in KINDS."""
+    found = [(0, m) for m in ASSIGN.finditer(text) if len(m[2]) >= 12] if "=" in text or ":" in text else []
+    if "AKIA" in text:
+        found += [(1, m) for m in ACCESS.finditer(text)]
+    return found + [(2, m) for m in HEX.finditer(text)]
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the fixed patterns find, by start and kind.  Positions are code points."""
-    spans = []
-    if "=" in text or ":" in text:
-        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    if "AKIA" in text:
-        spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    return sorted(spans)
+    return sorted((m.start(), kind, m.end()) for kind, m in _matches(text))
 
 
 def _values(text: str) -> list[tuple[int, int]]:
     """Where the patterns' secrets themselves are, without names; short or decimal runs are left out."""
-    found = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 12] + [m.span() for m in ACCESS.finditer(text)]
-    return sorted(found + [m.span() for m in HEX.finditer(text) if len(m[0]) >= 32 and not m[0].isdigit()])
+    return sorted(m.span(2 if kind == 0 else 0) for kind, m in _matches(text) if kind != 2 or (len(m[0]) >= 32 and not m[0].isdigit()))
+
+
+def _holds_secret(text: Column) -> Column:
+    """Whether a text can hold an example of a secret."""
+    named = text.rlike(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""")
+    return ((text.contains("=") | text.contains(":")) & named) | (text.contains("AKIA") & text.rlike("AKIA[A-Z0-9]{14}")) | text.rlike("[0-9a-f]{32}")
 
 
 def _examples(text: str) -> Iterator[tuple[str, list[str], list[str], list[int], list[str]]]:
@@ -73,9 +77,10 @@ def _examples(text: str) -> Iterator[tuple[str, list[str], list[str], list[int],
             firsts.append(int(first))
             tags[first : last + 1] = [BEGIN] + [INSIDE] * int(last - first)
     first = zlib.crc32(text.encode("utf-8", "replace")) % len(words)
-    in_turn = [k for k in (*range(first, len(words)), *range(first)) if tags[k] == OUTSIDE]
+    in_turn = (k for part in (range(first, len(words)), range(first)) for k in part if tags[k] == OUTSIDE)
+    plain = next(in_turn, None)
     odd = next((k for k in in_turn if len(words[k]) > 7 and (len(words[k]) > 15 or not words[k].isalpha())), None)
-    chosen = [("secret", k) for k in firsts] + [("odd", odd)] * (odd is not None) + [("plain", k) for k in in_turn[:1]]
+    chosen = [("secret", k) for k in firsts] + [(kind, k) for kind, k in (("odd", odd), ("plain", plain)) if k is not None]
     of_text = text_features(text, len(words))
     for kind, k in chosen:
         left, right = max(0, AROUND - k), max(0, k + AROUND + 1 - len(words))
@@ -90,7 +95,7 @@ def fit_secret_tagger(docs: DataFrame, text: str = "text", key: str = "doc_id",
     the others.  At most ``max_examples`` secrets and twice as many other tokens reach
     the driver."""
     small_batches(docs.sparkSession)
-    holds = F.col(text).rlike(HOLDS_SECRET)
+    holds = _holds_secret(F.col(text))
     held, texts = docs.agg(F.count_if(holds), F.count(text)).first()
     of_held, of_others = (min(1.0, max_documents / max(1, n)) for n in (held, texts - held))
     place = F.pmod(F.xxhash64(F.lit("secret sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)

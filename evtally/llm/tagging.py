@@ -224,7 +224,12 @@ class SecretTagger:
             return []
         words, marks = tokens(text)
         score = self.scores(text, words, marks)
-        unclear = np.flatnonzero(self.may_be_secret(score))
+        unclear = self.may_be_secret(score)
+        # One unclear token between outside ones needs no decoding, only a comparison.
+        steps = self.steps
+        gain = score[:, BEGIN] - score[:, OUTSIDE] + steps[OUTSIDE, BEGIN] + steps[BEGIN, OUTSIDE] - 2 * steps[OUTSIDE, OUTSIDE]
+        beside = np.convolve(unclear, [1, 0, 1])[1:-1] > 0
+        unclear = np.flatnonzero(unclear & (beside | (gain > 0)))
         parts = np.split(unclear, np.flatnonzero(np.diff(unclear) > 1) + 1) if len(unclear) else []
         tagged = [(k, tag) for part in parts for k, tag in zip(part.tolist(), self.tags(score[part]), strict=True) if tag != OUTSIDE]
         starts = token_starts(words, marks) if tagged else None
