@@ -35,15 +35,21 @@ def read_file_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of files arriving in ``folder``, oldest first."""
+    """A stream of the rows of files arriving in ``folder``, oldest first.
+
+    ``glob`` selects the exports by name.  Each is a file, or a folder that holds
+    its rows in several files.
+    """
     reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"').option("enforceSchema", "false")
-    return reader.load(folder)
+    if not glob:
+        return reader.load(folder)
+    if not set(glob) & set("*?[{"):
+        glob = f"{{{glob}}}"  # a path without a pattern must be a folder
+    return reader.load(f"{folder.rstrip('/')}/{glob}")
 
 
 def raw_registration_stream(spark: SparkSession, folder: str, fmt: str = "parquet", **kwargs) -> DataFrame:

@@ -111,3 +111,16 @@ def test_ingest_keeps_first_deliveries_of_an_older_file(spark, sf001, scratch_di
         part.coalesce(1).write.parquet(os.path.join(src, f"feed-{number}"))
         out = feeds.ingest_activity(spark, os.path.join(src, "feed-*"), sink, checkpoint)
     assert out.count() == out.select("activity_id").distinct().count() == feed.select("activity_id").distinct().count()
+
+
+def test_streamed_exports_may_be_folders_of_files(spark, sf001, scratch_dir):
+    # The same rows as one file each and as folders of several files.
+    folder = os.path.join(scratch_dir, "in")
+    for name in ("registrations", "registration_updates", "registration_activity"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.activity_daily_counts, jobs.streaming_city_counts, jobs.streaming_registration_load):
+        expected, got = job(spark, sf001), job(spark, folder)
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).isEmpty()
+    ingested = jobs.activity_stream_ingest(spark, folder)
+    assert ingested.count() == jobs.feed(spark, sf001).select("activity_id").distinct().count()
