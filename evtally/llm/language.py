@@ -179,4 +179,6 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
                 out.append((model.languages[best], score, bool(score > 0 and score >= model.floors[best, _size_class(len(at))])))
             yield pd.DataFrame(out, columns=["language", "score", "accepted"])
 
-    return nearest(text)
+    # Spark repeats a deterministic function for every use of its result, each time in
+    # one more Python process.  This way it runs once for each text.
+    return nearest.asNondeterministic()(text)

@@ -276,3 +276,9 @@ def test_neighbours_are_found(spark):
     assert got[700] == [3, 701, 702, 703, 704]
     few = vectors.where("vec_id < 3")
     assert nearest_neighbours(few, few).count() == 6 and nearest_neighbours(few.limit(0), few).count() == 0
+
+
+def test_language_is_found_once_for_each_text(corpus, capsys):
+    found = corpus.withColumn("found", identify_language(F.col("text"), fit_language_model(corpus)))
+    found.where("found.accepted").select("doc_id", "found.language").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
