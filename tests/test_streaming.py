@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import shutil
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -124,3 +126,28 @@ def test_streamed_exports_may_be_folders_of_files(spark, sf001, scratch_dir):
         assert got.exceptAll(expected).isEmpty()
     ingested = jobs.activity_stream_ingest(spark, folder)
     assert ingested.count() == jobs.feed(spark, sf001).select("activity_id").distinct().count()
+
+
+LOAD_WITH_LOG = """
+import sys
+from pyspark.sql import SparkSession
+from evtally.plans.folder_load import load_folder
+source, out, log = sys.argv[1:]
+settings = {"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": log, "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false"}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+assert load_folder(spark, source, out + "/table", out + "/manifest").count() > 0
+spark.stop()
+"""
+
+
+def test_folder_load_does_not_sort_whole_files(spark, sf001, scratch_dir):
+    # A sort by source file would hold all rows of a task in memory.
+    src, log = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "log")
+    _split(jobs.raw_registrations(spark, sf001), src, 2, "reg")
+    os.makedirs(log)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", LOAD_WITH_LOG, src, scratch_dir, log], cwd=root, env=os.environ | {"PYTHONPATH": root}, check=True)
+    with open(os.path.join(log, os.listdir(log)[0])) as events:
+        text = events.read()
+    assert '"nodeName":"WriteFiles"' in text
+    assert '"nodeName":"Sort"' not in text
