@@ -13,6 +13,7 @@ from evtally.plans.folder_load import load_folder
 from evtally.plans.quality import split_valid
 from evtally.plans.spatial import vehicles_near_point
 from evtally.schema import RAW_SCHEMA, SOURCE_HEADER, TYPED_COLUMNS
+from evtally.sources import raw as raw_files
 from evtally.sources.raw import read_raw_csv, write_raw_csv
 from evtally.sources.storage import list_files, storage_root
 from evtally.sources.tables import table_location
@@ -176,3 +177,13 @@ def test_quarantine_reasons(spark):
 def test_points_across_the_180th_meridian(spark):
     raw = spark.createDataFrame([raw_row(dol_vehicle_id=str(k), vehicle_location=f"POINT ({x} 10.0)") for k, x in enumerate(["179.99", "-179.99", "170.0"])], RAW_SCHEMA)
     assert sorted(r["dol_vehicle_id"] for r in vehicles_near_point(to_typed(raw), 179.99, 10.0, 5.0).collect()) == [0, 1]
+
+
+def test_large_exports_get_several_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(raw_files, "FILE_ROWS", 2)
+    rows = [raw_row(dol_vehicle_id=str(k), city="line\nbreak") for k in range(5)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1)
+    path = os.path.join(scratch_dir, "export")
+    write_raw_csv(raw, path)
+    assert len(list_files(spark, path, "*.csv")) == 3
+    assert sorted(read_raw_csv(spark, path).collect()) == sorted(raw.collect())
