@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ from evtally.sources.storage import Stages
 COUNT_BITS = 22
 #: Rare shingles that two candidates share at least.
 SHARED = 4
+#: Parts in which the rare shingles of all texts are brought together, one after the other.
+PASSES = 4
 #: Shingles in one prefix tree, about.
 TREE_SHINGLES = 250_000
 #: Bits of the bitmap that bounds the difference of two sets.
@@ -174,11 +177,30 @@ class PrefixTree:
         return found
 
 
+def _shared_shingles(nodes: DataFrame, stages: Stages) -> DataFrame:
+    """Rare shingles that several nodes have, with one of them as leader.
+
+    Most shingles are in one node only, which shows when all rows of a shingle
+    meet.  They meet in several passes, each over a part of the shingles, so that
+    the disk never holds the shuffled rows of all.
+    """
+    rare = nodes.select("key", "n", F.posexplode("rare").alias("place", "shingle"))
+    parts = []
+    for k in range(PASSES):
+        part = rare.where(F.pmod("shingle", F.lit(PASSES)) == k)
+        led = part.groupBy("shingle").agg(F.min(F.struct("key", "n")).alias("leader"), F.count("*").alias("nodes")).where("nodes > 1").drop("nodes")
+        parts.append(stages.store(part.join(led, "shingle"), "similar_rare"))
+    shared = stages.store(reduce(DataFrame.union, parts), "similar_rare")
+    stages.remove(*parts)
+    return shared
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, as_sets, percent: int, key_type: str, stages: Stages) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough.
 
     Each ``b`` goes to one tree, that of its first ``a``; large groups are dealt out
-    by the hash of ``b``.  ``as_sets`` turns the texts that are needed into sets.
+    by the hash of ``b``.  Trees get whole texts, which are smaller than their sets;
+    ``as_sets`` turns those of one tree into sets.
     """
     pairs = stages.store(pairs, "similar_pairs")
     firsts = pairs.groupBy("b").agg(F.min("a").alias("group"), F.first("b_n").alias("size"))
@@ -191,13 +213,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, as_sets, percent: int, key_typ
     stages.remove(pairs)
     needed = dealt.select(F.col("tree").alias("of"), F.col("a").alias("key")).union(dealt.select("tree", "b")).distinct()
     # The keys grow with the corpus, so they are never broadcast.
-    sets = needed.hint("merge").join(texts, "key").mapInPandas(as_sets, f"of int, key {key_type}, shingles array<bigint>")
+    sent = needed.hint("merge").join(texts, "key").select("of", "key", "text")
 
     def links(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(asked):
             return pd.DataFrame({"a": [], "b": []})
         keys = pd.Index(stored["key"])
-        tree = PrefixTree(stored["shingles"].tolist())
+        tree = PrefixTree(as_sets(stored["text"]))
         a, b = keys.get_indexer(asked["a"]), keys.get_indexer(asked["b"])
         order = np.argsort(a, kind="stable")
         a, b = a[order], b[order]
@@ -206,7 +228,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, as_sets, percent: int, key_typ
         found = np.array(found, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": keys[found[:, 0]], "b": keys[found[:, 1]]})
 
-    found = sets.groupBy("of").cogroup(dealt.groupBy("tree")).applyInPandas(links, f"a {key_type}, b {key_type}")
+    found = sent.groupBy("of").cogroup(dealt.groupBy("tree")).applyInPandas(links, f"a {key_type}, b {key_type}")
     found = stages.store(found, "similar_links")
     stages.remove(dealt)
     return found
@@ -245,27 +267,23 @@ def _groups(texts: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
     described = stages.store(texts.mapInPandas(rarest, schema), "similar_sets")
     same = ["n", "m1", "m2"]
     classes = stages.store(described.where("n > 0").groupBy(*same).agg(F.min("key").alias("node")), "similar_classes")
-    nodes = described.join(classes.select("node"), F.col("key") == F.col("node"), "left_semi")
-
-    # Rare shingles that several nodes have, with one of them as leader.
-    rare = nodes.select("key", "n", F.posexplode("rare").alias("place", "shingle"))
-    led = rare.groupBy("shingle").agg(F.min(F.struct("key", "n")).alias("leader"), F.count("*").alias("nodes")).where("nodes > 1").drop("nodes")
-    rare = stages.store(rare.join(led, "shingle"), "similar_rare")
-    contested = rare.groupBy("key", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= _least_shared(F.col("n"), percent))
-    nodes = stages.store(described.select("key", "n", "bitmap").join(contested.select("key").hint("merge"), "key", "left_semi"), "similar_nodes")
     members = stages.store(described.select("key", *same), "similar_members")
+    every = stages.store(described.join(classes.select("node"), F.col("key") == F.col("node"), "left_semi").select("key", "n", "bitmap", "rare"), "similar_nodes")
     stages.remove(described)
 
+    rare = _shared_shingles(every, stages)
+    contested = rare.groupBy("key", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= _least_shared(F.col("n"), percent))
+    nodes = stages.store(every.select("key", "n", "bitmap").join(contested.select("key").hint("merge"), "key", "left_semi"), "similar_nodes")
+    stages.remove(every)
+
     rare = rare.join(nodes.select("key").hint("merge"), "key")
     leaders = rare.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("na"), F.col("key").alias("b"), F.col("n").alias("nb"))
     sizes = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     leaders = _pairs_sharing(leaders.where((F.col("a") != F.col("b")) & sizes), _least_shared(F.greatest("na", "nb"), percent))
 
-    def commonest_first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def commonest_first(values: pd.Series) -> list[np.ndarray]:
         counts = _dense(common)
-        for frame in frames:
-            sets = [_ordered(shingle_set(t, size), counts)[::-1].view(np.int64) for t in frame["text"]]
-            yield pd.DataFrame({"of": frame["of"], "key": frame["key"], "shingles": sets})
+        return [_ordered(shingle_set(t, size), counts)[::-1] for t in values]
 
     links = _verified(_not_too_different(leaders, nodes, percent), texts, commonest_first, percent, key_type, stages)
     found = connected_components(links)

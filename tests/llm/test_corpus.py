@@ -18,9 +18,10 @@ from evtally.llm.neighbours import nearest_neighbours
 from evtally.llm.packing import TextEncoder, best_two_fit, pack_documents
 from evtally.llm.quality import judge_quality, text_statistics
 from evtally.llm.secrets import SecretTagger, find_secrets, fit_secret_tagger, secret_spans, without_secrets
-from evtally.llm.similar import similar_groups
+from evtally.llm.similar import PASSES, _shared_shingles, similar_groups
 from evtally.llm.tagging import token_starts, tokens
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
+from evtally.sources.storage import Stages
 
 DOCUMENT = "doc_id long, text string, lang string, source string, key string"
 ODD = [None, "", " \n\t", "x", "word " * 30000, "é😀\x00", "a\r\n\r\nb"]
@@ -84,6 +85,25 @@ def test_cut_and_extended_copies_are_linked(spark, percent):
     assert got == _linked(rows, 4, percent)
 
 
+def test_shingles_meet_in_parts(spark, monkeypatch):
+    rnd = random.Random(3)
+    nodes = [(k, 20, [rnd.randrange(-1000, 1000) for _ in range(20)]) for k in range(60)]
+    holders = defaultdict(list)
+    for key, _, rare in nodes:
+        for shingle in rare:
+            holders[shingle].append(key)
+    expected = sorted((s, k, min(keys)) for s, keys in holders.items() if len(keys) > 1 for k in keys)
+    stored = []
+    store = Stages.store
+    monkeypatch.setattr(Stages, "store", lambda self, df, purpose: stored.append({r["shingle"] for r in df.collect()}) or store(self, df, purpose))
+    with Stages(spark) as stages:
+        shared = _shared_shingles(spark.createDataFrame(nodes, "key long, n int, rare array<bigint>"), stages)
+        assert sorted((r["shingle"], r["key"], r["leader"]["key"]) for r in shared.collect()) == expected
+    *parts, whole = stored
+    assert len(parts) == PASSES and set().union(*parts) == whole
+    assert sum(map(len, parts)) == len(whole) and max(map(len, parts)) < len(whole) / 2
+
+
 def test_text_statistics_equal_brute_force(corpus):
     rows = corpus.select("text", text_statistics(F.col("text")).alias("s")).collect()
     for text, s in rows:
