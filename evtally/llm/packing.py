@@ -19,7 +19,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,12 +31,18 @@ from evtally.llm.shingles import hash_words, word_bounds
 
 #: Places for words whose ids a worker remembers; it starts anew when 70% are taken.
 PLACES = 1 << 20
-#: Words that the tokenizer gets at a time, and that are looked up at a time.
-TOGETHER, LOOKED_UP = 2000, 200_000
-#: Words that the vocabulary's model takes as they are, without the tokenizer's other steps.
-PLAIN = re.compile("[a-z]+")
+#: Words that the tokenizer gets at a time, that are looked up at a time, and characters of short texts encoded at a time.
+TOGETHER, LOOKED_UP, CHARACTERS = 2000, 200_000, 1 << 17
+#: Letters outside ASCII that are common in western languages, in lower case.
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: Words whose pieces are known without the tokenizer, and these pieces in lower case.
+WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{ACCENTED}]+|[0-9]|[^a-z{ACCENTED}0-9]+")
 #: Words in which a vocabulary shows whether the encoder's assumptions hold.
-PROBE = "The Quick bRown FOX's lazy.\tDogs,\n\n  jumped (over) 1,024 x-Rays... Été É\u0301! We'LL see: a.b,c U.S. <|END|>\r\nit 's  the end. "
+PROBE = (
+    "The Quick bRown FOX's lazy.\tDogs,\n\n  jumped (over) 1,024 x-Rays... Été É\u0301! We'LL see: a.b,c U.S. <|END|>\r\nit 's  the end. "
+    "I'm you'RE I'd they've don't O'Neil's'? ###a$$ 'ÀÉÎÕÜ' ÆÇÐÑØÝÞß, naïve. ÿ, ×÷, é×, 10€ "
+)
 
 
 class TextEncoder:
@@ -54,10 +60,13 @@ class TextEncoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.accented = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in ACCENTED}
         self.names = np.zeros(PLACES, np.uint64)
         self.first, self.count = np.zeros(PLACES, np.int32), np.zeros(PLACES, np.int32)
         self.ids = np.zeros(1 << 16, "<u4")
@@ -68,21 +77,36 @@ class TextEncoder:
         self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         wanted = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
         unlike = any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
-        if unlike or self._encoded(PROBE) != np.array(wanted, "<u4").tobytes():
+        if unlike or self._encoded([PROBE])[0] != np.array(wanted, "<u4").tobytes():
             raise ValueError(f"{vocabulary}: not a vocabulary of lower-case words")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            parts = self.at_added.split(text) if self.at_added else [text]
-            yield b"".join(self.added[part] if k % 2 else self._encoded(part) for k, part in enumerate(parts))
-
-    def _encoded(self, text: str) -> bytes:
-        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        ends = np.cumsum([len(text) for text in texts])
+        at = 0
+        while at < len(texts):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + CHARACTERS, "right")))
+            split = [self.at_added.split(text) if self.at_added else [text] for text in texts[at:to]]
+            between = iter(self._encoded([part for parts in split for part in parts[::2]]))
+            for parts in split:
+                yield b"".join(self.added[part] if k % 2 else next(between) for k, part in enumerate(parts))
+            at = to
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts without added tokens, which are looked up together."""
+        encoded = [text.encode("utf-8", "surrogatepass") for text in texts]
+        joined = b"\n".join(encoded)
+        data = np.frombuffer(joined, np.uint8)
         start, end = _parts(data)
         names = np.maximum(hash_words(data, start, end), np.uint64(1))
-        return b"".join(
-            self._ids(data, start[k : k + LOOKED_UP], end[k : k + LOOKED_UP], names[k : k + LOOKED_UP]) for k in range(0, len(names), LOOKED_UP)
-        )
+        ids, count = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
+        for k in range(0, len(names), LOOKED_UP):
+            some = slice(k, k + LOOKED_UP)
+            for found, known in zip((ids, count), self._ids(joined, start[some], end[some], names[some]), strict=True):
+                found.append(known)
+        text_ends = np.cumsum([len(text) + 1 for text in encoded])
+        bounds = 4 * np.cumsum(np.concatenate(count))[np.searchsorted(start, text_ends)]
+        every = np.concatenate(ids).tobytes()
+        return [every[a:b] for a, b in pairwise([0, *bounds.tolist()])]
 
     def _places(self, names: np.ndarray) -> np.ndarray:
         """Each name's place, or the free one where it belongs."""
@@ -95,28 +119,35 @@ class TextEncoder:
             rest = rest[(held != names[rest]) & (held != 0)]
         return at
 
-    def _ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, names: np.ndarray) -> bytes:
+    def _ids(self, joined: bytes, start: np.ndarray, end: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each word has."""
         at = self._places(names)
         new = np.flatnonzero(self.names[at] == 0)
         if len(new):
-            if self.taken + len(new) > 0.7 * PLACES:
+            once = new[np.unique(names[new], return_index=True)[1]]
+            if self.taken + len(once) > 0.7 * PLACES:
                 self.names[:] = 0
                 self.taken = self.used = 0
                 new = np.arange(len(names))
-            new = new[np.unique(names[new], return_index=True)[1]]
-            self._learn([data[a:b].tobytes().decode("utf-8", "surrogatepass") for a, b in zip(start[new], end[new], strict=True)], names[new])
-            at = self._places(names)
+                once = np.unique(names, return_index=True)[1]
+            words = [joined[a:b].decode("utf-8", "surrogatepass") for a, b in zip(start[once].tolist(), end[once].tolist(), strict=True)]
+            self._learn(words, names[once])
+            at[new] = self._places(names[new])
         count = self.count[at].astype(np.int64)
         before = np.cumsum(count) - count
-        return self.ids[np.repeat(self.first[at] - before, count) + np.arange(count.sum())].tobytes()
+        return self.ids[np.repeat(self.first[at] - before, count) + np.arange(count.sum())], count
 
     def _learn(self, words: list[str], names: np.ndarray) -> None:
+        """Remember the ids of words that are all different and new."""
         found: list[list[int]] = [[]] * len(words)
         other = []
-        for k, w in enumerate(words):
-            plain = w.lower() if w.isascii() else w
-            if PLAIN.fullmatch(plain):
-                found[k] = [t.id for t in self.model.tokenize(plain)]
+        tokenize = self.model.tokenize
+        for k, word in enumerate(words):
+            if WESTERN.fullmatch(word):
+                pieces = PIECES.findall(word.lower())
+                if not word.isascii():
+                    pieces = [piece.translate(self.accented) for piece in pieces]
+                found[k] = [token.id for piece in pieces for token in tokenize(piece)]
             else:
                 other.append(k)
         for k in range(0, len(other), TOGETHER):
@@ -129,11 +160,13 @@ class TextEncoder:
             self.ids = np.concatenate([self.ids, np.zeros(max(needed - len(self.ids), len(self.ids) // 2), "<u4")])
         self.ids[self.used : needed] = np.fromiter(chain.from_iterable(found), np.uint32, needed - self.used)
         first = self.used + np.cumsum(count) - count
-        for name, a, n in zip(names.tolist(), first.tolist(), count.tolist(), strict=True):
-            at = name & (PLACES - 1)
-            while self.names[at]:
-                at = (at + 1) & (PLACES - 1)
-            self.names[at], self.first[at], self.count[at] = name, a, n
+        rest = np.arange(len(words))
+        while len(rest):  # of several words that belong in one free place, one gets it
+            at = self._places(names[rest])
+            self.names[at] = names[rest]
+            got = self.names[at] == names[rest]
+            self.first[at[got]], self.count[at[got]] = first[rest[got]], count[rest[got]]
+            rest = rest[~got]
         self.taken += len(words)
         self.used = needed
 

@@ -12,12 +12,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from evtally.llm import packing
 from evtally.llm.language import fit_language_model, identify_language
 from evtally.llm.mixing import mix_sources
 from evtally.llm.neighbours import nearest_neighbours
 from evtally.llm.packing import TextEncoder, best_two_fit, pack_documents
 from evtally.llm.quality import judge_quality, text_statistics
 from evtally.llm.secrets import SecretTagger, find_secrets, fit_secret_tagger, secret_spans, without_secrets
+from evtally.llm.shingles import hash_words
 from evtally.llm.similar import PASSES, _shared_shingles, similar_groups
 from evtally.llm.tagging import token_starts, tokens
 from evtally.llm.toxicity import fit_toxicity_model, toxicity_score
@@ -218,6 +220,24 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, corpus):
         TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_western_texts_are_encoded_together_by_the_model_alone(monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rnd = random.Random(5)
+    parts = ["été", "ÜBER", "naïve", "O'Neil's", "we'LL", "it's", "(x-2)", "1,024", "a.b,c...", "'tis", "$$$", "ñandú<|endoftext|>", "ÆØß'd", "é,"]
+    texts = ["".join(rnd.choice(parts) + rnd.choice(["", " ", "\n"]) for _ in range(rnd.randint(0, 12))) for _ in range(2000)]
+    wanted = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    encoder = TextEncoder(path)
+    lookups = []
+    monkeypatch.setattr(packing, "hash_words", lambda *args: lookups.append(1) or hash_words(*args))
+    monkeypatch.setattr(encoder, "tokenizer", None)
+    assert list(encoder.encode(texts)) == wanted
+    assert len(lookups) <= 1 + sum(map(len, texts)) // 50_000
+
+
 # The credentials below are made up for the tests.
 SECRET = "token = 'q7Zp0Lm4Xk9Tr2Vb8Nc5'"
 
