@@ -275,6 +275,9 @@ def _groups(texts: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
     contested = rare.groupBy("key", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= _least_shared(F.col("n"), percent))
     nodes = stages.store(every.select("key", "n", "bitmap").join(contested.select("key").hint("merge"), "key", "left_semi"), "similar_nodes")
     stages.remove(every)
+    # Only these texts are ever compared.  They are shuffled once here, not for each comparison.
+    # Looking them up among the keys of a partition saves sorting the texts.
+    texts = stages.store_by(texts.join(nodes.select("key").hint("shuffle_hash"), "key", "left_semi"), "key", "similar_texts")
 
     rare = rare.join(nodes.select("key").hint("merge"), "key")
     leaders = rare.select(F.col("leader.key").alias("a"), F.col("leader.n").alias("na"), F.col("key").alias("b"), F.col("n").alias("nb"))

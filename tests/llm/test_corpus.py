@@ -87,6 +87,28 @@ def test_cut_and_extended_copies_are_linked(spark, percent):
     assert got == _linked(rows, 4, percent)
 
 
+def test_compared_texts_are_joined_without_another_shuffle(spark, monkeypatch):
+    rnd = random.Random(8)
+    words = [_prose(rnd, 80).split() for _ in range(6)]
+    rows = [(k, " ".join(w)) for k, w in enumerate(words)] + [(k + 10, " ".join(w[1:])) for k, w in enumerate(words[:3])]
+    rows += [(20, None), (21, ""), (22, rows[5][1]), (22, rows[5][1])]
+    held, plans, store_by = [], [], Stages.store_by
+
+    def spy(self, df, column, purpose):
+        stored = store_by(self, df, column, purpose)
+        held.extend(r["key"] for r in stored.select("key").collect())
+        joined = spark.range(30).hint("merge").join(stored, F.col("id") == F.col(column))
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(Stages, "store_by", spy)
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == sorted((k, 5 if k == 22 else k - 10 if 10 <= k < 20 else k) for k, _ in rows)
+    assert sorted(held) == [0, 1, 2, 10, 11, 12]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("similar_texts")]
+
+
 def test_shingles_meet_in_parts(spark, monkeypatch):
     rnd = random.Random(3)
     nodes = [(k, 20, [rnd.randrange(-1000, 1000) for _ in range(20)]) for k in range(60)]
