@@ -24,6 +24,7 @@ from evtally.sources.storage import materialize
 from evtally.sources.tables import replace_contents, table_location
 
 VEHICLE = ["make", "model"]
+REPORT_KEYS = ["city", "postal_code", *VEHICLE, "model_year"]
 
 
 def year_counts_path(location: str) -> str:
@@ -39,20 +40,22 @@ def current_year_counts(spark: SparkSession, table: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
     """Merge the typed ``updates`` into ``table`` by vehicle id, export its year
     counts, and return the four reports with the counts from before."""
-    earlier = spark.read.schema(TYPED_SCHEMA).parquet(table_location(spark, table))
+    # Counted before the merge: the table's buckets keep equal rows together, its files alone don't.
+    earlier = materialize(distinct_rows(spark.table(table)).groupBy(*REPORT_KEYS).agg(F.count("*").alias("before")), "report-counts")
 
     def export(location: str) -> None:
         merged = spark.read.schema(TYPED_SCHEMA).parquet(location)
         export_partitioned(reports.cars_per_model_year(merged), year_counts_path(location), ["model_year"])
 
     replace_contents(merge_by_id(spark.table(table), updates), table, export)
-    return compare_reports(distinct_rows(earlier), spark.table(table))
+    return compare_reports(earlier, spark.table(table))
 
 
 def compare_reports(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The four reports over ``later``, each count beside that over ``earlier``."""
-    keys = ["city", "postal_code", *VEHICLE, "model_year"]
-    both = later.select(*keys, F.lit(1).alias("now"), F.lit(0).alias("before")).unionAll(earlier.select(*keys, F.lit(0), F.lit(1)))
+    """The four reports over the rows of ``later``, each count beside that from before;
+    ``earlier`` has the number of rows ``before`` for each combination of the keys."""
+    keys = REPORT_KEYS
+    both = later.select(*keys, F.lit(1).alias("now"), F.lit(0).alias("before")).unionAll(earlier.select(*keys, F.lit(0), "before"))
 
     def summed(rows: DataFrame, names: list[str]) -> DataFrame:
         return rows.groupBy(*names).agg(F.sum("now").alias("now"), F.sum("before").alias("before"))

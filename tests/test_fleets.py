@@ -107,3 +107,17 @@ def test_refresh_brings_table_and_counts_together(spark, monkeypatch):
     with pytest.raises(OSError, match="no space"):
         refresh.refresh_reports(spark, name, _typed(spark, {"dol_vehicle_id": "2", "city": "Lost", "model_year": "2022"}))
     assert spark.table(name).where("city = 'Lost'").count() == 0 and years() == {2020: 6, 2021: 1}
+
+
+def test_refresh_counts_earlier_rows_without_shuffling_them(spark, monkeypatch):
+    name = fresh_name("registrations")
+    create_typed_table(spark, name, fresh_folder(spark, "registrations"), id_buckets=8)
+    stored = [{"dol_vehicle_id": "1", "city": "Old"}] * 2 + [{"dol_vehicle_id": None, "city": None}] * 2 + [{"dol_vehicle_id": "1", "city": "Other"}]
+    append_typed(_typed(spark, *stored), name)
+    plans, materialize = [], refresh.materialize
+    monkeypatch.setattr(refresh, "materialize", lambda df, purpose: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df, purpose))
+    found = refresh.refresh_reports(spark, name, _typed(spark, {"dol_vehicle_id": "2", "city": "Old"})).collect()
+    assert {r["city"]: (r["count"], r["previous_count"]) for r in found if r["report"] == "cars_per_city"} == {"Old": (2, 1), None: (1, 1), "Other": (1, 1)}
+    # Only the counts by key are shuffled, not the rows with all their columns.
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "dol_vehicle_id" not in shuffles[0]
