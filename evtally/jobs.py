registration_history_scd2: compute the address history once

Symptom: The job read the stored transactions and sorted them more often than one history needs.
Evidence: Creating the table asked a whole history for its column types. That ran a sort of all transactions and stored the result, only to drop it.
Fix: The table is created from a declared schema. The history is computed once, for the merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1217 -> 872 s, shuffle 5.12 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.71 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4218 -> 2883 s, shuffle 30.64 -> 20.43 GB, spill 0.00 -> 0.00 GB, read 24.70 -> 15.79 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1244 -> 956 s, shuffle 5.36 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -19,7 +19,7 @@ from evtally.plans.job import export_year_counts as _export_year_counts
 from evtally.plans.job import incremental_year_counts, run_vehicle_report
 from evtally.plans.folder_load import load_folder
 from evtally.plans.sql import run_sql
-from evtally.schema import ACTIVITY_SCHEMA
+from evtally.schema import ACTIVITY_SCHEMA, ADDRESS_HISTORY_SCHEMA
 from evtally.sources.raw import read_raw, read_raw_parquet_with_position
 from evtally.sources.storage import fresh_folder, fresh_name, materialize
 from evtally.sources.tables import create_table, replace_contents
@@ -328,7 +328,7 @@ def registration_history_scd2(spark, folder):
     """Build the address history table from the whole feed by merge."""
     name, location = _new_table(spark, "address_history")
     transactions = stored_transactions(spark, folder)
-    create_table(spark, name, activity.address_history(transactions, deduplicated=True).schema, location)
+    create_table(spark, name, ADDRESS_HISTORY_SCHEMA, location)
     activity.refresh_address_history(spark, name, transactions)
     return spark.table(name)
 

@@ -95,6 +95,16 @@ ACTIVITY_SCHEMA = T.StructType(
 
 ACTIVITY_COLUMNS = [f.name for f in ACTIVITY_SCHEMA.fields]
 
+# The address versions of each vehicle, as stored.
+ADDRESS_HISTORY_SCHEMA = T.StructType(
+    [
+        *[ACTIVITY_SCHEMA[c] for c in ("dol_vehicle_id", "postal_code", "city", "county", "state")],
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
+
 # Transaction types of the feed.
 NEW, RENEWAL, TRANSFER, ADDRESS_CHANGE, DEREGISTER = (
     "NEW",

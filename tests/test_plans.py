@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from evtally import jobs
+from evtally.plans import activity
 
 
 def plan_of(df) -> str:
@@ -68,3 +69,16 @@ def test_normalized_city_runs_python_only_after_partial_aggregation(spark, sf001
     # The tree prints parents first: the first aggregate over raw rows sits
     # below (after) the Python node.
     assert "HashAggregate" in plan[python_at:]
+
+
+def test_address_history_is_computed_once(spark, sf0001, monkeypatch):
+    computed, history = [], activity.address_history
+
+    def counted(*args, **kwargs):
+        computed.append(history(*args, **kwargs))
+        return computed[-1]
+
+    monkeypatch.setattr(activity, "address_history", counted)
+    table = jobs.registration_history_scd2(spark, sf0001)
+    assert len(computed) == 1
+    assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in computed[0].schema]
